@@ -8,10 +8,27 @@ Jobs whose result is a published table write it to the warehouse (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from ledgerloom.constants import KPI_CODES
+from ledgerloom.functions import normalize_code, normalize_id
+from ledgerloom.operators import quality
+from ledgerloom.operators.incremental import (
+    history_of,
+    merge_upsert,
+    newer_than,
+    snapshot_scd2,
+    within_lookback,
+)
+from ledgerloom.operators.relational import lookup, stack_kpis
+from ledgerloom.plans import analytics, checks, kpis, silver, warehouse
 from ledgerloom.plans.model import Bronze, Model
+from ledgerloom.schemas import BRONZE_KEYS, BRONZE_SCHEMAS, HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.session import warehouse_root
+from ledgerloom.sources.bronze import load_bronze, read_seed, read_source, row_counts
+from ledgerloom.sources.bronze import path_exists as path_exists_file
 from ledgerloom.sources.store import TableStore
+from ledgerloom.streaming import daily_feed
 
 AS_OF = "2026-12-31"
 
@@ -105,3 +122,417 @@ def kpi_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
     return _publish(spark, source, "gold/kpi_summary", _model(spark, source).kpi_summary)
+
+
+# --- incremental runs ------------------------------------------------------------
+
+# The first run sees the feeds as landed before this moment; the second sees all rows.
+FIRST_RUN_CUTOFF = "2026-01-01 00:00:00"
+FIRST_RUN_TS = "2026-01-01 00:00:00"
+SECOND_RUN_TS = "2027-05-01 00:00:00"
+HISTORY_ACCOUNT = "AC00000007"
+
+
+def _store(spark: SparkSession, source: str, scope: str) -> TableStore:
+    return TableStore(spark, warehouse_root(spark, source, scope))
+
+
+def _first_run_accounts(store: TableStore, bronze: Bronze) -> DataFrame:
+    """Run 1: a full build of staged accounts over the rows landed before the cutoff."""
+    first = Model(bronze.landed_before(FIRST_RUN_CUTOFF), AS_OF)
+    return store.replace(first.stg_account, "silver/stg_account")
+
+
+def _first_run(store: TableStore, bronze: Bronze) -> tuple[DataFrame, DataFrame]:
+    """Run 1 of accounts and transactions, stored."""
+    first = Model(bronze.landed_before(FIRST_RUN_CUTOFF), AS_OF)
+    accounts = store.replace(first.stg_account, "silver/stg_account")
+    txns = store.replace(first.with_tables(stg_account=accounts).stg_transactions, "silver/stg_transactions")
+    return accounts, txns
+
+
+def incr_high_water(spark: SparkSession, source: str) -> DataFrame:
+    """Raw account rows a second run picks up: changed strictly after the run-1 table's
+    latest change."""
+    bronze = Bronze.read(spark, source)
+    target = Model(bronze.landed_before(FIRST_RUN_CUTOFF), AS_OF).stg_account
+    return newer_than(bronze.account, target, "lchg_time")
+
+
+def incr_merge(spark: SparkSession, source: str) -> DataFrame:
+    """Staged accounts after upserting the second run's newer account versions."""
+    bronze = Bronze.read(spark, source)
+    store = _store(spark, source, "incr_merge")
+    _first_run_accounts(store, bronze)
+    return warehouse.merge_accounts(store, bronze, Model(bronze, AS_OF).stg_product, f"run:{SECOND_RUN_TS}")
+
+
+def incr_schema_sync(spark: SparkSession, source: str) -> DataFrame:
+    """The second run's merge with a batch that carries ``ingested_at`` as a new column;
+    stored rows gain it as NULL before the upsert."""
+    bronze = Bronze.read(spark, source)
+    store = _store(spark, source, "incr_schema_sync")
+    target = _first_run_accounts(store, bronze)
+    batch = silver.stage_accounts(silver.normalized_accounts(newer_than(bronze.account, target, "lchg_time")),
+                                  Model(bronze, AS_OF).stg_product, extra=("ingested_at",))
+    return store.replace(merge_upsert(target, batch, "account_id"), "silver/stg_account")
+
+
+def incr_lookback(spark: SparkSession, source: str) -> DataFrame:
+    """Raw transaction rows a second run reads: created at or after the run-1 table's
+    latest creation time minus three days."""
+    bronze = Bronze.read(spark, source)
+    first = Model(bronze.landed_before(FIRST_RUN_CUTOFF), AS_OF)
+    return within_lookback(bronze.transactions, first.stg_transactions, "created_date")
+
+
+def _second_run_staged(spark: SparkSession, source: str, scope: str) -> tuple[TableStore, Bronze, DataFrame, DataFrame]:
+    bronze = Bronze.read(spark, source)
+    store = _store(spark, source, scope)
+    _first_run(store, bronze)
+    tag = f"run:{SECOND_RUN_TS}"
+    accounts = warehouse.merge_accounts(store, bronze, Model(bronze, AS_OF).stg_product, tag)
+    txns = warehouse.append_transactions(store, bronze, accounts, tag)
+    return store, bronze, accounts, txns
+
+
+def incr_append(spark: SparkSession, source: str) -> DataFrame:
+    """Staged transactions after appending the second run's new transaction ids."""
+    return _second_run_staged(spark, source, "incr_append")[3]
+
+
+def incr_full_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Replace the stored staged accounts and transactions by full builds over all of
+    Bronze; returns the staged transactions."""
+    bronze = Bronze.read(spark, source)
+    store = _store(spark, source, "incr_full_refresh")
+    return warehouse.full_refresh(store, bronze, AS_OF).stg_transactions
+
+
+def _two_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    bronze = Bronze.read(spark, source)
+    store = _store(spark, source, "scd2_snapshot")
+    accounts = _first_run_accounts(store, bronze)
+    store.replace(snapshot_scd2(None, accounts, "account_id", HISTORY_COLUMNS, HISTORY_CHECK_COLUMNS, FIRST_RUN_TS),
+                  warehouse.HISTORY)
+    tag = f"run:{SECOND_RUN_TS}"
+    merged = warehouse.merge_accounts(store, bronze, Model(bronze, AS_OF).stg_product, tag)
+    return warehouse.snapshot_accounts(store, merged, SECOND_RUN_TS, tag)
+
+
+def scd2_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Type-2 account history after a snapshot of run 1 and one of run 2."""
+    return _two_snapshots(spark, source)
+
+
+def account_history(spark: SparkSession, source: str, account_id: str = HISTORY_ACCOUNT) -> DataFrame:
+    """One account's history versions in time order."""
+    return history_of(_two_snapshots(spark, source), "account_id", account_id)
+
+
+# --- warehouse runs --------------------------------------------------------------
+
+def bronze_ingest(spark: SparkSession, source: str, replace_existing: bool = False) -> DataFrame:
+    """Land the seven raw tables with their declared types and report row counts.
+
+    Tables already landed are kept unless ``replace_existing`` is set.  A headed CSV
+    rate seed (``fx_rates.csv``) is preferred to the Parquet one when present.
+    """
+    root = warehouse_root(spark, source, "bronze_ingest")
+    landed = {}
+    for name, schema in BRONZE_SCHEMAS.items():
+        path = f"{root}/bronze/{name}"
+        seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
+        if name == "fx_rates" and path_exists_file(spark, seed_csv):
+            df = read_seed(spark, seed_csv, schema)
+        else:
+            df = read_source(spark, name, source)
+        load_bronze(df, schema, path, replace=replace_existing)
+        landed[name] = spark.read.schema(schema).parquet(path)
+    return row_counts(landed)
+
+
+def warehouse_full_build(spark: SparkSession, source: str) -> DataFrame:
+    """Build and store the whole warehouse from Bronze; returns the KPI summary."""
+    store = _store(spark, source, "warehouse_full_build")
+    return warehouse.full_build(store, Bronze.read(spark, source), AS_OF, FIRST_RUN_TS).kpi_summary
+
+
+def _incremental_warehouse(spark: SparkSession, source: str, scope: str) -> tuple[TableStore, Model]:
+    bronze = Bronze.read(spark, source)
+    store = _store(spark, source, scope)
+    warehouse.full_build(store, bronze.landed_before(FIRST_RUN_CUTOFF), AS_OF, FIRST_RUN_TS)
+    return store, warehouse.incremental_run(store, bronze, AS_OF, SECOND_RUN_TS)
+
+
+def warehouse_incremental_run(spark: SparkSession, source: str) -> DataFrame:
+    """A full build over the rows landed before the cutoff, then an incremental run over
+    all rows; returns the refreshed KPI summary."""
+    return _incremental_warehouse(spark, source, "warehouse_incremental_run")[1].kpi_summary
+
+
+def dq_report(spark: SparkSession, source: str) -> DataFrame:
+    """The 49 data tests after the incremental run, with failures per test."""
+    store, _ = _incremental_warehouse(spark, source, "dq_report")
+    return store.read(warehouse.REPORT)
+
+
+def kpi_lookup(spark: SparkSession, source: str, kpi_name: str = "CASA Ratio", grain: str = "BRANCH") -> DataFrame:
+    """One KPI at one grain from the published summary."""
+    return lookup(kpi_summary(spark, source), kpi_name=kpi_name, grain=grain)
+
+
+# --- KPIs one by one -------------------------------------------------------------
+
+def _kpi(spark: SparkSession, source: str, code: str) -> DataFrame:
+    m = _model(spark, source)
+    geo = m.geo_rollup
+    stats = m.product_stats
+    build = {
+        "CASA_RATIO": lambda: kpis.casa_ratio(geo),
+        "TOTAL_DEPOSITS": lambda: kpis.total_deposits(geo),
+        "LOAN_PORTFOLIO": lambda: kpis.loan_portfolio(geo),
+        "LOAN_TO_DEPOSIT_RATIO": lambda: kpis.loan_to_deposit(geo),
+        "ACTIVE_ACCOUNTS": lambda: kpis.active_accounts(geo),
+        "AVG_DEPOSIT_BALANCE": lambda: kpis.avg_deposit_balance(stats),
+        "ACCOUNT_CLOSURE_RATE": lambda: kpis.closure_rate(stats),
+        "ACCOUNTS_PER_CUSTOMER": lambda: kpis.accounts_per_customer(m.balance_star),
+        "CARD_PENETRATION": lambda: kpis.card_penetration(m.fct_account_balance, m.dim_card),
+    }
+    if code in build:
+        return stack_kpis(build[code]())
+    return kpis.kpi_single(m.kpi_transactions, code)
+
+
+def kpi_casa_ratio(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "CASA_RATIO")
+
+
+def kpi_total_deposits(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "TOTAL_DEPOSITS")
+
+
+def kpi_loan_portfolio(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "LOAN_PORTFOLIO")
+
+
+def kpi_loan_to_deposit(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "LOAN_TO_DEPOSIT_RATIO")
+
+
+def kpi_active_accounts(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "ACTIVE_ACCOUNTS")
+
+
+def kpi_avg_deposit_balance(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "AVG_DEPOSIT_BALANCE")
+
+
+def kpi_closure_rate(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "ACCOUNT_CLOSURE_RATE")
+
+
+def kpi_accounts_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "ACCOUNTS_PER_CUSTOMER")
+
+
+def kpi_card_penetration(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "CARD_PENETRATION")
+
+
+def kpi_txn_count(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "TXN_COUNT")
+
+
+def kpi_txn_value(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "TXN_VALUE")
+
+
+def kpi_net_cash_flow(spark: SparkSession, source: str) -> DataFrame:
+    return _kpi(spark, source, "NET_CASH_FLOW")
+
+
+# --- data quality ----------------------------------------------------------------
+
+def dq_unique(spark: SparkSession, source: str) -> DataFrame:
+    """Raw key values repeated within a Bronze table, after key normalisation."""
+    parts = []
+    for table, key in BRONZE_KEYS.items():
+        df = getattr(Bronze.read(spark, source), _BRONZE_ATTR[table])
+        norm = df.select(normalize_id(key, upper=(table != "bronze_card")).alias("key"))
+        parts.append(quality.unique(norm, "key").select(
+            F.lit(table).alias("table_name"), F.col("value").alias("key_value"),
+            F.col("occurrences").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def dq_not_null(spark: SparkSession, source: str) -> DataFrame:
+    """NULL counts of the source schema's mandatory columns."""
+    return quality.null_counts(Bronze.read(spark, source).named())
+
+
+def dq_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+    return checks.accepted_value_violations(_model(spark, source))
+
+
+def dq_relationships(spark: SparkSession, source: str) -> DataFrame:
+    return checks.relationship_violations(_model(spark, source))
+
+
+def dq_scheme_matches_product(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return quality.scheme_mismatches(m.stg_account, m.stg_product)
+
+
+def dq_accounts_reconcile(spark: SparkSession, source: str) -> DataFrame:
+    """Eligible Bronze accounts missing after the incremental merge."""
+    store, bronze, accounts, _ = _second_run_staged(spark, source, "dq_accounts_reconcile")
+    return checks.missing_accounts(bronze.account, accounts)
+
+
+def dq_transactions_reconcile(spark: SparkSession, source: str) -> DataFrame:
+    """Eligible Bronze transactions missing after the incremental append."""
+    store, bronze, accounts, txns = _second_run_staged(spark, source, "dq_transactions_reconcile")
+    return checks.missing_transactions(bronze.transactions, accounts, txns)
+
+
+def dq_no_negative_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Raw account versions with a negative balance that are not loans."""
+    raw = Bronze.read(spark, source).account.select(
+        normalize_id("account_id").alias("account_id"), normalize_code("schm_type").alias("schm_type"),
+        "account_balance", "lchg_time")
+    return quality.negative_non_loans(raw)
+
+
+def dq_fx_positive(spark: SparkSession, source: str) -> DataFrame:
+    return quality.non_positive_rates(Bronze.read(spark, source).rates)
+
+
+def dq_fx_coverage(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return quality.uncovered_currencies(m.stg_account, m.stg_transactions, m.bronze.rates)
+
+
+def dq_converted_not_null(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return quality.unconverted(m.fct_account_balance, m.fct_transactions)
+
+
+def dq_deposits_reconcile(spark: SparkSession, source: str) -> DataFrame:
+    return quality.deposits_reconcile(_model(spark, source).kpi_account)
+
+
+def dq_casa_bounds(spark: SparkSession, source: str) -> DataFrame:
+    return quality.out_of_bounds(_model(spark, source).kpi_summary, "CASA Ratio", 0, 1)
+
+
+def dq_all_kpis_present(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return quality.missing_kpis(m.kpi_account.unionByName(m.kpi_transactions), KPI_CODES)
+
+
+def dq_bronze_constraints(spark: SparkSession, source: str) -> DataFrame:
+    return quality.constraint_violations(Bronze.read(spark, source).named())
+
+
+def dq_bronze_checks(spark: SparkSession, source: str) -> DataFrame:
+    b = Bronze.read(spark, source)
+    return quality.bronze_check_violations(b.account, b.card, b.transactions)
+
+
+# --- further reporting -----------------------------------------------------------
+
+POINT_IN_TIME = "2025-06-30 23:59:59"
+
+
+def point_in_time_balances(spark: SparkSession, source: str, at: str = POINT_IN_TIME) -> DataFrame:
+    m = _model(spark, source)
+    return analytics.point_in_time_balances(m.bronze.account, m.stg_product, m.bronze.rates, at)
+
+
+def branch_monthly_cash_flow(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.branch_monthly_cash_flow(_model(spark, source).fct_transactions)
+
+
+def customer_portfolio(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return analytics.customer_portfolio(m.fct_account_balance, m.dim_customer, m.dim_product, m.dim_card)
+
+
+def currency_exposure(spark: SparkSession, source: str) -> DataFrame:
+    m = _model(spark, source)
+    return analytics.currency_exposure(m.fct_account_balance, m.bronze.rates)
+
+
+def account_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Raw account rows a full build does not stage, written to a quarantine table."""
+    out = analytics.account_rejects(Bronze.read(spark, source).account)
+    return _publish(spark, source, "quarantine/account_rejects", out, scope="quarantine")
+
+
+def transaction_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Raw transaction rows a full build does not stage, written to a quarantine table."""
+    m = _model(spark, source)
+    out = analytics.transaction_rejects(m.bronze.transactions, m.stg_account)
+    return _publish(spark, source, "quarantine/transaction_rejects", out, scope="quarantine")
+
+
+def approx_accounts_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.approx_accounts_per_customer(_model(spark, source).balance_star)
+
+
+def approx_customers_by_geo(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.approx_customers_by_geo(_model(spark, source).balance_star)
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream_accounts(spark: SparkSession, source: str, store: TableStore) -> DataFrame:
+    products = Model(Bronze.read(spark, source), AS_OF).stg_product
+    products = store.replace(products, "silver/stg_product")
+    feed = daily_feed.read_feed(spark, source, "bronze_account", file_glob="bronze_account.parquet")
+    daily_feed.run_stream(feed, daily_feed.AccountFeed(store, products), f"{store.root}/_streams/accounts")
+    return store.read(daily_feed.ACCOUNTS)
+
+
+def _stream_all(spark: SparkSession, source: str, scope: str) -> TableStore:
+    store = _store(spark, source, scope)
+    accounts = _stream_accounts(spark, source, store)
+    rates = Bronze.read(spark, source).rates
+    feed = daily_feed.read_feed(spark, source, "bronze_hist_transactional",
+                                file_glob="bronze_hist_transactional.parquet")
+    daily_feed.run_stream(feed, daily_feed.TransactionFeed(store, accounts, rates),
+                          f"{store.root}/_streams/transactions")
+    return store
+
+
+def daily_stream_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Staged accounts kept current from the account feed, one landing day at a time."""
+    return _stream_accounts(spark, source, _store(spark, source, "stream_accounts"))
+
+
+def daily_snapshot_history(spark: SparkSession, source: str) -> DataFrame:
+    """Account history snapshotted after every landing day of the account feed."""
+    store = _store(spark, source, "stream_accounts")
+    _stream_accounts(spark, source, store)
+    return store.read(daily_feed.HISTORY)
+
+
+def daily_stream_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Staged transactions appended from the transaction feed, one landing day at a time."""
+    return _stream_all(spark, source, "stream_all").read(daily_feed.TRANSACTIONS)
+
+
+def stream_txn_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly transaction KPIs maintained from the streamed staged transactions."""
+    store = _stream_all(spark, source, "stream_all")
+    return daily_feed.monthly_kpis(store.read(daily_feed.MONTHLY))
+
+
+_BRONZE_ATTR = {
+    "bronze_customer": "customer", "bronze_branch": "branch", "bronze_product": "product",
+    "bronze_account": "account", "bronze_card": "card", "bronze_hist_transactional": "transactions",
+}

@@ -8,7 +8,7 @@ and share their plans.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,104 +61,122 @@ class Bronze:
 class Model:
     """Every table of a full build, derived lazily from ``bronze``.
 
-    ``accounts`` and ``transactions`` may be supplied to derive the reporting tables
-    from incrementally maintained staged tables instead of a full build.
+    ``tables`` may supply any table by name (for example staged tables maintained
+    incrementally, or tables already written to the store); the tables derived from
+    it then read the supplied version.
     """
 
-    def __init__(self, bronze: Bronze, as_of: str = DEFAULT_AS_OF,
-                 accounts: DataFrame | None = None, transactions: DataFrame | None = None):
+    def __init__(self, bronze: Bronze, as_of: str = DEFAULT_AS_OF, tables: dict[str, DataFrame] | None = None):
         self.bronze = bronze
         self.as_of = as_of
-        self._accounts = accounts
-        self._transactions = transactions
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     @property
     def spark(self) -> SparkSession:
         return self.bronze.account.sparkSession
 
+    def with_tables(self, **tables: DataFrame) -> Model:
+        """A model that reads the given tables instead of deriving them."""
+        return Model(self.bronze, self.as_of, {**self._tables, **tables})
+
+    def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
     # staged
-    @cached_property
+    @property
     def stg_customer(self) -> DataFrame:
-        return silver.stg_customer(self.bronze.customer)
+        return self._get("stg_customer", lambda: silver.stg_customer(self.bronze.customer))
 
-    @cached_property
+    @property
     def stg_branch(self) -> DataFrame:
-        return silver.stg_branch(self.bronze.branch)
+        return self._get("stg_branch", lambda: silver.stg_branch(self.bronze.branch))
 
-    @cached_property
+    @property
     def stg_product(self) -> DataFrame:
-        return silver.stg_product(self.bronze.product)
+        return self._get("stg_product", lambda: silver.stg_product(self.bronze.product))
 
-    @cached_property
+    @property
     def stg_account(self) -> DataFrame:
-        if self._accounts is not None:
-            return self._accounts
-        return silver.stg_account(self.bronze.account, self.stg_product)
+        return self._get("stg_account", lambda: silver.stg_account(self.bronze.account, self.stg_product))
 
-    @cached_property
+    @property
     def stg_card(self) -> DataFrame:
-        return silver.stg_card(self.bronze.card, self.stg_account, self.as_of)
+        return self._get("stg_card", lambda: silver.stg_card(self.bronze.card, self.stg_account, self.as_of))
 
-    @cached_property
+    @property
     def stg_transactions(self) -> DataFrame:
-        if self._transactions is not None:
-            return self._transactions
-        return silver.stg_transactions(self.bronze.transactions, self.stg_account)
+        return self._get("stg_transactions",
+                         lambda: silver.stg_transactions(self.bronze.transactions, self.stg_account))
 
     # reporting
-    @cached_property
+    @property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.stg_customer)
+        return self._get("dim_customer", lambda: gold.dim_customer(self.stg_customer))
 
-    @cached_property
+    @property
     def dim_branch(self) -> DataFrame:
-        return gold.dim_branch(self.stg_branch)
+        return self._get("dim_branch", lambda: gold.dim_branch(self.stg_branch))
 
-    @cached_property
+    @property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.stg_product)
+        return self._get("dim_product", lambda: gold.dim_product(self.stg_product))
 
-    @cached_property
+    @property
     def dim_account(self) -> DataFrame:
-        return gold.dim_account(self.stg_account)
+        return self._get("dim_account", lambda: gold.dim_account(self.stg_account))
 
-    @cached_property
+    @property
     def dim_card(self) -> DataFrame:
-        return gold.dim_card(self.stg_card)
+        return self._get("dim_card", lambda: gold.dim_card(self.stg_card))
 
-    @cached_property
+    @property
     def fct_account_balance(self) -> DataFrame:
-        return gold.fct_account_balance(self.stg_account, self.bronze.rates)
+        return self._get("fct_account_balance", lambda: gold.fct_account_balance(self.stg_account, self.bronze.rates))
 
-    @cached_property
+    @property
     def fct_transactions(self) -> DataFrame:
-        return gold.fct_transactions(self.stg_transactions, self.stg_account, self.bronze.rates)
+        return self._get("fct_transactions", lambda: gold.fct_transactions(
+            self.stg_transactions, self.stg_account, self.bronze.rates))
 
-    @cached_property
+    @property
     def balance_star(self) -> DataFrame:
-        return gold.balance_star(self.fct_account_balance, self.dim_branch, self.dim_product)
+        return self._get("balance_star", lambda: gold.balance_star(
+            self.fct_account_balance, self.dim_branch, self.dim_product))
 
     # KPIs
-    @cached_property
+    @property
     def geo_rollup(self) -> DataFrame:
-        return kpis.geo_rollup(self.balance_star)
+        return self._get("geo_rollup", lambda: kpis.geo_rollup(self.balance_star))
 
-    @cached_property
+    @property
     def product_stats(self) -> DataFrame:
-        return kpis.product_stats(self.balance_star)
+        return self._get("product_stats", lambda: kpis.product_stats(self.balance_star))
 
-    @cached_property
+    @property
     def kpi_account(self) -> DataFrame:
-        return kpis.kpi_account(self.fct_account_balance, self.balance_star, self.dim_card)
+        return self._get("kpi_account", lambda: kpis.kpi_account(
+            self.fct_account_balance, self.balance_star, self.dim_card))
 
-    @cached_property
+    @property
     def kpi_transactions(self) -> DataFrame:
-        return kpis.kpi_transactions(self.fct_transactions)
+        return self._get("kpi_transactions", lambda: kpis.kpi_transactions(self.fct_transactions))
 
-    @cached_property
+    @property
     def kpi_definitions(self) -> DataFrame:
-        return kpis.kpi_definitions(self.spark)
+        return self._get("kpi_definitions", lambda: kpis.kpi_definitions(self.spark))
 
-    @cached_property
+    @property
     def kpi_summary(self) -> DataFrame:
-        return kpis.kpi_summary(self.kpi_account, self.kpi_transactions, self.kpi_definitions)
+        return self._get("kpi_summary", lambda: kpis.kpi_summary(
+            self.kpi_account, self.kpi_transactions, self.kpi_definitions))
+
+
+STAGED_TABLES = ("stg_product", "stg_branch", "stg_customer", "stg_account", "stg_card", "stg_transactions")
+DIMENSIONS = ("dim_customer", "dim_branch", "dim_product", "dim_account", "dim_card")
+FACTS = ("fct_account_balance", "fct_transactions")
+KPI_TABLES = ("kpi_definitions", "kpi_account", "kpi_transactions", "kpi_summary")

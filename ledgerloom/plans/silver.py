@@ -155,11 +155,14 @@ def with_product_scheme(accounts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def stage_accounts(normalized: DataFrame, products: DataFrame) -> DataFrame:
-    """Latest eligible version per account, enriched with the product's scheme type."""
+def stage_accounts(normalized: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Latest eligible version per account, enriched with the product's scheme type.
+
+    ``extra`` names further columns of the kept version to carry after the staged ones.
+    """
     kept = keep_first(normalized, "account_id", account_order()).where(account_is_eligible())
     kept = kept.withColumn("is_closed", F.col("acct_cls_flg") == "Y")
-    return with_product_scheme(kept, products).select(*STG_ACCOUNT_COLUMNS)
+    return with_product_scheme(kept, products).select(*STG_ACCOUNT_COLUMNS, *extra)
 
 
 def stg_account(raw: DataFrame, products: DataFrame) -> DataFrame:

@@ -76,7 +76,12 @@ class TableStore:
         return self.version(table) > 0
 
     def has_tag(self, table: str, tag: str) -> bool:
-        return any(c[0] == table and c[4] == tag for c in self._load_commits())
+        """Whether a commit of the current version of ``table`` carries ``tag``.
+
+        A replace without that tag starts a new version and so clears it.
+        """
+        v = self.version(table)
+        return any(c[0] == table and c[1] == v and c[4] == tag for c in self._load_commits())
 
     def read(self, table: str) -> DataFrame:
         segs = self.segments(table)
