@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.constants import ACCOUNT_CURRENCIES, CARD_TYPES, CLOSURE_FLAGS
-from ledgerloom.operators.relational import checked_broadcast, distinct_values, missing_from
+from ledgerloom.operators.relational import distinct_values, missing_from
 from ledgerloom.schemas import KPI_VALUE
 
 
@@ -44,7 +44,7 @@ def scheme_mismatches(accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Staged accounts whose product is unknown or whose scheme type differs from the
     product's, compared NULL-safely."""
     p = products.select(F.col("product_id").alias("__pid"), F.col("schm_type").alias("product_scheme_type"))
-    j = accounts.join(checked_broadcast(p), accounts["product_id"] == p["__pid"], "left")
+    j = accounts.join(p, accounts["product_id"] == p["__pid"], "left")
     bad = F.col("__pid").isNull() | ~F.col("schm_type").eqNullSafe(F.col("product_scheme_type"))
     return j.where(bad).select("account_id", "product_id", F.col("schm_type").alias("account_scheme_type"),
                                "product_scheme_type")

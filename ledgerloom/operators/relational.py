@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import KPI_COLUMNS, KPI_VALUE, NPR_AMOUNT
 
-# Tables broadcast to every task must be known to be small.  The rate, branch and
-# product tables are bounded by the number of currencies, branches and products a
-# bank has; the bound is checked before every broadcast.
+# Lookup tables (rates, branches, products) are joined without a broadcast hint.
+# Spark broadcasts a join side only when its estimated size is below
+# ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the size
+# measured at run time, so a lookup that grows large falls back to a shuffled join
+# instead of exhausting executor memory.
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+    """Force a broadcast of ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unchanged, so the planner falls back to a shuffled join.
+    The check reads at most ``max_rows + 1`` rows and costs one small job; a larger
+    table is returned unchanged, so the planner falls back to a shuffled join.  Use it
+    where the planner cannot estimate the size (for example after a Python step).
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
@@ -82,10 +85,11 @@ def convert_currency(
 
     The rate is the one whose ``currency_code`` equals ``currency`` exactly.  A missing
     rate gives NULL, never an implied rate of 1.  ``rates`` must be unique on
-    ``currency_code``; it is broadcast after a size check.
+    ``currency_code``.  The rate table is a few hundred rows at most, so the planner
+    broadcasts it and the amounts never shuffle.
     """
     r = rates.select(F.col("currency_code").alias("__fx_code"), F.col("rate_to_npr").alias("__fx_rate"))
-    joined = df.join(checked_broadcast(r), F.col(currency) == F.col("__fx_code"), "left")
+    joined = df.join(r, F.col(currency) == F.col("__fx_code"), "left")
     joined = joined.withColumn(out, F.round(F.col(amount) * F.col("__fx_rate"), 2).cast(NPR_AMOUNT))
     if rate_out:
         joined = joined.withColumnRenamed("__fx_rate", rate_out)

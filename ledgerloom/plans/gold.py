@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.constants import OTHER_CATEGORY, OTHER_GROUP, PRODUCT_CATEGORIES, PRODUCT_GROUPS
 from ledgerloom.functions import mask_card, signed_amount
-from ledgerloom.operators.relational import checked_broadcast, convert_currency
+from ledgerloom.operators.relational import convert_currency
 
 
 def _lookup_code(col: str, mapping: dict[str, str], other: str):
@@ -90,8 +90,8 @@ def fct_transactions(transactions: DataFrame, accounts: DataFrame, rates: DataFr
 def balance_star(fct: DataFrame, branches: DataFrame, products: DataFrame) -> DataFrame:
     """Balances of accounts whose branch and product are both known: the population of
     the balance KPIs.  Closed accounts are included."""
-    b = checked_broadcast(branches.select("branch_id", "province", "branch_name"))
-    p = checked_broadcast(products.select("product_id", "product_category", "product_group"))
+    b = branches.select("branch_id", "province", "branch_name")
+    p = products.select("product_id", "product_category", "product_group")
     return (
         fct.join(b, "branch_id", "inner")
         .join(p, "product_id", "inner")

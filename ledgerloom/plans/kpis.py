@@ -192,6 +192,7 @@ def kpi_summary(account_kpis: DataFrame, txn_kpis: DataFrame, definitions: DataF
     """All KPI values with their names and definitions, rounded half away from zero to
     four places.  ``kpi_code`` itself is not published."""
     values = account_kpis.unionByName(txn_kpis)
+    # Twelve definition rows: a fixed, proven bound.
     joined = values.join(F.broadcast(definitions), "kpi_code", "inner")
     return joined.select(
         *SUMMARY_COLUMNS[:6],

@@ -580,7 +580,8 @@ ACCOUNT_REJECTS_SQL = (
     f"SELECT {_prefixed(_RAW_ACCOUNT_COLS, 'raw_')}, CASE WHEN account_id IS NULL THEN 'null_key' "
     f"WHEN rk > 1 THEN 'superseded' ELSE 'negative_balance' END AS reject_reason "
     f"FROM (SELECT *, CASE WHEN account_id IS NOT NULL THEN row_number() OVER "
-    f"(PARTITION BY account_id ORDER BY {_ACCOUNT_ORDER}, raw_account_id ASC NULLS LAST) END AS rk "
+    f"(PARTITION BY account_id ORDER BY {_ACCOUNT_ORDER}, {_asc(*_prefixed(_RAW_ACCOUNT_COLS, 'raw_').split(', '))}) "
+    f"END AS rk "
     f"FROM ({_norm_account('bronze_account', _raw(_RAW_ACCOUNT_COLS))})) n "
     f"WHERE account_id IS NULL OR rk > 1 OR NOT coalesce(schm_type = 'LD' OR account_balance >= 0, FALSE)")
 TRANSACTION_REJECTS_SQL = _full(
@@ -588,7 +589,8 @@ TRANSACTION_REJECTS_SQL = _full(
     f"WHEN rk > 1 THEN 'superseded' WHEN tran_date IS NULL THEN 'no_value_date' "
     f"WHEN tran_amount < 0 THEN 'negative_amount' ELSE 'unknown_account' END AS reject_reason "
     f"FROM (SELECT *, CASE WHEN tran_id IS NOT NULL THEN row_number() OVER "
-    f"(PARTITION BY tran_id ORDER BY {_TXN_ORDER}, raw_tran_id ASC NULLS LAST) END AS rk "
+    f"(PARTITION BY tran_id ORDER BY {_TXN_ORDER}, {_asc(*_prefixed(_RAW_TXN_COLS, 'raw_').split(', '))}) "
+    f"END AS rk "
     f"FROM ({_norm_txn('bronze_hist_transactional', _raw(_RAW_TXN_COLS))})) n "
     f"WHERE tran_id IS NULL OR rk > 1 OR tran_date IS NULL OR tran_amount < 0 "
     f"OR account_id IS NULL OR account_id NOT IN (SELECT account_id FROM stg_account)")

@@ -22,7 +22,7 @@ from ledgerloom.functions import (
     title_case,
     tran_direction,
 )
-from ledgerloom.operators.relational import checked_broadcast, keep_first, require_parent
+from ledgerloom.operators.relational import keep_first, require_parent
 from ledgerloom.schemas import STG_ACCOUNT_COLUMNS, STG_TRANSACTION_COLUMNS
 
 
@@ -150,7 +150,7 @@ def with_product_scheme(accounts: DataFrame, products: DataFrame) -> DataFrame:
     Both are NULL for an unknown product; a mismatch is flagged, not dropped.
     """
     p = products.select("product_id", F.col("schm_type").alias("product_schm_type"))
-    return accounts.join(checked_broadcast(p), "product_id", "left").withColumn(
+    return accounts.join(p, "product_id", "left").withColumn(
         "is_schm_type_consistent", F.col("schm_type") == F.col("product_schm_type")
     )
 

@@ -8,24 +8,50 @@ leaves an unregistered folder that the next attempt overwrites.  An append adds
 segment to the current version.  Commits may carry a tag (for example a stream's
 batch id) so that a replayed step can tell it already ran.
 
-One writer per store is assumed.
+A commit is one small JSON file created (never overwritten) in ``_commits`` through
+the cluster's file system, so publishing costs no Spark job.  One writer per store is
+assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-_LOG_SCHEMA = StructType([
-    StructField("table_name", StringType(), False),
-    StructField("version", LongType(), False),
-    StructField("segment", StringType(), False),
-    StructField("kind", StringType(), False),
-    StructField("tag", StringType(), True),
-    StructField("committed_at", TimestampNTZType(), False),
-])
+
+class _FileSystem:
+    """Small-file access to the cluster file system (HDFS, object stores, local)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        sc = spark.sparkContext
+        self._jvm = sc._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._path(path)))
+
+    def create(self, path: str, text: str) -> None:
+        out = self._fs.create(self._path(path), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def list_files(self, folder: str) -> list[str]:
+        p = self._path(folder)
+        if not self._fs.exists(p):
+            return []
+        return sorted(str(s.getPath().toString()) for s in self._fs.listStatus(p) if s.isFile())
+
+    def read(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
 
 class TableStore:
@@ -34,43 +60,36 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: list[tuple] | None = None
+        self._fs = _FileSystem(spark, self.root)
+        self._commits: list[dict] | None = None
 
     # -- commit log ------------------------------------------------------------
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _load_commits(self) -> list[tuple]:
+    def _load_commits(self) -> list[dict]:
         if self._commits is None:
-            from ledgerloom.sources.bronze import path_exists
-
-            if path_exists(self.spark, self.log_path) or self._log_has_files():
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-                self._commits = [tuple(r) for r in rows]
-            else:
-                self._commits = []
+            self._commits = [json.loads(self._fs.read(f)) for f in self._fs.list_files(self.log_path)
+                             if f.endswith(".json")]
         return self._commits
 
-    def _log_has_files(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.log_path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
-
-    def _commit(self, table: str, version: int, segment: str, kind: str, tag: str | None) -> None:
-        row = (table, version, segment, kind, tag, _dt.datetime.now().replace(microsecond=0))
-        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._load_commits().append(row)
+    def _commit(self, table: str, version: int, segment: int, path: str, kind: str, tag: str | None) -> None:
+        entry = {"table": table, "version": version, "segment": segment, "path": path, "kind": kind, "tag": tag,
+                 "committed_at": _dt.datetime.now().isoformat(timespec="seconds")}
+        name = f"{table.replace('/', '~')}-v{version:06d}-s{segment:06d}.json"
+        self._fs.create(f"{self.log_path}/{name}", json.dumps(entry))
+        self._load_commits().append(entry)
 
     # -- reading ---------------------------------------------------------------
     def version(self, table: str) -> int:
         """The latest committed version of ``table``, 0 if none."""
-        return max((c[1] for c in self._load_commits() if c[0] == table), default=0)
+        return max((c["version"] for c in self._load_commits() if c["table"] == table), default=0)
 
     def segments(self, table: str) -> list[str]:
         v = self.version(table)
-        return [c[2] for c in self._load_commits() if c[0] == table and c[1] == v]
+        return [c["path"] for c in sorted(self._load_commits(), key=lambda c: c["segment"])
+                if c["table"] == table and c["version"] == v]
 
     def exists(self, table: str) -> bool:
         return self.version(table) > 0
@@ -81,7 +100,7 @@ class TableStore:
         A replace without that tag starts a new version and so clears it.
         """
         v = self.version(table)
-        return any(c[0] == table and c[1] == v and c[4] == tag for c in self._load_commits())
+        return any(c["table"] == table and c["version"] == v and c["tag"] == tag for c in self._load_commits())
 
     def read(self, table: str) -> DataFrame:
         segs = self.segments(table)
@@ -101,7 +120,7 @@ class TableStore:
         version = self.version(table) + 1
         path = self._folder(table, version, 0)
         df.write.mode("overwrite").parquet(path)
-        self._commit(table, version, path, "replace", tag)
+        self._commit(table, version, 0, path, "replace", tag)
         return self.read(table)
 
     def append(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
@@ -109,7 +128,8 @@ class TableStore:
         if not self.exists(table):
             return self.replace(df, table, tag)
         version = self.version(table)
-        path = self._folder(table, version, len(self.segments(table)))
+        segment = len(self.segments(table))
+        path = self._folder(table, version, segment)
         df.write.mode("overwrite").parquet(path)
-        self._commit(table, version, path, "append", tag)
+        self._commit(table, version, segment, path, "append", tag)
         return self.read(table)
