@@ -60,13 +60,16 @@ def _day() -> F.Column:
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """The raw feed landing in ``folder`` as a stream of Parquet files.
 
     ``file_glob`` restricts the files read (for a folder shared by several feeds);
-    ``max_files_per_trigger`` bounds the files per micro-batch.
+    ``max_files_per_trigger`` bounds the files per micro-batch; ``recursive`` also
+    reads files landing in sub-folders (for example one folder per landing day).
     """
     reader = spark.readStream.schema(BRONZE_SCHEMAS[table])
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
