@@ -20,8 +20,16 @@ from ledgerloom.operators.incremental import (
     snapshot_scd2,
     within_lookback,
 )
-from ledgerloom.operators.relational import lookup, stack_kpis
-from ledgerloom.plans import analytics, checks, kpis, silver, warehouse
+from ledgerloom.operators.relational import (
+    convert_currency,
+    distinct_values,
+    keep_first,
+    lookup,
+    missing_from,
+    require_parent,
+    stack_kpis,
+)
+from ledgerloom.plans import analytics, audits, checks, kpis, silver, warehouse
 from ledgerloom.plans.model import Bronze, Model
 from ledgerloom.schemas import BRONZE_KEYS, BRONZE_SCHEMAS, HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.session import warehouse_root
@@ -532,6 +540,152 @@ def stream_txn_kpis(spark: SparkSession, source: str) -> DataFrame:
     return daily_feed.monthly_kpis(store.read(daily_feed.MONTHLY))
 
 
+# --- sources and sinks ----------------------------------------------------------
+
+def source_scan(spark: SparkSession, source: str) -> DataFrame:
+    """The raw transaction feed read with its declared schema."""
+    return read_source(spark, "bronze_hist_transactional", source)
+
+
+def seed_fx_rates(spark: SparkSession, source: str) -> DataFrame:
+    """The exchange-rate seed with declared types: a headed ``fx_rates.csv`` when the
+    folder has one (a malformed row fails the read), else the Parquet table."""
+    seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
+    if path_exists_file(spark, seed_csv):
+        return read_seed(spark, seed_csv)
+    return read_source(spark, "fx_rates", source)
+
+
+def bronze_load(spark: SparkSession, source: str) -> DataFrame:
+    """Land every raw table again, replacing what was landed, and report row counts."""
+    return bronze_ingest(spark, source, replace_existing=True)
+
+
+def materialize(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the staged customers as a fully replaced Silver table."""
+    return _publish(spark, source, "silver/stg_customer", _model(spark, source).stg_customer, scope="materialize")
+
+
+def row_counts_job(spark: SparkSession, source: str) -> DataFrame:
+    """Row counts of the seven raw tables as they are, repeats included."""
+    return row_counts(Bronze.read(spark, source).named())
+
+
+def transaction_lookup(spark: SparkSession, source: str, tran_id: str = "TXN000000000001") -> DataFrame:
+    """One transaction of the published transaction fact, by id."""
+    return lookup(fct_transactions(spark, source), tran_id=tran_id)
+
+
+# --- relational operators on whole tables ----------------------------------------
+
+def scheme_consistency(spark: SparkSession, source: str) -> DataFrame:
+    """Staged accounts with their product's scheme type and whether the two agree."""
+    return _model(spark, source).stg_account.select(
+        "account_id", "product_id", "schm_type", "product_schm_type", "is_schm_type_consistent")
+
+
+def drop_orphans(spark: SparkSession, source: str) -> DataFrame:
+    """Latest eligible transaction versions that survive the parent check, with the
+    account's customer carried along."""
+    m = _model(spark, source)
+    latest = keep_first(silver.normalized_transactions(m.bronze.transactions), "tran_id", silver.transaction_order())
+    kept = require_parent(latest.where(silver.transaction_is_eligible()), m.stg_account, "account_id",
+                          carry=["cust_id"])
+    return kept.select("tran_id", "account_id", "cust_id")
+
+
+def fx_convert(spark: SparkSession, source: str) -> DataFrame:
+    """Every raw transaction amount converted to NPR at the exactly matching rate."""
+    b = Bronze.read(spark, source)
+    out = convert_currency(b.transactions, b.rates, "tran_amount", "tran_crncy", "amount_npr", rate_out="rate_to_npr")
+    return out.select("tran_id", "tran_amount", "tran_crncy", "rate_to_npr", "amount_npr")
+
+
+def missing_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Raw transactions whose normalised account id has no staged account."""
+    m = _model(spark, source)
+    norm = silver.normalized_transactions(m.bronze.transactions)
+    return missing_from(norm, m.stg_account, "account_id").select("tran_id", "account_id")
+
+
+def dedup_latest(spark: SparkSession, source: str) -> DataFrame:
+    """The latest normalised version of every account, before the balance rule."""
+    m = _model(spark, source)
+    return keep_first(silver.normalized_accounts(m.bronze.account), "account_id", silver.account_order()) \
+        .drop("ingested_at")
+
+
+def stack_kpis_job(spark: SparkSession, source: str) -> DataFrame:
+    """Account and transaction KPIs stacked into one long table."""
+    m = _model(spark, source)
+    return stack_kpis(m.kpi_account, m.kpi_transactions)
+
+
+def used_currencies(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct currencies in use by staged accounts and transactions."""
+    m = _model(spark, source)
+    return distinct_values((m.stg_account, "acct_crncy_code"), (m.stg_transactions, "tran_crncy"),
+                           name="currency_code")
+
+
+# --- cleansing audits ------------------------------------------------------------
+
+def fn_normalize_id(spark: SparkSession, source: str) -> DataFrame:
+    return audits.normalized_ids(Bronze.read(spark, source).transactions)
+
+
+def fn_normalize_code(spark: SparkSession, source: str) -> DataFrame:
+    return audits.normalized_codes(Bronze.read(spark, source).transactions)
+
+
+def fn_title_case(spark: SparkSession, source: str) -> DataFrame:
+    return audits.title_cased_names(Bronze.read(spark, source).customer)
+
+
+def fn_digits_only(spark: SparkSession, source: str) -> DataFrame:
+    return audits.phone_digits(Bronze.read(spark, source).customer)
+
+
+def fn_valid_phone(spark: SparkSession, source: str) -> DataFrame:
+    return audits.phone_validity(Bronze.read(spark, source).customer)
+
+
+def fn_valid_email(spark: SparkSession, source: str) -> DataFrame:
+    return audits.email_validity(Bronze.read(spark, source).customer)
+
+
+def fn_main_branch(spark: SparkSession, source: str) -> DataFrame:
+    return audits.main_branch_flags(Bronze.read(spark, source).branch)
+
+
+def fn_mask_card(spark: SparkSession, source: str) -> DataFrame:
+    return audits.masked_cards(Bronze.read(spark, source).card)
+
+
+def fn_tran_direction(spark: SparkSession, source: str) -> DataFrame:
+    return audits.directions(Bronze.read(spark, source).transactions)
+
+
+def fn_money(spark: SparkSession, source: str) -> DataFrame:
+    return audits.money_amounts(Bronze.read(spark, source).account)
+
+
+def fn_signed_amount(spark: SparkSession, source: str) -> DataFrame:
+    return audits.signed_amounts(_model(spark, source).fct_transactions)
+
+
+def fn_expired(spark: SparkSession, source: str) -> DataFrame:
+    return audits.card_expiry(Bronze.read(spark, source).card, AS_OF)
+
+
+def fn_month_label(spark: SparkSession, source: str) -> DataFrame:
+    return audits.month_labels(Bronze.read(spark, source).transactions)
+
+
+def fn_safe_ratio(spark: SparkSession, source: str) -> DataFrame:
+    return audits.credit_share_by_branch(_model(spark, source).stg_transactions)
+
+
 _BRONZE_ATTR = {
     "bronze_customer": "customer", "bronze_branch": "branch", "bronze_product": "product",
     "bronze_account": "account", "bronze_card": "card", "bronze_hist_transactional": "transactions",

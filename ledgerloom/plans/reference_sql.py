@@ -594,3 +594,66 @@ TRANSACTION_REJECTS_SQL = _full(
     f"FROM ({_norm_txn('bronze_hist_transactional', _raw(_RAW_TXN_COLS))})) n "
     f"WHERE tran_id IS NULL OR rk > 1 OR tran_date IS NULL OR tran_amount < 0 "
     f"OR account_id IS NULL OR account_id NOT IN (SELECT account_id FROM stg_account)")
+
+# --- sources, operators on whole tables and cleansing audits -------------------------
+
+SOURCE_SCAN_SQL = "SELECT * FROM bronze_hist_transactional"
+SEED_FX_RATES_SQL = "SELECT * FROM fx_rates"
+ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT {_q(t)} AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("bronze_customer", "bronze_branch", "bronze_product", "bronze_account", "bronze_card",
+              "bronze_hist_transactional", "fx_rates"))
+TRANSACTION_LOOKUP_SQL = _full("SELECT * FROM fct_transactions WHERE tran_id = 'TXN000000000001'")
+SCHEME_CONSISTENCY_SQL = _full(
+    "SELECT account_id, product_id, schm_type, product_schm_type, is_schm_type_consistent FROM stg_account")
+DROP_ORPHANS_SQL = _full(
+    "SELECT k.tran_id, k.account_id, a.cust_id FROM (SELECT *, row_number() OVER (PARTITION BY tran_id ORDER BY "
+    f"{_TXN_ORDER}) AS rn FROM norm_transactions WHERE tran_id IS NOT NULL) k "
+    "JOIN stg_account a ON k.account_id = a.account_id "
+    "WHERE k.rn = 1 AND k.tran_date IS NOT NULL AND k.tran_amount >= 0")
+FX_CONVERT_SQL = (
+    f"SELECT t.tran_id, t.tran_amount, t.tran_crncy, r.rate_to_npr, {_npr('t.tran_amount', 'r.rate_to_npr')} "
+    "AS amount_npr FROM bronze_hist_transactional t LEFT JOIN fx_rates r ON t.tran_crncy = r.currency_code")
+MISSING_KEYS_SQL = _full(
+    "SELECT tran_id, account_id FROM norm_transactions "
+    "WHERE account_id IS NULL OR account_id NOT IN (SELECT account_id FROM stg_account)")
+DEDUP_LATEST_SQL = _full(
+    "SELECT account_id, cust_id, branch_id, product_id, schm_type, schm_code, acct_crncy_code, account_balance, "
+    f"lien_amt, acct_cls_flg, lchg_time FROM ({_LATEST_ACCOUNT})")
+STACK_KPIS_SQL = _full("SELECT * FROM kpi_account UNION ALL SELECT * FROM kpi_transactions")
+USED_CURRENCIES_SQL = _full(
+    "SELECT acct_crncy_code AS currency_code FROM stg_account UNION SELECT tran_crncy FROM stg_transactions")
+
+
+def _audit(table: str, key: str, raw: str, result: str) -> str:
+    return f"SELECT {key} AS key_value, {raw} AS raw_value, {result} AS result FROM {table}"
+
+
+_DIGITS = "regexp_replace(phone_number, '[^0-9]', '', 'g')"
+FN_NORMALIZE_ID_SQL = (
+    f"SELECT tran_id AS raw_tran_id, {_id('tran_id')} AS tran_id, account_id AS raw_account_id, "
+    f"{_id('account_id')} AS account_id, branch_id AS raw_branch_id, {_id('branch_id')} AS branch_id "
+    "FROM bronze_hist_transactional")
+FN_NORMALIZE_CODE_SQL = _audit("bronze_hist_transactional", "tran_id", "tran_crncy", _code("tran_crncy", "NPR"))
+FN_TITLE_CASE_SQL = _audit("bronze_customer", "cust_id", "name", _tc("name"))
+FN_DIGITS_ONLY_SQL = _audit("bronze_customer", "cust_id", "phone_number", _DIGITS)
+FN_VALID_PHONE_SQL = _audit("bronze_customer", "cust_id", "phone_number", f"length({_DIGITS}) = 10")
+FN_VALID_EMAIL_SQL = _audit("bronze_customer", "cust_id", "email",
+                            "regexp_full_match(lower(trim(email, ' ')), '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')")
+FN_MAIN_BRANCH_SQL = _audit("bronze_branch", "branch_id", "branch_name", f"{_tc('branch_name')} ILIKE '%main%'")
+FN_MASK_CARD_SQL = (
+    "SELECT account_id AS key_value, card_number AS raw_value, substr(trim(card_number, ' '), 1, 4) || "
+    "'-****-****-' || right(trim(card_number, ' '), 4) AS result FROM bronze_card "
+    "WHERE nullif(trim(card_number, ' '), '') IS NOT NULL")
+FN_TRAN_DIRECTION_SQL = _audit(
+    "bronze_hist_transactional", "tran_id", "tran_particular",
+    _DIRECTION.replace("tran_particular", "trim(tran_particular, ' ')"))
+FN_MONEY_SQL = _audit("bronze_account", "account_id", "account_balance",
+                      "CAST(coalesce(account_balance, 0) AS DECIMAL(15,2))")
+FN_SIGNED_AMOUNT_SQL = _full("SELECT tran_id, tran_direction, tran_amount_npr, signed_amount_npr FROM fct_transactions")
+FN_EXPIRED_SQL = _audit("bronze_card", "card_number", "card_expiry_date", f"card_expiry_date < {_AS_OF}")
+FN_MONTH_LABEL_SQL = _audit("bronze_hist_transactional", "tran_id", "tran_date", "strftime(tran_date, '%Y-%m')")
+FN_SAFE_RATIO_SQL = _full(
+    "SELECT branch_id, count(*) FILTER (WHERE tran_direction = 'CREDIT') AS credits, count(*) AS transactions, "
+    f"{_ratio(chr(32) + 'count(*) FILTER (WHERE tran_direction = ' + _q('CREDIT') + ')', 'count(*)')} "
+    "AS credit_share FROM stg_transactions GROUP BY branch_id")

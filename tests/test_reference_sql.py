@@ -73,6 +73,33 @@ CASES = {
     "currency_exposure": (jobs.currency_exposure, ref.CURRENCY_EXPOSURE_SQL),
     "account_rejects": (jobs.account_rejects, ref.ACCOUNT_REJECTS_SQL),
     "transaction_rejects": (jobs.transaction_rejects, ref.TRANSACTION_REJECTS_SQL),
+    "bronze_load": (jobs.bronze_load, ref.ROW_COUNTS_SQL),
+    "source_scan": (jobs.source_scan, ref.SOURCE_SCAN_SQL),
+    "seed_fx_rates": (jobs.seed_fx_rates, ref.SEED_FX_RATES_SQL),
+    "materialize": (jobs.materialize, ref.STG_CUSTOMER_SQL),
+    "row_counts": (jobs.row_counts_job, ref.ROW_COUNTS_SQL),
+    "lookup": (jobs.transaction_lookup, ref.TRANSACTION_LOOKUP_SQL),
+    "scheme_consistency": (jobs.scheme_consistency, ref.SCHEME_CONSISTENCY_SQL),
+    "drop_orphans": (jobs.drop_orphans, ref.DROP_ORPHANS_SQL),
+    "fx_convert": (jobs.fx_convert, ref.FX_CONVERT_SQL),
+    "missing_keys": (jobs.missing_keys, ref.MISSING_KEYS_SQL),
+    "dedup_latest": (jobs.dedup_latest, ref.DEDUP_LATEST_SQL),
+    "stack_kpis": (jobs.stack_kpis_job, ref.STACK_KPIS_SQL),
+    "used_currencies": (jobs.used_currencies, ref.USED_CURRENCIES_SQL),
+    "fn_normalize_id": (jobs.fn_normalize_id, ref.FN_NORMALIZE_ID_SQL),
+    "fn_normalize_code": (jobs.fn_normalize_code, ref.FN_NORMALIZE_CODE_SQL),
+    "fn_title_case": (jobs.fn_title_case, ref.FN_TITLE_CASE_SQL),
+    "fn_digits_only": (jobs.fn_digits_only, ref.FN_DIGITS_ONLY_SQL),
+    "fn_valid_phone": (jobs.fn_valid_phone, ref.FN_VALID_PHONE_SQL),
+    "fn_valid_email": (jobs.fn_valid_email, ref.FN_VALID_EMAIL_SQL),
+    "fn_main_branch": (jobs.fn_main_branch, ref.FN_MAIN_BRANCH_SQL),
+    "fn_mask_card": (jobs.fn_mask_card, ref.FN_MASK_CARD_SQL),
+    "fn_tran_direction": (jobs.fn_tran_direction, ref.FN_TRAN_DIRECTION_SQL),
+    "fn_money": (jobs.fn_money, ref.FN_MONEY_SQL),
+    "fn_signed_amount": (jobs.fn_signed_amount, ref.FN_SIGNED_AMOUNT_SQL),
+    "fn_expired": (jobs.fn_expired, ref.FN_EXPIRED_SQL),
+    "fn_month_label": (jobs.fn_month_label, ref.FN_MONTH_LABEL_SQL),
+    "fn_safe_ratio": (jobs.fn_safe_ratio, ref.FN_SAFE_RATIO_SQL),
 }
 
 # The two-run warehouse jobs are the slowest; the dirty copy covers them.
