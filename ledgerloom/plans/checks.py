@@ -66,6 +66,44 @@ def relationship_violations(m: Model) -> DataFrame:
     return out
 
 
+def _key_checks(model: str, df: DataFrame, key: str) -> DataFrame:
+    """``unique`` and ``not_null`` failures of one key from a single aggregation:
+    values occurring more than once, and rows with a NULL key."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    agg = per_key.agg(
+        F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), 1)).alias("dup"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("nul"),
+    )
+    return agg.select(F.explode(F.array(
+        F.struct(F.lit(f"unique_{model}_{key}").alias("test_name"), F.col("dup").alias("failures")),
+        F.struct(F.lit(f"not_null_{model}_{key}").alias("test_name"), F.col("nul").alias("failures")),
+    )).alias("t")).select("t.test_name", F.col("t.failures").cast("bigint").alias("failures"))
+
+
+KEYED_MODELS = (("stg_customer", "cust_id"), ("stg_branch", "branch_id"), ("stg_product", "product_id"),
+                ("stg_account", "account_id"), ("stg_card", "card_number"), ("stg_transactions", "tran_id"),
+                ("dim_customer", "cust_id"), ("dim_branch", "branch_id"), ("dim_product", "product_id"),
+                ("dim_account", "account_id"), ("dim_card", "card_number"),
+                ("fct_account_balance", "account_id"), ("fct_transactions", "tran_id"))
+
+
+def warehouse_report(m: Model) -> DataFrame:
+    """``(test_name, failures, status)`` for all 49 checks, computed in one job.
+
+    The unique and not-null tests of each key share one aggregation; the other
+    checks are counted one by one.
+    """
+    parts = [_key_checks(model, m.table(model), key) for model, key in KEYED_MODELS]
+    keyed = {f"{kind}_{model}_{key}" for model, key in KEYED_MODELS for kind in ("unique", "not_null")}
+    rest = {name: df for name, df in warehouse_checks(m).items() if name not in keyed}
+    parts.append(q.quality_report(m.spark, rest).select("test_name", "failures"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("test_name", "failures",
+                      F.when(F.col("failures") == 0, "PASS").otherwise("FAIL").alias("status"))
+
+
 def warehouse_checks(m: Model, reconcile_accounts: DataFrame | None = None,
                      reconcile_transactions: DataFrame | None = None) -> dict[str, DataFrame]:
     """All 49 checks over the tables of ``m``.

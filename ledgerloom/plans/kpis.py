@@ -15,34 +15,49 @@ _DEPOSIT_GROUPS = ["CASA", "TERM_DEPOSIT"]
 _AMOUNT = "decimal(38,2)"
 
 
+def star_totals(star: DataFrame) -> DataFrame:
+    """Balance-star totals per province, branch name, product category, product group
+    and closure state: the one pass over the balance star that the geographic rollup
+    and the product statistics both read.  Its size is bounded by branches x
+    products, whatever the number of accounts."""
+    bal = F.col("balance_npr")
+    return star.groupBy("province", "branch_name", "product_category", "product_group", "is_closed").agg(
+        F.sum(bal).alias("bal_sum"),
+        F.sum(F.abs(bal)).alias("abs_sum"),
+        F.count(bal).alias("bal_n"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def geo_rollup(star: DataFrame) -> DataFrame:
     """Open-account CASA, term-deposit and loan totals and counts by branch, province
     and overall.
 
-    Rows are first summed per (province, branch_name), which shrinks the input to one
-    row per branch before the rollup's three-way expansion.  Labels come from NULL
-    tests, so a NULL branch name gives a second PROVINCE row and a NULL province a
-    second OVERALL row.  With no open accounts a single OVERALL row remains, with a
-    count of 0 and NULL sums.
+    Labels come from NULL tests, so a NULL branch name gives a second PROVINCE row and
+    a NULL province a second OVERALL row.  With no open accounts a single OVERALL row
+    remains, with a count of 0 and NULL sums.
     """
-    open_rows = star.where(~F.col("is_closed"))
+    return geo_rollup_of_totals(star_totals(star))
+
+
+def geo_rollup_of_totals(totals: DataFrame) -> DataFrame:
+    """``geo_rollup`` from ``star_totals``.
+
+    A sum over a group is NULL only when every account in it contributes NULL, which
+    holds for sums of the per-total sums as well: non-matching groups add 0 and a total
+    is NULL only when all its balances are.
+    """
+    open_rows = totals.where(~F.col("is_closed"))
     grp = F.col("product_group")
-    bal = F.col("balance_npr")
-    per_branch = open_rows.groupBy("province", "branch_name").agg(
-        F.sum(F.when(grp == "CASA", bal).otherwise(0)).alias("casa_amt"),
-        F.sum(F.when(grp == "TERM_DEPOSIT", bal).otherwise(0)).alias("td_amt"),
-        F.sum(F.when(grp == "LOAN", F.abs(bal)).otherwise(0)).alias("loan_amt"),
-        F.count(F.lit(1)).alias("active_accounts"),
-    )
-    rolled = per_branch.rollup("province", "branch_name").agg(
-        F.sum("casa_amt").alias("casa_amt"),
-        F.sum("td_amt").alias("td_amt"),
-        F.sum("loan_amt").alias("loan_amt"),
-        F.sum("active_accounts").alias("active_accounts"),
+    rolled = open_rows.rollup("province", "branch_name").agg(
+        F.sum(F.when(grp == "CASA", F.col("bal_sum")).otherwise(0)).alias("casa_amt"),
+        F.sum(F.when(grp == "TERM_DEPOSIT", F.col("bal_sum")).otherwise(0)).alias("td_amt"),
+        F.sum(F.when(grp == "LOAN", F.col("abs_sum")).otherwise(0)).alias("loan_amt"),
+        F.sum("rows").alias("active_accounts"),
         F.grouping_id().alias("gid"),
     )
     # The grand total exists even over no rows: anchor it with a one-row frame.
-    anchor = star.sparkSession.range(1).select(F.lit(3).cast("long").alias("anchor_gid"))
+    anchor = totals.sparkSession.range(1).select(F.lit(3).cast("long").alias("anchor_gid"))
     rolled = rolled.join(anchor, rolled["gid"] == anchor["anchor_gid"], "full_outer")
     return rolled.select(
         F.when(F.col("branch_name").isNotNull(), F.lit("BRANCH"))
@@ -59,12 +74,17 @@ def geo_rollup(star: DataFrame) -> DataFrame:
 def product_stats(star: DataFrame) -> DataFrame:
     """Per product category: mean NPR balance of open deposit accounts (NULL balances
     ignored) and the share of closed accounts."""
+    return product_stats_of_totals(star_totals(star))
+
+
+def product_stats_of_totals(totals: DataFrame) -> DataFrame:
+    """``product_stats`` from ``star_totals``."""
     open_deposit = (~F.col("is_closed")) & F.col("product_group").isin(_DEPOSIT_GROUPS)
-    agg = star.groupBy("product_category").agg(
-        F.sum(F.when(open_deposit, F.col("balance_npr"))).alias("dep_sum"),
-        F.count(F.when(open_deposit, F.col("balance_npr"))).alias("dep_n"),
-        F.count(F.when(F.col("is_closed"), F.lit(1))).alias("closed_n"),
-        F.count(F.lit(1)).alias("all_n"),
+    agg = totals.groupBy("product_category").agg(
+        F.sum(F.when(open_deposit, F.col("bal_sum"))).alias("dep_sum"),
+        F.sum(F.when(open_deposit, F.col("bal_n")).otherwise(0)).alias("dep_n"),
+        F.sum(F.when(F.col("is_closed"), F.col("rows")).otherwise(0)).alias("closed_n"),
+        F.sum("rows").alias("all_n"),
     )
     return agg.select(
         "product_category",
@@ -137,11 +157,13 @@ def card_penetration(fct: DataFrame, cards: DataFrame) -> DataFrame:
     return agg.select(*_overall("CARD_PENETRATION", safe_ratio("with_card", "accounts")))
 
 
-def kpi_account(fct: DataFrame, star: DataFrame, cards: DataFrame) -> DataFrame:
-    """The nine account KPIs as one long table.  The rollup is computed once and read
-    by the five geographic KPIs."""
-    geo = geo_rollup(star)
-    stats = product_stats(star)
+def kpi_account(fct: DataFrame, star: DataFrame, cards: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The nine account KPIs as one long table.  The star is aggregated once
+    (``star_totals``); the rollup is computed once and read by the five geographic
+    KPIs."""
+    totals = totals if totals is not None else star_totals(star)
+    geo = geo_rollup_of_totals(totals)
+    stats = product_stats_of_totals(totals)
     return stack_kpis(
         casa_ratio(geo), total_deposits(geo), loan_portfolio(geo), loan_to_deposit(geo),
         active_accounts(geo), avg_deposit_balance(stats), closure_rate(stats),

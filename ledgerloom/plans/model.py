@@ -140,8 +140,17 @@ class Model:
 
     @property
     def fct_transactions(self) -> DataFrame:
-        return self._get("fct_transactions", lambda: gold.fct_transactions(
-            self.stg_transactions, self.stg_account, self.bronze.rates))
+        return self._get("fct_transactions", self._build_fct_transactions)
+
+    def _build_fct_transactions(self) -> DataFrame:
+        # The fact's inner join with the staged accounts already drops transactions of
+        # unstaged accounts; unless the staged transactions are given, skip their own
+        # account check so the account staging is computed (and shuffled) once.
+        txns = self._tables.get("stg_transactions")
+        if txns is None:
+            txns = silver.classify_transactions(silver.latest_transactions(
+                silver.normalized_transactions(self.bronze.transactions)))
+        return gold.fct_transactions(txns, self.stg_account, self.bronze.rates)
 
     @property
     def balance_star(self) -> DataFrame:
@@ -149,18 +158,22 @@ class Model:
             self.fct_account_balance, self.dim_branch, self.dim_product))
 
     # KPIs
+    @property
+    def star_totals(self) -> DataFrame:
+        return self._get("star_totals", lambda: kpis.star_totals(self.balance_star))
+
     @property
     def geo_rollup(self) -> DataFrame:
-        return self._get("geo_rollup", lambda: kpis.geo_rollup(self.balance_star))
+        return self._get("geo_rollup", lambda: kpis.geo_rollup_of_totals(self.star_totals))
 
     @property
     def product_stats(self) -> DataFrame:
-        return self._get("product_stats", lambda: kpis.product_stats(self.balance_star))
+        return self._get("product_stats", lambda: kpis.product_stats_of_totals(self.star_totals))
 
     @property
     def kpi_account(self) -> DataFrame:
         return self._get("kpi_account", lambda: kpis.kpi_account(
-            self.fct_account_balance, self.balance_star, self.dim_card))
+            self.fct_account_balance, self.balance_star, self.dim_card, self.star_totals))
 
     @property
     def kpi_transactions(self) -> DataFrame:

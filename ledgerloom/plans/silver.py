@@ -245,11 +245,16 @@ def classify_transactions(kept: DataFrame) -> DataFrame:
     )
 
 
+def latest_transactions(normalized: DataFrame) -> DataFrame:
+    """Latest version per transaction id, kept when dated and non-negative; the
+    staged-account check is left to the caller."""
+    return keep_first(normalized, "tran_id", transaction_order()).where(transaction_is_eligible())
+
+
 def stage_transactions(normalized: DataFrame, accounts: DataFrame) -> DataFrame:
     """Latest version per transaction id, kept when dated, non-negative and on a
     staged account."""
-    kept = keep_first(normalized, "tran_id", transaction_order()).where(transaction_is_eligible())
-    kept = require_parent(kept, accounts, "account_id")
+    kept = require_parent(latest_transactions(normalized), accounts, "account_id")
     return classify_transactions(kept)
 
 

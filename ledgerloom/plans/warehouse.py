@@ -13,12 +13,13 @@ a merge or an append twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.incremental import append_new, merge_upsert, newer_than, snapshot_scd2, within_lookback
-from ledgerloom.operators.quality import quality_report
 from ledgerloom.plans import silver
-from ledgerloom.plans.checks import warehouse_checks
+from ledgerloom.plans.checks import warehouse_report
 from ledgerloom.plans.model import DIMENSIONS, FACTS, Bronze, Model
 from ledgerloom.schemas import HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.sources.store import TableStore
@@ -43,26 +44,43 @@ def stored_model(store: TableStore, bronze: Bronze, as_of: str) -> Model:
     return Model(bronze, as_of, tables)
 
 
+def _publish_layer(store: TableStore, m: Model, names: tuple[str, ...], path) -> Model:
+    """Write tables that do not depend on one another, side by side.
+
+    Each write is its own Spark job; submitting them together lets the scheduler
+    run their tasks at the same time instead of leaving the cluster idle between
+    small jobs.
+    """
+    frames = {name: m.table(name) for name in names}
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(store.replace, df, path(name)) for name, df in frames.items()}
+        stored = {name: f.result() for name, f in futures.items()}
+    return m.with_tables(**stored)
+
+
+# Staged tables in dependency order: each group reads only stored earlier groups.
+STAGED_LAYERS = (("stg_product", "stg_branch", "stg_customer"), ("stg_account",), ("stg_card", "stg_transactions"))
+
+
 def publish_staged(store: TableStore, m: Model, names: tuple[str, ...]) -> Model:
-    """Write the named staged tables in order; later ones read the stored earlier ones."""
-    for name in names:
-        stored = store.replace(m.table(name), _silver(name))
-        m = m.with_tables(**{name: stored})
+    """Write the named staged tables; later dependency layers read the stored earlier ones."""
+    for layer in STAGED_LAYERS:
+        todo = tuple(n for n in layer if n in names)
+        if todo:
+            m = _publish_layer(store, m, todo, _silver)
     return m
 
 
 def publish_reporting(store: TableStore, m: Model) -> Model:
     """Write the five dimensions and two facts, then the KPI tables from the stored facts."""
-    for name in (*DIMENSIONS, *FACTS):
-        m = m.with_tables(**{name: store.replace(m.table(name), _gold(name))})
+    m = _publish_layer(store, m, (*DIMENSIONS, *FACTS), _gold)
     m = m.with_tables(balance_star=m.balance_star)
-    for name in ("kpi_definitions", "kpi_account", "kpi_transactions"):
-        m = m.with_tables(**{name: store.replace(m.table(name), _gold(name))})
+    m = _publish_layer(store, m, ("kpi_definitions", "kpi_account", "kpi_transactions"), _gold)
     return m.with_tables(kpi_summary=store.replace(m.kpi_summary, _gold("kpi_summary")))
 
 
 def publish_report(store: TableStore, m: Model, tag: str | None = None) -> DataFrame:
-    return store.replace(quality_report(m.spark, warehouse_checks(m)), REPORT, tag)
+    return store.replace(warehouse_report(m), REPORT, tag)
 
 
 def full_build(store: TableStore, bronze: Bronze, as_of: str, run_ts: str) -> Model:
@@ -74,9 +92,11 @@ def full_build(store: TableStore, bronze: Bronze, as_of: str, run_ts: str) -> Mo
     m = Model(bronze, as_of)
     m = publish_staged(store, m, ("stg_product", "stg_branch", "stg_customer", "stg_account",
                                   "stg_card", "stg_transactions"))
-    m = publish_reporting(store, m)
-    store.replace(snapshot_scd2(None, m.stg_account, "account_id", HISTORY_COLUMNS, HISTORY_CHECK_COLUMNS, run_ts),
-                  HISTORY)
+    history = snapshot_scd2(None, m.stg_account, "account_id", HISTORY_COLUMNS, HISTORY_CHECK_COLUMNS, run_ts)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        snapshot = pool.submit(store.replace, history, HISTORY)
+        m = publish_reporting(store, m)
+        snapshot.result()
     publish_report(store, m)
     return m
 

@@ -119,3 +119,14 @@ def test_bronze_ingest_skips_existing_tables_unless_replaced(spark, data_dir):
     assert first["bronze_branch"] == spark.read.parquet(f"{source}/bronze_branch.parquet").count()
     again = {r.table_name: r.row_count for r in jobs.bronze_ingest(spark, source).collect()}
     assert again == first
+
+
+def test_fused_report_equals_check_by_check_counts(spark, data_dir):
+    from ledgerloom.plans.model import Bronze
+
+    m = Model(Bronze.read(spark, os.path.join(data_dir, "odd")))
+    fused = {r.test_name: (r.failures, r.status) for r in checks.warehouse_report(m).collect()}
+    one_by_one = {r.test_name: (r.failures, r.status)
+                  for r in q.quality_report(spark, checks.warehouse_checks(m)).collect()}
+    assert len(fused) == 49
+    assert fused == one_by_one
