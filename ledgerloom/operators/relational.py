@@ -45,15 +45,6 @@ def keep_first(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame
     )
 
 
-def ranked(df: DataFrame, key: str, order_by: Sequence[Column], name: str = "version_rank") -> DataFrame:
-    """Number each row within its ``key`` by ``order_by`` (1 = the row ``keep_first`` keeps).
-
-    Rows with a NULL key get rank NULL.
-    """
-    w = Window.partitionBy(key).orderBy(*order_by)
-    return df.withColumn(name, F.when(F.col(key).isNotNull(), F.row_number().over(w)))
-
-
 def require_parent(child: DataFrame, parent: DataFrame, key: str, carry: Iterable[str] = ()) -> DataFrame:
     """Keep ``child`` rows whose ``key`` exists in ``parent``.
 

@@ -130,3 +130,24 @@ def test_fused_report_equals_check_by_check_counts(spark, data_dir):
                   for r in q.quality_report(spark, checks.warehouse_checks(m)).collect()}
     assert len(fused) == 49
     assert fused == one_by_one
+
+
+def test_rejects_with_a_hot_group_of_copies(spark):
+    # One transaction re-sent many times (a hot group of exact copies), an edited
+    # version of another, and rows failing each rule.
+    base = {"account_id": "A1", "tran_amount": Decimal("5"), "tran_date": dt.date(2025, 1, 1),
+            "tran_particular": "Cash Deposit", "created_date": T1, "modified_date": T1, "ingested_at": T1}
+    hot = [dict(base, tran_id="T1")] * 3000
+    rows = hot + [dict(base, tran_id="T2"), dict(base, tran_id="t2 ", modified_date=T1 + dt.timedelta(hours=1)),
+                  dict(base, tran_id=" "), dict(base, tran_id="T3", tran_date=None),
+                  dict(base, tran_id="T4", tran_amount=Decimal("-1")), dict(base, tran_id="T5", account_id="ZZ")]
+    b = bronze(spark, transactions=rows, account=[{"account_id": "A1", "schm_type": "SA",
+                                                   "account_balance": Decimal(1), "lchg_time": T1,
+                                                   "ingested_at": T1}])
+    m = Model(b)
+    got = {}
+    for r in analytics.transaction_rejects(b.transactions, m.stg_account).collect():
+        got[(r.tran_id, r.reject_reason)] = got.get((r.tran_id, r.reject_reason), 0) + 1
+    assert got == {("T1", "superseded"): 2999, ("T2", "superseded"): 1, (" ", "null_key"): 1,
+                   ("T3", "no_value_date"): 1, ("T4", "negative_amount"): 1, ("T5", "unknown_account"): 1}
+    assert m.stg_transactions.count() + sum(got.values()) == len(rows)
