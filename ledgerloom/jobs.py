@@ -45,6 +45,11 @@ def _model(spark: SparkSession, source: str) -> Model:
     return Model(Bronze.read(spark, source), as_of=AS_OF)
 
 
+def _shared_model(spark: SparkSession, source: str) -> Model:
+    """A model for jobs that read the staged accounts more than once."""
+    return _model(spark, source).with_staged_accounts_materialised()
+
+
 def _publish(spark: SparkSession, source: str, table: str, df: DataFrame, scope: str = "reporting") -> DataFrame:
     """Write ``df`` as a fully replaced table and return the stored rows."""
     return TableStore(spark, warehouse_root(spark, source, scope)).replace(df, table)
@@ -121,7 +126,7 @@ def product_stats(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kpi_account(spark: SparkSession, source: str) -> DataFrame:
-    return _publish(spark, source, "gold/kpi_account", _model(spark, source).kpi_account)
+    return _publish(spark, source, "gold/kpi_account", _shared_model(spark, source).kpi_account)
 
 
 def kpi_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -129,7 +134,7 @@ def kpi_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
-    return _publish(spark, source, "gold/kpi_summary", _model(spark, source).kpi_summary)
+    return _publish(spark, source, "gold/kpi_summary", _shared_model(spark, source).kpi_summary)
 
 
 # --- incremental runs ------------------------------------------------------------
@@ -383,11 +388,11 @@ def dq_not_null(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_accepted_values(spark: SparkSession, source: str) -> DataFrame:
-    return checks.accepted_value_violations(_model(spark, source))
+    return checks.accepted_value_violations(_shared_model(spark, source))
 
 
 def dq_relationships(spark: SparkSession, source: str) -> DataFrame:
-    return checks.relationship_violations(_model(spark, source))
+    return checks.relationship_violations(_shared_model(spark, source))
 
 
 def dq_scheme_matches_product(spark: SparkSession, source: str) -> DataFrame:
@@ -420,25 +425,25 @@ def dq_fx_positive(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_fx_coverage(spark: SparkSession, source: str) -> DataFrame:
-    m = _model(spark, source)
+    m = _shared_model(spark, source)
     return quality.uncovered_currencies(m.stg_account, m.stg_transactions, m.bronze.rates)
 
 
 def dq_converted_not_null(spark: SparkSession, source: str) -> DataFrame:
-    m = _model(spark, source)
+    m = _shared_model(spark, source)
     return quality.unconverted(m.fct_account_balance, m.fct_transactions)
 
 
 def dq_deposits_reconcile(spark: SparkSession, source: str) -> DataFrame:
-    return quality.deposits_reconcile(_model(spark, source).kpi_account)
+    return quality.deposits_reconcile(_shared_model(spark, source).kpi_account)
 
 
 def dq_casa_bounds(spark: SparkSession, source: str) -> DataFrame:
-    return quality.out_of_bounds(_model(spark, source).kpi_summary, "CASA Ratio", 0, 1)
+    return quality.out_of_bounds(_shared_model(spark, source).kpi_summary, "CASA Ratio", 0, 1)
 
 
 def dq_all_kpis_present(spark: SparkSession, source: str) -> DataFrame:
-    m = _model(spark, source)
+    m = _shared_model(spark, source)
     return quality.missing_kpis(m.kpi_account.unionByName(m.kpi_transactions), KPI_CODES)
 
 
@@ -466,7 +471,7 @@ def branch_monthly_cash_flow(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_portfolio(spark: SparkSession, source: str) -> DataFrame:
-    m = _model(spark, source)
+    m = _shared_model(spark, source)
     return analytics.customer_portfolio(m.fct_account_balance, m.dim_customer, m.dim_product, m.dim_card)
 
 
@@ -617,13 +622,13 @@ def dedup_latest(spark: SparkSession, source: str) -> DataFrame:
 
 def stack_kpis_job(spark: SparkSession, source: str) -> DataFrame:
     """Account and transaction KPIs stacked into one long table."""
-    m = _model(spark, source)
+    m = _shared_model(spark, source)
     return stack_kpis(m.kpi_account, m.kpi_transactions)
 
 
 def used_currencies(spark: SparkSession, source: str) -> DataFrame:
     """Distinct currencies in use by staged accounts and transactions."""
-    m = _model(spark, source)
+    m = _shared_model(spark, source)
     return distinct_values((m.stg_account, "acct_crncy_code"), (m.stg_transactions, "tran_crncy"),
                            name="currency_code")
 

@@ -79,6 +79,20 @@ class Model:
         """A model that reads the given tables instead of deriving them."""
         return Model(self.bronze, self.as_of, {**self._tables, **tables})
 
+    def with_staged_accounts_materialised(self) -> Model:
+        """A model whose staged accounts are computed once and checkpointed.
+
+        Staging accounts shuffles every account version.  Jobs that read the staged
+        accounts several times (facts, cards, KPIs) would otherwise repeat that
+        shuffle for each use; the checkpoint in the shared checkpoint folder also
+        cuts the lineage, so a lost executor does not send the recovery back to the
+        raw tables.
+        """
+        from ledgerloom.session import shared_dir
+
+        shared_dir(self.spark)
+        return self.with_tables(stg_account=self.stg_account.checkpoint(eager=True))
+
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = build()
