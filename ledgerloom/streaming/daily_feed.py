@@ -211,12 +211,21 @@ def _bounds(days: list[_dt.date], appended_max: dict, start: _dt.datetime | None
     return out
 
 
-def transaction_appends(batch: DataFrame, accounts: DataFrame, state: DataFrame | None,
+def transaction_rows(batch: DataFrame) -> DataFrame:
+    """Normalised transaction versions of a micro-batch with their landing ``day``."""
+    return silver.normalized_transactions(batch).where(F.col("tran_id").isNotNull()).withColumn("day", _day())
+
+
+def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame | None,
                         max_rounds: int = 1000) -> DataFrame:
-    """The staged transactions each landing day of ``batch`` appends, with ``day``."""
-    spark = batch.sparkSession
-    rows = silver.normalized_transactions(batch).where(F.col("tran_id").isNotNull()).withColumn("day", _day())
-    rows = rows.persist()
+    """The staged transactions each landing day of ``rows`` appends, with ``day``.
+
+    ``rows`` comes from ``transaction_rows`` and should be persisted: every round of
+    the fixed-point iteration reads it.  The result of the last round is returned
+    persisted; the caller unpersists it after writing.
+    """
+    spark = rows.sparkSession
+    # One row per landing day: bounded by the calendar span of the micro-batch.
     per_day = rows.groupBy("day").agg(F.max("created_date").alias("m")).orderBy("day").collect()
     days = [r["day"] for r in per_day]
     start = None if state is None else high_water_mark(state, "created_date")
@@ -224,14 +233,17 @@ def transaction_appends(batch: DataFrame, accounts: DataFrame, state: DataFrame
     guess = {r["day"]: r["m"] for r in per_day}
     schema = "day date, __bound timestamp_ntz, __open boolean"
     bounds = _bounds(days, guess, start, state is None)
+    previous = None
     for _ in range(max_rounds):
         thresholds = spark.createDataFrame(bounds, schema)
-        appended = _appended(rows, thresholds, accounts, state)
+        appended = _appended(rows, thresholds, accounts, state).persist()
         got = {r["day"]: r["m"] for r in appended.groupBy("day").agg(F.max("created_date").alias("m")).collect()}
+        if previous is not None:
+            previous.unpersist()
         new_bounds = _bounds(days, got, start, state is None)
         if new_bounds == bounds:
             return appended
-        bounds = new_bounds
+        bounds, previous = new_bounds, appended
     raise RuntimeError("lookback thresholds did not settle")
 
 
@@ -271,9 +283,11 @@ class TransactionFeed:
         if self.store.has_tag(TRANSACTIONS, tag):
             return
         state = self.store.read_or_none(TRANSACTIONS)
-        appended = transaction_appends(batch, self.accounts, state)
-        staged = silver.classify_transactions(appended)
-        staged = self.store.replace(staged, "work/transaction_appends", tag)
+        rows = transaction_rows(batch).persist()
+        appended = transaction_appends(rows, self.accounts, state)
+        staged = self.store.replace(silver.classify_transactions(appended), "work/transaction_appends", tag)
+        appended.unpersist()
+        rows.unpersist()
         if not self.store.has_tag(MONTHLY, tag):
             fct = fct_transactions(staged, self.accounts, self.rates)
             self.store.replace(add_monthly_totals(self.store.read_or_none(MONTHLY), fct), MONTHLY, tag)
