@@ -529,19 +529,19 @@ def daily_stream_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_snapshot_history(spark: SparkSession, source: str) -> DataFrame:
     """Account history snapshotted after every landing day of the account feed."""
-    store = _store(spark, source, "stream_accounts")
+    store = _store(spark, source, "stream_history")
     _stream_accounts(spark, source, store)
     return store.read(daily_feed.HISTORY)
 
 
 def daily_stream_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Staged transactions appended from the transaction feed, one landing day at a time."""
-    return _stream_all(spark, source, "stream_all").read(daily_feed.TRANSACTIONS)
+    return _stream_all(spark, source, "stream_transactions").read(daily_feed.TRANSACTIONS)
 
 
 def stream_txn_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Monthly transaction KPIs maintained from the streamed staged transactions."""
-    store = _stream_all(spark, source, "stream_all")
+    store = _stream_all(spark, source, "stream_kpis")
     return daily_feed.monthly_kpis(store.read(daily_feed.MONTHLY))
 
 

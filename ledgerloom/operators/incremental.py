@@ -18,6 +18,11 @@ from ledgerloom.constants import LOOKBACK_DAYS, WATERMARK_FLOOR
 _FLOOR = _dt.datetime.fromisoformat(WATERMARK_FLOOR)
 
 
+def ts_literal(value: _dt.datetime):
+    """A ``timestamp_ntz`` literal of a wall-clock time, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def high_water_mark(target: DataFrame, ts: str) -> _dt.datetime:
     """The target's latest ``ts``, or 1900-01-01 when it has none."""
     v = target.agg(F.max(ts).alias("m")).first()["m"]
@@ -33,7 +38,7 @@ def newer_than(source: DataFrame, target: DataFrame | None, ts: str = "lchg_time
     if target is None:
         return source
     mark = high_water_mark(target, ts)
-    return source.where(F.col(ts) > F.lit(mark).cast("timestamp_ntz"))
+    return source.where(F.col(ts) > ts_literal(mark))
 
 
 def lookback_bound(target: DataFrame, ts: str, days: int = LOOKBACK_DAYS) -> _dt.datetime:
@@ -50,7 +55,7 @@ def within_lookback(source: DataFrame, target: DataFrame | None, ts: str = "crea
     if target is None:
         return source
     bound = lookback_bound(target, ts, days)
-    return source.where(F.col(ts) >= F.lit(bound).cast("timestamp_ntz"))
+    return source.where(F.col(ts) >= ts_literal(bound))
 
 
 def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:

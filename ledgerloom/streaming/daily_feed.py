@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.constants import LOOKBACK_DAYS, WATERMARK_FLOOR
 from ledgerloom.functions import month_label
-from ledgerloom.operators.incremental import high_water_mark, merge_upsert
+from ledgerloom.operators.incremental import high_water_mark, merge_upsert, ts_literal
 from ledgerloom.operators.relational import convert_currency, keep_first
 from ledgerloom.plans import silver
 from ledgerloom.plans.gold import fct_transactions
@@ -103,7 +103,7 @@ def account_changes(batch: DataFrame, products: DataFrame, state: DataFrame | No
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     prev = F.max("__best").over(before)
     if start is not None:
-        prev = F.greatest(prev, F.lit(start).cast("timestamp_ntz"))
+        prev = F.greatest(prev, ts_literal(start))
     first_day = F.row_number().over(Window.orderBy("day")) == 1
     # Days are few (bounded by the calendar span of one micro-batch), so this
     # single-partition window stays small whatever the data volume.
