@@ -36,6 +36,7 @@ from ledgerloom.session import warehouse_root
 from ledgerloom.sources.bronze import load_bronze, read_seed, read_source, row_counts
 from ledgerloom.sources.bronze import path_exists as path_exists_file
 from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import materialize as publish
 from ledgerloom.streaming import daily_feed
 
 AS_OF = "2026-12-31"
@@ -567,8 +568,12 @@ def bronze_load(spark: SparkSession, source: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the staged customers as a fully replaced Silver table."""
-    return _publish(spark, source, "silver/stg_customer", _model(spark, source).stg_customer, scope="materialize")
+    """Publish the staged customers as a fully replaced Silver table, and the staged
+    branches as a Silver view; returns the stored customers."""
+    m = _model(spark, source)
+    store = _store(spark, source, "materialize")
+    publish(store, m.stg_branch, "silver", "stg_branch", kind="view")
+    return publish(store, m.stg_customer, "silver", "stg_customer", kind="table")
 
 
 def row_counts_job(spark: SparkSession, source: str) -> DataFrame:

@@ -133,3 +133,18 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         self._commit(table, version, segment, path, "append", tag)
         return self.read(table)
+
+
+def materialize(store: TableStore, df: DataFrame, layer: str, name: str, kind: str = "table") -> DataFrame:
+    """Publish ``df`` in ``layer`` (``silver``, ``gold``, ``snapshots``...) as ``name``.
+
+    ``kind="table"`` writes a fully replaced table version to the store;
+    ``kind="view"`` registers a session view ``<layer>_<name>`` that is recomputed on
+    every read, for cheap staged tables that need no storage.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(f"{layer}_{name}")
+        return df.sparkSession.table(f"{layer}_{name}")
+    if kind == "table":
+        return store.replace(df, f"{layer}/{name}")
+    raise ValueError(f"unknown kind {kind!r}")

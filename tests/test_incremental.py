@@ -144,3 +144,13 @@ def test_incremental_run_restarts_without_duplicates(spark, scratch):
     assert sorted(tuple(r) for r in again.kpi_summary.collect()) == first
     assert TableStore(spark, f"{scratch}/wh").read("snapshots/snap_account").count() == 2
     assert Model(b).stg_account.count() == 2
+
+
+def test_materialize_as_view_or_table(spark, scratch):
+    from ledgerloom.sources.store import materialize
+
+    store = TableStore(spark, f"{scratch}/wh")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert materialize(store, df, "silver", "t", kind="view").count() == 1
+    assert spark.table("silver_t").count() == 1
+    assert materialize(store, df, "gold", "t").count() == 1 and store.version("gold/t") == 1
