@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerloom.constants import LOOKBACK_DAYS, WATERMARK_FLOOR
 from ledgerloom.functions import month_label
 from ledgerloom.operators.incremental import high_water_mark, merge_upsert, ts_literal
-from ledgerloom.operators.relational import convert_currency, keep_first
+from ledgerloom.operators.relational import keep_first
 from ledgerloom.plans import silver
 from ledgerloom.plans.gold import fct_transactions
 from ledgerloom.schemas import (
