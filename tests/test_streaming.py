@@ -142,9 +142,7 @@ def _split_feed(spark, source, table, folder, parts):
     return paths
 
 
-@pytest.fixture(scope="module")
-def small(spark, data_dir):
-    source = os.path.join(data_dir, "sf0.001")
+def _expected(spark, source):
     bronze = Bronze.read(spark, source)
     products = {r["product_id"]: r["schm_type"] for r in silver.stg_product(bronze.product).collect()}
     acc_rows = [r.asDict() for r in silver.normalized_accounts(bronze.account).collect()]
@@ -154,6 +152,19 @@ def small(spark, data_dir):
     return {"source": source, "accounts": state, "history": history, "transactions": txns}
 
 
+@pytest.fixture(scope="module")
+def small(spark, data_dir):
+    return _expected(spark, os.path.join(data_dir, "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def dirty(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no dirty copy of the tables beside the test data")
+    return _expected(spark, folder)
+
+
 def _account_rows(state):
     return rows(tuple(v[c] for c in STG_ACCOUNT_COLUMNS) for v in state.values())
 
@@ -233,6 +244,14 @@ def test_feed_in_several_batches_and_restart(spark, small, scratch):
     _assert_matches(store, small)
 
 
+def test_dirty_feed_in_one_batch(spark, dirty, scratch):
+    folder = f"{scratch}/landing"
+    for table, sub in (("bronze_account", "accounts"), ("bronze_hist_transactional", "transactions")):
+        spark.read.parquet(f"{dirty['source']}/{table}.parquet").write.parquet(f"{folder}/{sub}/all")
+    store = _run_streams(spark, dirty["source"], folder, f"{scratch}/store")
+    _assert_matches(store, dirty)
+
+
 def test_history_laws(spark, small):
     for versions in small["history"].values():
         assert sum(v["valid_to"] is None for v in versions) == 1
