@@ -55,11 +55,17 @@ class _FileSystem:
 
 
 class TableStore:
-    """Versioned tables under ``root``; table names may contain ``/`` as a layer prefix."""
+    """Versioned tables under ``root``; table names may contain ``/`` as a layer prefix.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``max_segments`` bounds the appends a version collects: the append that would
+    exceed it rewrites the table as a new single-segment version, so a table fed by a
+    long-running stream stays cheap to list and plan.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_segments: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.max_segments = max_segments
         self._fs = _FileSystem(spark, self.root)
         self._commits: list[dict] | None = None
 
@@ -124,9 +130,15 @@ class TableStore:
         return self.read(table)
 
     def append(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
-        """Add ``df`` as a new segment of the current version of ``table``."""
+        """Add ``df`` as a new segment of the current version of ``table``.
+
+        When the current version already holds ``max_segments`` segments, the stored
+        rows and ``df`` are written together as a new version instead.
+        """
         if not self.exists(table):
             return self.replace(df, table, tag)
+        if len(self.segments(table)) >= self.max_segments:
+            return self.replace(self.read(table).unionByName(df), table, tag)
         version = self.version(table)
         segment = len(self.segments(table))
         path = self._folder(table, version, segment)

@@ -154,3 +154,12 @@ def test_materialize_as_view_or_table(spark, scratch):
     assert materialize(store, df, "silver", "t", kind="view").count() == 1
     assert spark.table("silver_t").count() == 1
     assert materialize(store, df, "gold", "t").count() == 1 and store.version("gold/t") == 1
+
+
+def test_appends_compact_into_a_new_version(spark, scratch):
+    store = TableStore(spark, f"{scratch}/wh", max_segments=3)
+    for i in range(7):
+        store.append(spark.createDataFrame([(i,)], "x int"), "silver/t", tag=f"batch:{i}")
+    assert sorted(r.x for r in store.read("silver/t").collect()) == list(range(7))
+    assert len(store.segments("silver/t")) <= 3
+    assert store.has_tag("silver/t", "batch:6")
