@@ -89,3 +89,28 @@ def test_safe_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(5, 11), (1, 0), (2, 3), (-2, 3)], "n long, d long")
     got = [r[0] for r in df.select(safe_ratio("n", "d")).collect()]
     assert got == [Decimal("0.454545454545"), None, Decimal("0.666666666667"), Decimal("-0.666666666667")]
+
+
+def _title_case_rule(value):
+    """The title-case rule stated plainly: trim spaces, lower-case, then upper-case the
+    first character of every maximal run of Unicode letters or digits."""
+    import unicodedata
+
+    if value is None:
+        return None
+    out, in_run = [], False
+    for ch in value.strip(" ").lower():
+        word = unicodedata.category(ch)[0] in "LN"
+        out.append(ch.upper() if word and not in_run else ch)
+        in_run = word
+    return "".join(out)
+
+
+def test_title_case_matches_the_rule_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "abcXYZ09 -'_.\tøÖé ñ"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    got = one_column(spark, values, title_case)
+    assert got == [_title_case_rule(v) for v in values]
