@@ -139,10 +139,14 @@ def incremental_run(store: TableStore, bronze: Bronze, as_of: str, run_ts: str)
     tag = f"run:{run_ts}"
     m = publish_staged(store, Model(bronze, as_of), ("stg_product", "stg_branch", "stg_customer"))
     accounts = merge_accounts(store, bronze, m.stg_product, tag)
-    transactions = append_transactions(store, bronze, accounts, tag)
-    snapshot_accounts(store, accounts, run_ts, tag)
-    m = m.with_tables(stg_account=accounts, stg_transactions=transactions)
-    m = publish_staged(store, m, ("stg_card",))
+    m = m.with_tables(stg_account=accounts)
+    # The append, the snapshot and the card rebuild each read only the merged accounts.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        transactions = pool.submit(append_transactions, store, bronze, accounts, tag)
+        snapshot = pool.submit(snapshot_accounts, store, accounts, run_ts, tag)
+        cards = pool.submit(store.replace, m.stg_card, _silver("stg_card"))
+        m = m.with_tables(stg_transactions=transactions.result(), stg_card=cards.result())
+        snapshot.result()
     m = publish_reporting(store, m)
     publish_report(store, m)
     return m
