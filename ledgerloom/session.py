@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import tempfile
 
@@ -21,13 +22,37 @@ RECOMMENDED_CONF = {
 WAREHOUSE_CONF = "ledgerloom.warehouse.dir"
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+                shuffle_expansion: float = 1.0) -> dict[str, str]:
+    """Scan and shuffle settings that keep partitions near ``target_partition_bytes``.
+
+    ``input_bytes`` is the size of the raw tables a run reads (the transaction feed
+    dominates).  Scans split files at the target size; the shuffle gets enough
+    partitions for the largest shuffle (about ``shuffle_expansion`` times the input)
+    to stay at the target, and adaptive execution coalesces the small shuffles of the
+    lookup tables and KPI aggregates down from there.  Skewed partitions above five
+    times the median (at least the target size) are split.
+    """
+    partitions = max(200, math.ceil(input_bytes * shuffle_expansion / target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerloom",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings, sized for
+    ``input_bytes`` of raw input when given."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    sizing = sizing_conf(input_bytes) if input_bytes else {}
+    for k, v in {**RECOMMENDED_CONF, **sizing, **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
