@@ -16,6 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import silver
+from ledgerloom.plans.gold import fct_transactions
+from ledgerloom.plans.kpis import kpi_transactions
 from ledgerloom.plans.model import Bronze
 from ledgerloom.schemas import HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS, STG_ACCOUNT_COLUMNS, STG_TRANSACTION_COLUMNS
 from ledgerloom.sources.store import TableStore
@@ -207,6 +209,11 @@ def _assert_matches(store, small):
     assert hist == _history_rows(small["history"])
     txns = rows(store.read(daily_feed.TRANSACTIONS).select(*STG_TRANSACTION_COLUMNS).collect())
     assert txns == rows(tuple(v[c] for c in STG_TRANSACTION_COLUMNS) for v in small["transactions"].values())
+    # Monthly totals kept up batch by batch equal the KPIs of the final tables.
+    rates = Bronze.read(store.spark, small["source"]).rates
+    fct = fct_transactions(store.read(daily_feed.TRANSACTIONS), store.read(daily_feed.ACCOUNTS), rates)
+    assert rows(daily_feed.monthly_kpis(store.read(daily_feed.MONTHLY)).collect()) == rows(
+        kpi_transactions(fct).collect())
 
 
 def test_whole_feed_in_one_batch(spark, small, scratch):
