@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,8 @@ class TableStore:
         self.max_segments = max_segments
         self._fs = _FileSystem(spark, self.root)
         self._commits: list[dict] | None = None
+        # Independent tables may be published from several threads at once.
+        self._lock = threading.RLock()
 
     # -- commit log ------------------------------------------------------------
     @property
@@ -75,17 +78,19 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def _load_commits(self) -> list[dict]:
-        if self._commits is None:
-            self._commits = [json.loads(self._fs.read(f)) for f in self._fs.list_files(self.log_path)
-                             if f.endswith(".json")]
-        return self._commits
+        with self._lock:
+            if self._commits is None:
+                self._commits = [json.loads(self._fs.read(f)) for f in self._fs.list_files(self.log_path)
+                                 if f.endswith(".json")]
+            return self._commits
 
     def _commit(self, table: str, version: int, segment: int, path: str, kind: str, tag: str | None) -> None:
         entry = {"table": table, "version": version, "segment": segment, "path": path, "kind": kind, "tag": tag,
                  "committed_at": _dt.datetime.now().isoformat(timespec="seconds")}
         name = f"{table.replace('/', '~')}-v{version:06d}-s{segment:06d}.json"
-        self._fs.create(f"{self.log_path}/{name}", json.dumps(entry))
-        self._load_commits().append(entry)
+        with self._lock:
+            self._fs.create(f"{self.log_path}/{name}", json.dumps(entry))
+            self._load_commits().append(entry)
 
     # -- reading ---------------------------------------------------------------
     def version(self, table: str) -> int:

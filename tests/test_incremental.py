@@ -163,3 +163,15 @@ def test_appends_compact_into_a_new_version(spark, scratch):
     assert sorted(r.x for r in store.read("silver/t").collect()) == list(range(7))
     assert len(store.segments("silver/t")) <= 3
     assert store.has_tag("silver/t", "batch:6")
+
+
+def test_store_publishes_from_many_threads(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = TableStore(spark, f"{scratch}/wh")
+    frames = {f"gold/t{i}": spark.createDataFrame([(i,)], "x int") for i in range(6)}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda item: store.replace(item[1], item[0]), frames.items()))
+    fresh = TableStore(spark, f"{scratch}/wh")
+    assert all(fresh.version(t) == 1 and store.version(t) == 1 for t in frames)
+    assert sorted(fresh.read(t).first().x for t in frames) == list(range(6))
