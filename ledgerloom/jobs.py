@@ -252,17 +252,15 @@ def bronze_ingest(spark: SparkSession, source: str, replace_existing: bool = Fal
     Tables already landed are kept unless ``replace_existing`` is set.  A headed CSV
     rate seed (``fx_rates.csv``) is preferred to the Parquet one when present.
     """
-    root = warehouse_root(spark, source, "bronze_ingest")
+    store = _store(spark, source, "bronze_ingest")
     landed = {}
     for name, schema in BRONZE_SCHEMAS.items():
-        path = f"{root}/bronze/{name}"
         seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
         if name == "fx_rates" and path_exists_file(spark, seed_csv):
             df = read_seed(spark, seed_csv, schema)
         else:
             df = read_source(spark, name, source)
-        load_bronze(df, schema, path, replace=replace_existing)
-        landed[name] = spark.read.schema(schema).parquet(path)
+        landed[name] = load_bronze(df, schema, store, name, replace=replace_existing)
     return row_counts(landed)
 
 

@@ -48,18 +48,17 @@ def conform(df: DataFrame, schema: StructType, defaults: Mapping[str, object] |
     return df.select(*cols)
 
 
-def load_bronze(df: DataFrame, schema: StructType, path: str, defaults: Mapping[str, object] | None = None,
-                replace: bool = False) -> bool:
-    """Land ``df`` at ``path`` with the declared types.
+def load_bronze(df: DataFrame, schema: StructType, store, name: str,
+                defaults: Mapping[str, object] | None = None, replace: bool = False) -> DataFrame:
+    """Land ``df`` as the Bronze table ``name`` of ``store`` with the declared types,
+    and return the landed rows.
 
     An existing table is left as it is unless ``replace`` is set; a replaced table
-    holds exactly the input rows.  Returns whether anything was written.
+    holds exactly the input rows (as a new version; the earlier one is kept).
     """
-    conformed = conform(df, schema, defaults)
-    if not replace and path_exists(df.sparkSession, path):
-        return False
-    conformed.write.mode("overwrite").parquet(path)
-    return True
+    if not replace and store.exists(f"bronze/{name}"):
+        return store.read(f"bronze/{name}")
+    return store.replace(conform(df, schema, defaults), f"bronze/{name}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -41,6 +41,12 @@ class _FileSystem:
         finally:
             out.close()
 
+    def list_folders(self, folder: str) -> list[str]:
+        p = self._path(folder)
+        if not self._fs.exists(p):
+            return []
+        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p) if s.isDirectory())
+
     def list_files(self, folder: str) -> list[str]:
         p = self._path(folder)
         if not self._fs.exists(p):
@@ -126,11 +132,29 @@ class TableStore:
     def _folder(self, table: str, version: int, segment: int) -> str:
         return f"{self.root}/{table}/v{version:06d}/s{segment:06d}"
 
+    @staticmethod
+    def _numbers(names: list[str], prefix: str) -> list[int]:
+        return [int(n[1:]) for n in names if n.startswith(prefix) and n[1:].isdigit()]
+
+    def _next_version(self, table: str) -> int:
+        """One above every committed version and every version folder on disk, so a
+        folder left by an interrupted write is never reused (nor removed)."""
+        on_disk = self._numbers(self._fs.list_folders(f"{self.root}/{table}"), "v")
+        return max([self.version(table), *on_disk]) + 1
+
+    def _next_segment(self, table: str, version: int) -> int:
+        committed = [c["segment"] for c in self._load_commits() if c["table"] == table and c["version"] == version]
+        on_disk = self._numbers(self._fs.list_folders(f"{self.root}/{table}/v{version:06d}"), "s")
+        return max([-1, *committed, *on_disk]) + 1
+
     def replace(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
-        """Publish ``df`` as a new version of ``table`` and return the stored rows."""
-        version = self.version(table) + 1
+        """Publish ``df`` as a new version of ``table`` and return the stored rows.
+
+        Nothing is overwritten or removed: earlier versions stay in place.
+        """
+        version = self._next_version(table)
         path = self._folder(table, version, 0)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self._commit(table, version, 0, path, "replace", tag)
         return self.read(table)
 
@@ -145,9 +169,9 @@ class TableStore:
         if len(self.segments(table)) >= self.max_segments:
             return self.replace(self.read(table).unionByName(df), table, tag)
         version = self.version(table)
-        segment = len(self.segments(table))
+        segment = self._next_segment(table, version)
         path = self._folder(table, version, segment)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self._commit(table, version, segment, path, "append", tag)
         return self.read(table)
 

@@ -175,3 +175,13 @@ def test_store_publishes_from_many_threads(spark, scratch):
     fresh = TableStore(spark, f"{scratch}/wh")
     assert all(fresh.version(t) == 1 and store.version(t) == 1 for t in frames)
     assert sorted(fresh.read(t).first().x for t in frames) == list(range(6))
+
+
+def test_store_never_reuses_a_left_over_version_folder(spark, scratch):
+    store = TableStore(spark, f"{scratch}/wh")
+    # a folder an interrupted write left behind, never committed
+    spark.createDataFrame([(99,)], "x int").write.parquet(f"{scratch}/wh/silver/t/v000001/s000000")
+    store.replace(spark.createDataFrame([(1,)], "x int"), "silver/t")
+    assert store.version("silver/t") == 2
+    assert [r.x for r in store.read("silver/t").collect()] == [1]
+    assert spark.read.parquet(f"{scratch}/wh/silver/t/v000001/s000000").count() == 1
