@@ -1,4 +1,5 @@
-"""Shared test helpers: DuckDB views over the raw tables and multiset comparison."""
+"""Shared test helpers: DuckDB views over the raw tables, multiset comparison, and small
+Bronze tables built from dicts (the rows the tests build are made up)."""
 
 from __future__ import annotations
 
