@@ -59,82 +59,102 @@ def _publish(spark: SparkSession, source: str, table: str, df: DataFrame, scope:
 # --- staged tables -------------------------------------------------------------
 
 def stg_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Staged customers: one row per customer id with cleaned names, contacts and validity flags."""
     return _model(spark, source).stg_customer
 
 
 def stg_branch(spark: SparkSession, source: str) -> DataFrame:
+    """Staged branches: one row per branch id with title-cased names and a main-branch flag."""
     return _model(spark, source).stg_branch
 
 
 def stg_product(spark: SparkSession, source: str) -> DataFrame:
+    """Staged products: one row per product id with a known scheme type."""
     return _model(spark, source).stg_product
 
 
 def stg_account(spark: SparkSession, source: str) -> DataFrame:
+    """Staged accounts (full build): the latest eligible version of every account."""
     return _model(spark, source).stg_account
 
 
 def stg_card(spark: SparkSession, source: str) -> DataFrame:
+    """Staged cards: debit and credit cards of staged accounts, with customer and expiry flag."""
     return _model(spark, source).stg_card
 
 
 def stg_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Staged transactions (full build): the latest dated, non-negative version of
+    every transaction on a staged account."""
     return _model(spark, source).stg_transactions
 
 
 # --- dimensions and facts ------------------------------------------------------
 
 def dim_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Customer dimension, published as a fully replaced table."""
     return _publish(spark, source, "gold/dim_customer", _model(spark, source).dim_customer)
 
 
 def dim_branch(spark: SparkSession, source: str) -> DataFrame:
+    """Branch dimension, published as a fully replaced table."""
     return _publish(spark, source, "gold/dim_branch", _model(spark, source).dim_branch)
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
+    """Product dimension with category and KPI group, published as a fully replaced table."""
     return _publish(spark, source, "gold/dim_product", _model(spark, source).dim_product)
 
 
 def dim_account(spark: SparkSession, source: str) -> DataFrame:
+    """Account dimension with an ACTIVE or CLOSED status, published as a fully replaced table."""
     return _publish(spark, source, "gold/dim_account", _model(spark, source).dim_account)
 
 
 def dim_card(spark: SparkSession, source: str) -> DataFrame:
+    """Card dimension with a masked number and validity status, published as a fully replaced table."""
     return _publish(spark, source, "gold/dim_card", _model(spark, source).dim_card)
 
 
 def fct_account_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Balance fact with NPR balances, published as a fully replaced table."""
     return _publish(spark, source, "gold/fct_account_balance", _model(spark, source).fct_account_balance)
 
 
 def fct_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Transaction fact with NPR and signed NPR amounts, published as a fully replaced table."""
     return _publish(spark, source, "gold/fct_transactions", _model(spark, source).fct_transactions)
 
 
 def balance_star(spark: SparkSession, source: str) -> DataFrame:
+    """Balances joined to known branches and products: the population of the balance KPIs."""
     return _model(spark, source).balance_star
 
 
 # --- KPIs ----------------------------------------------------------------------
 
 def geo_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """Open-account deposit, loan and count totals by branch, province and overall."""
     return _model(spark, source).geo_rollup
 
 
 def product_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Average open deposit balance and closure rate per product category."""
     return _model(spark, source).product_stats
 
 
 def kpi_account(spark: SparkSession, source: str) -> DataFrame:
+    """The nine account KPIs in long form, published as a fully replaced table."""
     return _publish(spark, source, "gold/kpi_account", _shared_model(spark, source).kpi_account)
 
 
 def kpi_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """The three monthly transaction KPIs in long form, published as a fully replaced table."""
     return _publish(spark, source, "gold/kpi_transactions", _model(spark, source).kpi_transactions)
 
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Every KPI value with its name and definition, rounded to four places, published as a fully replaced table."""
     return _publish(spark, source, "gold/kpi_summary", _shared_model(spark, source).kpi_summary)
 
 
@@ -317,50 +337,62 @@ def _kpi(spark: SparkSession, source: str, code: str) -> DataFrame:
 
 
 def kpi_casa_ratio(spark: SparkSession, source: str) -> DataFrame:
+    """CASA ratio by branch, province and overall."""
     return _kpi(spark, source, "CASA_RATIO")
 
 
 def kpi_total_deposits(spark: SparkSession, source: str) -> DataFrame:
+    """Total NPR deposits of open accounts by branch, province and overall."""
     return _kpi(spark, source, "TOTAL_DEPOSITS")
 
 
 def kpi_loan_portfolio(spark: SparkSession, source: str) -> DataFrame:
+    """Outstanding NPR loan portfolio of open accounts by branch, province and overall."""
     return _kpi(spark, source, "LOAN_PORTFOLIO")
 
 
 def kpi_loan_to_deposit(spark: SparkSession, source: str) -> DataFrame:
+    """Loan-to-deposit ratio of open accounts by branch, province and overall."""
     return _kpi(spark, source, "LOAN_TO_DEPOSIT_RATIO")
 
 
 def kpi_active_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Open accounts by branch, province and overall."""
     return _kpi(spark, source, "ACTIVE_ACCOUNTS")
 
 
 def kpi_avg_deposit_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Average NPR balance of open deposit accounts per product category."""
     return _kpi(spark, source, "AVG_DEPOSIT_BALANCE")
 
 
 def kpi_closure_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Share of closed accounts per product category."""
     return _kpi(spark, source, "ACCOUNT_CLOSURE_RATE")
 
 
 def kpi_accounts_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Open accounts per distinct customer holding one."""
     return _kpi(spark, source, "ACCOUNTS_PER_CUSTOMER")
 
 
 def kpi_card_penetration(spark: SparkSession, source: str) -> DataFrame:
+    """Share of open accounts holding at least one staged card."""
     return _kpi(spark, source, "CARD_PENETRATION")
 
 
 def kpi_txn_count(spark: SparkSession, source: str) -> DataFrame:
+    """Staged transactions per calendar month of value date."""
     return _kpi(spark, source, "TXN_COUNT")
 
 
 def kpi_txn_value(spark: SparkSession, source: str) -> DataFrame:
+    """Unsigned NPR value of staged transactions per month."""
     return _kpi(spark, source, "TXN_VALUE")
 
 
 def kpi_net_cash_flow(spark: SparkSession, source: str) -> DataFrame:
+    """NPR credits minus debits of staged transactions per month."""
     return _kpi(spark, source, "NET_CASH_FLOW")
 
 
@@ -387,14 +419,17 @@ def dq_not_null(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+    """Staged values outside their allowed code lists, with counts."""
     return checks.accepted_value_violations(_shared_model(spark, source))
 
 
 def dq_relationships(spark: SparkSession, source: str) -> DataFrame:
+    """Staged foreign keys without a parent row, with counts."""
     return checks.relationship_violations(_shared_model(spark, source))
 
 
 def dq_scheme_matches_product(spark: SparkSession, source: str) -> DataFrame:
+    """Staged accounts whose product is unknown or disagrees on the scheme type."""
     m = _model(spark, source)
     return quality.scheme_mismatches(m.stg_account, m.stg_product)
 
@@ -420,37 +455,45 @@ def dq_no_negative_balance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_fx_positive(spark: SparkSession, source: str) -> DataFrame:
+    """Exchange rates that are zero or negative."""
     return quality.non_positive_rates(Bronze.read(spark, source).rates)
 
 
 def dq_fx_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Currencies used by staged accounts or transactions that have no rate."""
     m = _shared_model(spark, source)
     return quality.uncovered_currencies(m.stg_account, m.stg_transactions, m.bronze.rates)
 
 
 def dq_converted_not_null(spark: SparkSession, source: str) -> DataFrame:
+    """Fact rows whose NPR conversion is missing."""
     m = _shared_model(spark, source)
     return quality.unconverted(m.fct_account_balance, m.fct_transactions)
 
 
 def dq_deposits_reconcile(spark: SparkSession, source: str) -> DataFrame:
+    """One diagnostic row when branch deposit totals do not reconcile to the overall total."""
     return quality.deposits_reconcile(_shared_model(spark, source).kpi_account)
 
 
 def dq_casa_bounds(spark: SparkSession, source: str) -> DataFrame:
+    """CASA ratio values outside zero to one in the KPI summary."""
     return quality.out_of_bounds(_shared_model(spark, source).kpi_summary, "CASA Ratio", 0, 1)
 
 
 def dq_all_kpis_present(spark: SparkSession, source: str) -> DataFrame:
+    """Expected KPI codes that produced no row."""
     m = _shared_model(spark, source)
     return quality.missing_kpis(m.kpi_account.unionByName(m.kpi_transactions), KPI_CODES)
 
 
 def dq_bronze_constraints(spark: SparkSession, source: str) -> DataFrame:
+    """Every violation of the source schema's keys, mandatory columns, lengths, references and checks."""
     return quality.constraint_violations(Bronze.read(spark, source).named())
 
 
 def dq_bronze_checks(spark: SparkSession, source: str) -> DataFrame:
+    """Raw rows breaking the source schema's six value checks."""
     b = Bronze.read(spark, source)
     return quality.bronze_check_violations(b.account, b.card, b.transactions)
 
@@ -461,20 +504,24 @@ POINT_IN_TIME = "2025-06-30 23:59:59"
 
 
 def point_in_time_balances(spark: SparkSession, source: str, at: str = POINT_IN_TIME) -> DataFrame:
+    """Staged NPR balances as they stood at a past moment, rebuilt from the version history."""
     m = _model(spark, source)
     return analytics.point_in_time_balances(m.bronze.account, m.stg_product, m.bronze.rates, at)
 
 
 def branch_monthly_cash_flow(spark: SparkSession, source: str) -> DataFrame:
+    """Transaction count, NPR value and net flow per transaction branch and month."""
     return analytics.branch_monthly_cash_flow(_model(spark, source).fct_transactions)
 
 
 def customer_portfolio(spark: SparkSession, source: str) -> DataFrame:
+    """Per customer: open and closed accounts, NPR deposits and loans, and cards."""
     m = _shared_model(spark, source)
     return analytics.customer_portfolio(m.fct_account_balance, m.dim_customer, m.dim_product, m.dim_card)
 
 
 def currency_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """Open-account balances per account currency, in the currency and in NPR."""
     m = _model(spark, source)
     return analytics.currency_exposure(m.fct_account_balance, m.bronze.rates)
 
@@ -493,10 +540,12 @@ def transaction_rejects(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_accounts_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts per customer with an estimated distinct customer count, for very large tables."""
     return analytics.approx_accounts_per_customer(_model(spark, source).balance_star)
 
 
 def approx_customers_by_geo(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct customers with open accounts by branch, province and overall."""
     return analytics.approx_customers_by_geo(_model(spark, source).balance_star)
 
 
@@ -639,58 +688,72 @@ def used_currencies(spark: SparkSession, source: str) -> DataFrame:
 # --- cleansing audits ------------------------------------------------------------
 
 def fn_normalize_id(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: raw and normalised transaction, account and branch ids."""
     return audits.normalized_ids(Bronze.read(spark, source).transactions)
 
 
 def fn_normalize_code(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: raw and normalised transaction currency codes."""
     return audits.normalized_codes(Bronze.read(spark, source).transactions)
 
 
 def fn_title_case(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: raw and title-cased customer names."""
     return audits.title_cased_names(Bronze.read(spark, source).customer)
 
 
 def fn_digits_only(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: raw phone numbers and their digits."""
     return audits.phone_digits(Bronze.read(spark, source).customer)
 
 
 def fn_valid_phone(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: phone validity of every raw customer phone."""
     return audits.phone_validity(Bronze.read(spark, source).customer)
 
 
 def fn_valid_email(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: e-mail validity of every raw customer e-mail."""
     return audits.email_validity(Bronze.read(spark, source).customer)
 
 
 def fn_main_branch(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: main-branch flag of every raw branch name."""
     return audits.main_branch_flags(Bronze.read(spark, source).branch)
 
 
 def fn_mask_card(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: masked form of every raw card number."""
     return audits.masked_cards(Bronze.read(spark, source).card)
 
 
 def fn_tran_direction(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: direction of every raw transaction description."""
     return audits.directions(Bronze.read(spark, source).transactions)
 
 
 def fn_money(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: every raw account balance as money, NULL as 0."""
     return audits.money_amounts(Bronze.read(spark, source).account)
 
 
 def fn_signed_amount(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: signed NPR amount of every fact transaction."""
     return audits.signed_amounts(_model(spark, source).fct_transactions)
 
 
 def fn_expired(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: expiry flag of every raw card."""
     return audits.card_expiry(Bronze.read(spark, source).card, AS_OF)
 
 
 def fn_month_label(spark: SparkSession, source: str) -> DataFrame:
+    """Cleansing audit: month label of every raw value date."""
     return audits.month_labels(Bronze.read(spark, source).transactions)
 
 
 def fn_safe_ratio(spark: SparkSession, source: str) -> DataFrame:
+    """Exact share of credit transactions per transaction branch."""
     return audits.credit_share_by_branch(_model(spark, source).stg_transactions)
 
 
