@@ -34,7 +34,7 @@ from ledgerloom.plans.model import Bronze, Model
 from ledgerloom.schemas import BRONZE_KEYS, BRONZE_SCHEMAS, HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.session import warehouse_root
 from ledgerloom.sources.bronze import load_bronze, read_seed, read_source, row_counts
-from ledgerloom.sources.bronze import path_exists as path_exists_file
+from ledgerloom.sources.bronze import file_exists
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.store import materialize as publish
 from ledgerloom.streaming import daily_feed
@@ -276,7 +276,7 @@ def bronze_ingest(spark: SparkSession, source: str, replace_existing: bool = Fal
     landed = {}
     for name, schema in BRONZE_SCHEMAS.items():
         seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
-        if name == "fx_rates" and path_exists_file(spark, seed_csv):
+        if name == "fx_rates" and file_exists(spark, seed_csv):
             df = read_seed(spark, seed_csv, schema)
         else:
             df = read_source(spark, name, source)
@@ -604,7 +604,7 @@ def seed_fx_rates(spark: SparkSession, source: str) -> DataFrame:
     """The exchange-rate seed with declared types: a headed ``fx_rates.csv`` when the
     folder has one (a malformed row fails the read), else the Parquet table."""
     seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
-    if path_exists_file(spark, seed_csv):
+    if file_exists(spark, seed_csv):
         return read_seed(spark, seed_csv)
     return read_source(spark, "fx_rates", source)
 

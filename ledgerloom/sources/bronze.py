@@ -61,14 +61,19 @@ def load_bronze(df: DataFrame, schema: StructType, store, name: str,
     return store.replace(conform(df, schema, defaults), f"bronze/{name}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completely written Spark output (a ``_SUCCESS`` marker)."""
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a completely written Spark output (a ``_SUCCESS`` marker)."""
+    return file_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and its ``row_count``, repeats included."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
