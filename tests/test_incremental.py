@@ -185,3 +185,13 @@ def test_store_never_reuses_a_left_over_version_folder(spark, scratch):
     assert store.version("silver/t") == 2
     assert [r.x for r in store.read("silver/t").collect()] == [1]
     assert spark.read.parquet(f"{scratch}/wh/silver/t/v000001/s000000").count() == 1
+
+
+def test_checked_broadcast_only_marks_small_frames(spark):
+    from ledgerloom.operators.relational import checked_broadcast
+
+    small, large = spark.range(5), spark.range(50)
+    assert checked_broadcast(large, max_rows=10) is large
+    marked = checked_broadcast(small, max_rows=10)
+    assert marked is not small
+    assert spark.range(100).join(marked, "id").count() == 5

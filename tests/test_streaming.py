@@ -264,3 +264,17 @@ def test_history_laws(spark, small):
         assert sum(v["valid_to"] is None for v in versions) == 1
         for a, b in zip(versions, versions[1:]):
             assert a["valid_to"] == b["valid_from"]
+
+
+def test_registered_stream_jobs_read_the_bronze_folder(spark, small):
+    from ledgerloom import jobs
+
+    source = small["source"]
+    assert rows(jobs.daily_stream_accounts(spark, source).select(*STG_ACCOUNT_COLUMNS).collect()) == \
+        _account_rows(small["accounts"])
+    assert rows(jobs.daily_snapshot_history(spark, source).select(*HISTORY_COLUMNS, "valid_from", "valid_to")
+                .collect()) == _history_rows(small["history"])
+    txns = jobs.daily_stream_transactions(spark, source).select(*STG_TRANSACTION_COLUMNS).collect()
+    assert rows(txns) == rows(tuple(v[c] for c in STG_TRANSACTION_COLUMNS) for v in small["transactions"].values())
+    assert {r.kpi_code for r in jobs.stream_txn_kpis(spark, source).collect()} == {
+        "TXN_COUNT", "TXN_VALUE", "NET_CASH_FLOW"}
