@@ -69,10 +69,6 @@ def file_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completely written Spark output (a ``_SUCCESS`` marker)."""
-    return file_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and its ``row_count``, repeats included."""
