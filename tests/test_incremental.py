@@ -18,7 +18,7 @@ from ledgerloom.plans.model import Model
 from ledgerloom.schemas import HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.sources.store import TableStore
 
-from .helpers import bronze, table
+from .helpers import bronze, rows, table
 
 T1 = dt.datetime(2025, 1, 1, 9, 0)
 PRODUCTS = [{"product_id": "P1", "schm_type": "SA"}, {"product_id": "P3", "schm_type": "LD"}]
@@ -195,3 +195,20 @@ def test_checked_broadcast_only_marks_small_frames(spark):
     marked = checked_broadcast(small, max_rows=10)
     assert marked is not small
     assert spark.range(100).join(marked, "id").count() == 5
+
+
+def test_full_refresh_recovers_what_the_watermarks_missed(spark, data_dir, scratch):
+    import os
+
+    from ledgerloom.plans.checks import missing_accounts, missing_transactions
+    from ledgerloom.plans.model import Bronze
+
+    b = Bronze.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, f"{scratch}/wh")
+    warehouse.full_build(store, b.landed_before("2026-01-01 00:00:00"), "2026-12-31", "2026-01-01 00:00:00")
+    m = warehouse.incremental_run(store, b, "2026-12-31", "2027-05-01 00:00:00")
+    assert missing_transactions(b.transactions, m.stg_account, m.stg_transactions).count() > 0
+    refreshed = warehouse.full_refresh(store, b, "2026-12-31")
+    assert missing_accounts(b.account, refreshed.stg_account).count() == 0
+    assert missing_transactions(b.transactions, refreshed.stg_account, refreshed.stg_transactions).count() == 0
+    assert rows(store.read("silver/stg_transactions").collect()) == rows(Model(b).stg_transactions.collect())
