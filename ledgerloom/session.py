@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 # sizes, splits skewed join partitions (one settlement account may carry a large share
 # of all transactions) and coalesces small shuffle partitions.
 RECOMMENDED_CONF = {
+    # Batch jobs: no web UI, no console progress bars.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
