@@ -445,9 +445,13 @@ ACCOUNT_HISTORY_SQL = _runs("SELECT * FROM scd2 WHERE account_id = 'AC00000007'
 _UNIQUE_KEYS = (("bronze_customer", "cust_id", True), ("bronze_branch", "branch_id", True),
                 ("bronze_product", "product_id", True), ("bronze_account", "account_id", True),
                 ("bronze_card", "card_number", False), ("bronze_hist_transactional", "tran_id", True))
+def _card_id(x: str) -> str:
+    return f"nullif(trim({x}, ' '), '')"
+
+
 DQ_UNIQUE_SQL = "\nUNION ALL ".join(
     f"SELECT {_q(t)} AS table_name, k AS key_value, count(*) AS occurrences FROM "
-    f"(SELECT {_id(c) if up else f'nullif(trim({c}, {_q(chr(32))}), {_q(str())})'} AS k FROM {t}) "
+    f"(SELECT {_id(c) if up else _card_id(c)} AS k FROM {t}) "
     f"WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1"
     for t, c, up in _UNIQUE_KEYS)
 
@@ -653,7 +657,8 @@ FN_MONEY_SQL = _audit("bronze_account", "account_id", "account_balance",
 FN_SIGNED_AMOUNT_SQL = _full("SELECT tran_id, tran_direction, tran_amount_npr, signed_amount_npr FROM fct_transactions")
 FN_EXPIRED_SQL = _audit("bronze_card", "card_number", "card_expiry_date", f"card_expiry_date < {_AS_OF}")
 FN_MONTH_LABEL_SQL = _audit("bronze_hist_transactional", "tran_id", "tran_date", "strftime(tran_date, '%Y-%m')")
+_CREDIT_COUNT = "count(*) FILTER (WHERE tran_direction = 'CREDIT')"
 FN_SAFE_RATIO_SQL = _full(
     "SELECT branch_id, count(*) FILTER (WHERE tran_direction = 'CREDIT') AS credits, count(*) AS transactions, "
-    f"{_ratio(chr(32) + 'count(*) FILTER (WHERE tran_direction = ' + _q('CREDIT') + ')', 'count(*)')} "
+    f"{_ratio(_CREDIT_COUNT, 'count(*)')} "
     "AS credit_share FROM stg_transactions GROUP BY branch_id")
