@@ -30,11 +30,16 @@ def _powers(n: int, base: int) -> np.ndarray:
 class WordHasher:
     """Hashes the words of text columns; keeps its power tables between batches."""
 
-    def __init__(self, lower: bool = True):
+    def __init__(self, lower: bool = True, spaces: bool = True, signs: bool = True):
+        """``spaces=False``: hash white space too, for ``runs``.  ``signs=False``: ASCII punctuation parts words like a space."""
         codes = _LETTER_CODES.copy()
         if lower:
             codes[65:91] = codes[97:123]
-        codes[_SPACE] = 0
+        self.breaks = _SPACE.copy()
+        if not signs:
+            self.breaks[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
+        if spaces:
+            codes[self.breaks] = 0
         self.codes = codes
         self._grow(_SEGMENT)
 
@@ -44,7 +49,11 @@ class WordHasher:
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(hash of every word in order, offsets): text i has words ``offsets[i]:offsets[i + 1]``.  Null is an empty text."""
         raw, offsets = text_bytes(texts)
-        starts = word_starts(raw, offsets)
+        starts = word_starts(raw, offsets, self.breaks)
+        return self.runs(raw, starts), np.searchsorted(starts, offsets)
+
+    def runs(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The hash of the bytes from each start to the next."""
         hashes = np.empty(len(starts), np.uint64)
         i = 0
         while i < len(starts):
@@ -58,7 +67,7 @@ class WordHasher:
             at = starts[i:j] - lo
             hashes[i:j] = np.add.reduceat(self.codes[raw[lo:end]] * self.up[: end - lo], at) * self.down[at]
             i = j
-        return mix(hashes), np.searchsorted(starts, offsets)
+        return mix(hashes)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,9 +80,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(raw: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> np.ndarray:
     """Byte positions at which words begin; a text's first letter begins one whatever precedes it."""
-    space = _SPACE[raw]
+    space = breaks[raw]
     begins = ~space
     begins[1:] &= space[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
