@@ -96,7 +96,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     The models use at most ``TEXTS_PER_CLASS`` texts of either label; a quarter of those is kept apart
     to place the score ``FLAGGED`` where the classes part best.  Null and empty texts hold no evidence.
     Without labels of both classes no text is flagged.  Rows that repeat an id each get their score."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
     known = labelled_sample(texts, labels.withColumnRenamed(id_col, "id"), label_col)
     known = kept(known.withColumn("apart", F.pmod(F.xxhash64("id", F.lit(11)), F.lit(4)) == 0))
     toxic, ordinary = (_following_counts(known.filter(f"NOT apart AND class = {c}")) for c in (1, 0))
