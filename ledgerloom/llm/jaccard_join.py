@@ -26,7 +26,7 @@ from ledgerloom.llm.frames import cell_counts, components, kept, pieces
 from ledgerloom.llm.tokens import WordHasher, distinct, mix, shingles
 
 CELLS = 1 << 20
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
