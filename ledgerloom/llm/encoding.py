@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding every distinct piece of text once per task.
+"""Token ids of whole texts, encoding every distinct piece of text once per worker.
 
 Byte-level BPE never joins a letter, digit or sign with a space that follows it, nor a letter or
 digit with a following sign other than an apostrophe.  Texts can therefore be cut there, and each
@@ -6,6 +6,9 @@ distinct piece encoded once: the ids are those of the whole text."""
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,7 +20,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[i for i in range(48, 123) if chr(i).isalnum()]] = True
 _ENDS_WORD = _SIGN & ~_LETTER
 _ENDS_WORD[ord("'")] = False
-_KNOWN_PIECES = 1 << 20  # pieces remembered by a task before it starts afresh
+_KNOWN_PIECES = 1 << 21  # pieces remembered before an encoder starts afresh
 
 
 class TextEncoder:
@@ -32,8 +35,18 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes, ascending, and their pieces
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # piece k: ids[ends[k]:ends[k + 1]]
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces (``hashes`` ascending) and remember them."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        at = np.searchsorted(self.known, hashes)
+        self.place = np.insert(self.place, at, len(self.known) + np.arange(len(hashes)))
+        self.known = np.insert(self.known, at, hashes)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ids ``offsets[i]:offsets[i + 1]``.  Null is an empty text."""
@@ -47,22 +60,20 @@ class TextEncoder:
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > _KNOWN_PIECES:
             self._forget()
-        at = [self.known.get(h, -1) for h in distinct.tolist()]
-        new = [i for i, k in enumerate(at) if k < 0]
-        if new:
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
             ends, data = np.append(starts[1:], len(raw)), raw.tobytes()
-            found = self.tokenizer.encode_batch_fast(
-                [data[starts[i] : ends[i]].decode("utf-8", "replace") for i in first[new].tolist()], add_special_tokens=False
-            )
-            found = [e.ids for e in found]
-            for k, i in enumerate(new, len(self.known)):
-                at[i] = self.known[int(distinct[i])] = k
-            self.ids = [np.concatenate([*self.ids, np.fromiter((x for e in found for x in e), np.uint32)])]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ends = [np.concatenate([*self.ends, self.ends[-1][-1] + np.cumsum(lengths)])]
-        piece = np.asarray(at, np.int64)[which] if len(which) else np.zeros(0, np.int64)
-        ends = self.ends[0]
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            self._learn(distinct[new], [data[i:j].decode("utf-8", "replace") for i, j in spans])
+        piece = self.place[np.searchsorted(self.known, distinct)][which]
+        ends = self.ends
         lengths = ends[piece + 1] - ends[piece]
         out = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[0][np.arange(out[-1]) + np.repeat(ends[piece] - out[:-1], lengths)]
+        ids = self.ids[np.arange(out[-1]) + np.repeat(ends[piece] - out[:-1], lengths)]
         return ids, out[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The process's encoder: tasks that run in one worker share the pieces it knows."""
+    return TextEncoder(tokenizer_json)

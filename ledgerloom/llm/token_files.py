@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.encoding import TextEncoder
+from ledgerloom.llm.encoding import text_encoder
 from ledgerloom.llm.files import new_folder, one_task_each, open_file
 from ledgerloom.llm.frames import cell_counts, kept, pieces
 from ledgerloom.llm.huffman import Codec, code_lengths
@@ -32,7 +32,7 @@ def _encoded(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches):
-        encoder, part = TextEncoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer.value), TaskContext.get().partitionId()
         for piece in pieces(batches, "text"):
             ids, offsets = encoder(piece["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")

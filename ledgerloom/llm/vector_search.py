@@ -33,6 +33,11 @@ def _longer(x: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([x, np.sqrt(np.maximum(longest**2 - (x * x).sum(1), 0))])
 
 
+def _as_query(x: np.ndarray) -> np.ndarray:
+    """Queries get a component of 0, which leaves inner products as they are."""
+    return np.column_stack([x, np.zeros(len(x))])
+
+
 def learn_rotation(x: np.ndarray, rounds: int = 30) -> np.ndarray:
     """A matrix whose products' signs are the codes; its columns are a multiple of 8."""
     bits = max(8, x.shape[1] // 8 * 8)
@@ -50,14 +55,14 @@ def codes_of(x: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     return np.packbits(x @ rotation > 0, axis=1)
 
 
-def learn_radius(x: np.ndarray, codes: np.ndarray, k: int) -> int:
+def learn_radius(x: np.ndarray, codes: np.ndarray, query_codes: np.ndarray, k: int) -> int:
     """The Hamming distance that takes in ``FOUND`` of the ``k`` nearest of sampled vectors.  Neighbours
     within a sample are farther apart than in the whole table, so this errs on the wide side."""
     asked = np.arange(min(len(x), 200))
     scores = x[asked] @ x.T
     scores[asked, asked] = -np.inf
     near = np.argsort(-scores, axis=1)[:, :k]
-    return int(np.quantile(_POPCOUNT[codes[asked][:, None] ^ codes[near]].sum(2), FOUND)) if len(x) > 1 else 8 * codes.shape[1]
+    return int(np.quantile(_POPCOUNT[query_codes[asked][:, None] ^ codes[near]].sum(2), FOUND)) if len(x) > 1 else 8 * codes.shape[1]
 
 
 class SubstringIndex:
@@ -114,9 +119,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     total, asking, longest = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.aggregate("v", F.lit(0.0), lambda s, v: s + v * v))).first()
     longest = math.sqrt(longest)
     sample = np.array([r.v for r in rows.orderBy(F.xxhash64("id"), "id").select("v").limit(SAMPLE).toLocalIterator()], np.float64)
-    sample = _longer(sample, longest)
-    rotation = learn_rotation(sample)
-    radius = learn_radius(sample, codes_of(sample, rotation), k)
+    rotation = learn_rotation(_longer(sample, longest))
+    radius = learn_radius(sample, codes_of(_longer(sample, longest), rotation), codes_of(_as_query(sample), rotation), k)
     blocks, query_blocks = math.ceil(total / INDEX_BLOCK), max(1, math.ceil(asking / QUERY_BLOCK))
 
     def search(key, queries: pa.Table, index: pa.Table) -> pa.Table:
@@ -126,7 +130,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
                 (t["id"].to_numpy(), np.asarray(t["v"].combine_chunks().flatten(), np.float32).reshape(t.num_rows, -1)) for t in (index, queries)
             )
             table = SubstringIndex(codes_of(_longer(x.astype(np.float64), longest), rotation))
-            codes = codes_of(np.column_stack([q, np.zeros(len(q))]), rotation)
+            codes = codes_of(_as_query(q), rotation)
             for own, vector, code in zip(query_ids, q, codes):
                 found, scores = _best(ids, x, vector, own, table.within(code, radius), k)
                 if len(found) < k:
