@@ -535,7 +535,7 @@ def account_rejects(spark: SparkSession, source: str) -> DataFrame:
 def transaction_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Raw transaction rows a full build does not stage, written to a quarantine table."""
     m = _model(spark, source)
-    out = analytics.transaction_rejects(m.bronze.transactions, m.stg_account)
+    out = analytics.transaction_rejects(m.bronze.transactions, m.stored_accounts)
     return _publish(spark, source, "quarantine/transaction_rejects", out, scope="quarantine")
 
 
@@ -554,7 +554,7 @@ def approx_customers_by_geo(spark: SparkSession, source: str) -> DataFrame:
 def _stream_accounts(spark: SparkSession, source: str, store: TableStore) -> DataFrame:
     products = Model(Bronze.read(spark, source), AS_OF).stg_product
     products = store.replace(products, "silver/stg_product")
-    feed = daily_feed.read_feed(spark, source, "bronze_account", file_glob="bronze_account.parquet")
+    feed = daily_feed.read_table_feed(spark, source, "bronze_account")
     daily_feed.run_stream(feed, daily_feed.AccountFeed(store, products), f"{store.root}/_streams/accounts")
     return store.read(daily_feed.ACCOUNTS)
 
@@ -563,8 +563,7 @@ def _stream_all(spark: SparkSession, source: str, scope: str) -> TableStore:
     store = _store(spark, source, scope)
     accounts = _stream_accounts(spark, source, store)
     rates = Bronze.read(spark, source).rates
-    feed = daily_feed.read_feed(spark, source, "bronze_hist_transactional",
-                                file_glob="bronze_hist_transactional.parquet")
+    feed = daily_feed.read_table_feed(spark, source, "bronze_hist_transactional")
     daily_feed.run_stream(feed, daily_feed.TransactionFeed(store, accounts, rates),
                           f"{store.root}/_streams/transactions")
     return store
@@ -646,7 +645,7 @@ def drop_orphans(spark: SparkSession, source: str) -> DataFrame:
     account's customer carried along."""
     m = _model(spark, source)
     latest = keep_first(silver.normalized_transactions(m.bronze.transactions), "tran_id", silver.transaction_order())
-    kept = require_parent(latest.where(silver.transaction_is_eligible()), m.stg_account, "account_id",
+    kept = require_parent(latest.where(silver.transaction_is_eligible()), m.stored_accounts, "account_id",
                           carry=["cust_id"])
     return kept.select("tran_id", "account_id", "cust_id")
 
@@ -662,7 +661,7 @@ def missing_keys(spark: SparkSession, source: str) -> DataFrame:
     """Raw transactions whose normalised account id has no staged account."""
     m = _model(spark, source)
     norm = silver.normalized_transactions(m.bronze.transactions)
-    return missing_from(norm, m.stg_account, "account_id").select("tran_id", "account_id")
+    return missing_from(norm, m.stored_accounts, "account_id").select("tran_id", "account_id")
 
 
 def dedup_latest(spark: SparkSession, source: str) -> DataFrame:

@@ -34,8 +34,9 @@ def accepted_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame
 
 def relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Non-NULL child values with no equal parent value, with ``occurrences``."""
-    orphans = missing_from(child.where(F.col(col).isNotNull()), parent, col, field)
-    return orphans.groupBy(F.col(col).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("occurrences"))
+    # Counting before the join sends one row per value and task, however frequent a value is.
+    counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
+    return missing_from(counts, parent, col, field).select(F.col(col).cast("string").alias("value"), "occurrences")
 
 
 # --- warehouse-specific tests --------------------------------------------------

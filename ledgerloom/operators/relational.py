@@ -14,19 +14,6 @@ from ledgerloom.schemas import KPI_COLUMNS, KPI_VALUE, NPR_AMOUNT
 # ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the size
 # measured at run time, so a lookup that grows large falls back to a shuffled join
 # instead of exhausting executor memory.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Force a broadcast of ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and costs one small job; a larger
-    table is returned unchanged, so the planner falls back to a shuffled join.  Use it
-    where the planner cannot estimate the size (for example after a Python step).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def keep_first(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:

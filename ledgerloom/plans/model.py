@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import gold, kpis, silver
+from ledgerloom.session import shared_dir
 from ledgerloom.sources.bronze import read_source
 
 DEFAULT_AS_OF = "2026-12-31"
@@ -77,6 +78,8 @@ class Model:
 
     def with_tables(self, **tables: DataFrame) -> Model:
         """A model that reads the given tables instead of deriving them."""
+        if "stg_account" in tables:
+            tables.setdefault("stored_accounts", tables["stg_account"])
         return Model(self.bronze, self.as_of, {**self._tables, **tables})
 
     def with_staged_accounts_materialised(self) -> Model:
@@ -88,10 +91,21 @@ class Model:
         cuts the lineage, so a lost executor does not send the recovery back to the
         raw tables.
         """
-        from ledgerloom.session import shared_dir
+        return self.with_tables(stg_account=self.stored_accounts)
 
-        shared_dir(self.spark)
-        return self.with_tables(stg_account=self.stg_account.checkpoint(eager=True))
+    @property
+    def stored_accounts(self) -> DataFrame:
+        """The staged accounts, computed once.
+
+        One account may hold a large share of all transactions.  Adaptive execution
+        splits its join partition only when both sides come straight from a shuffle,
+        which accounts fresh from their deduplication do not.
+        """
+        def store() -> DataFrame:
+            shared_dir(self.spark)
+            return self.stg_account.checkpoint(eager=True)
+
+        return self._get("stored_accounts", store)
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
@@ -125,7 +139,7 @@ class Model:
     @property
     def stg_transactions(self) -> DataFrame:
         return self._get("stg_transactions",
-                         lambda: silver.stg_transactions(self.bronze.transactions, self.stg_account))
+                         lambda: silver.stg_transactions(self.bronze.transactions, self.stored_accounts))
 
     # reporting
     @property
@@ -164,7 +178,7 @@ class Model:
         if txns is None:
             txns = silver.classify_transactions(silver.latest_transactions(
                 silver.normalized_transactions(self.bronze.transactions)))
-        return gold.fct_transactions(txns, self.stg_account, self.bronze.rates)
+        return gold.fct_transactions(txns, self.stored_accounts, self.bronze.rates)
 
     @property
     def balance_star(self) -> DataFrame:

@@ -18,11 +18,12 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-class _FileSystem:
+class FileSystem:
     """Small-file access to the cluster file system (HDFS, object stores, local)."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,11 +36,19 @@ class _FileSystem:
         return bool(self._fs.exists(self._path(path)))
 
     def create(self, path: str, text: str) -> None:
-        out = self._fs.create(self._path(path), False)
+        """Write a new file that readers see only when it is complete."""
+        unfinished = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(unfinished, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
+            raise FileExistsError(path)
+
+    def is_folder(self, path: str) -> bool:
+        p = self._path(path)
+        return bool(self._fs.exists(p)) and bool(self._fs.getFileStatus(p).isDirectory())
 
     def list_folders(self, folder: str) -> list[str]:
         p = self._path(folder)
@@ -64,16 +73,14 @@ class _FileSystem:
 class TableStore:
     """Versioned tables under ``root``; table names may contain ``/`` as a layer prefix.
 
-    ``max_segments`` bounds the appends a version collects: the append that would
-    exceed it rewrites the table as a new single-segment version, so a table fed by a
-    long-running stream stays cheap to list and plan.
+    An append only adds a segment.  ``compact`` rewrites a table with many segments as
+    a new single-segment version, which is cheaper to list and plan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_segments: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.max_segments = max_segments
-        self._fs = _FileSystem(spark, self.root)
+        self._fs = FileSystem(spark, self.root)
         self._commits: list[dict] | None = None
         # Independent tables may be published from several threads at once.
         self._lock = threading.RLock()
@@ -159,15 +166,9 @@ class TableStore:
         return self.read(table)
 
     def append(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
-        """Add ``df`` as a new segment of the current version of ``table``.
-
-        When the current version already holds ``max_segments`` segments, the stored
-        rows and ``df`` are written together as a new version instead.
-        """
+        """Add ``df`` as a new segment of the current version of ``table``."""
         if not self.exists(table):
             return self.replace(df, table, tag)
-        if len(self.segments(table)) >= self.max_segments:
-            return self.replace(self.read(table).unionByName(df), table, tag)
         version = self.version(table)
         segment = self._next_segment(table, version)
         path = self._folder(table, version, segment)
@@ -175,6 +176,16 @@ class TableStore:
         self._commit(table, version, segment, path, "append", tag)
         return self.read(table)
 
+    def compact(self, table: str) -> DataFrame:
+        """Rewrite the rows of ``table`` as a new version with one segment.
+
+        The version keeps the newest commit's tag, so a stream still knows the batch it
+        applied last.
+        """
+        newest = max((c for c in self._load_commits() if c["table"] == table),
+                     key=lambda c: (c["version"], c["segment"]))
+        return self.replace(self.read(table), table, newest["tag"])
+
 
 def materialize(store: TableStore, df: DataFrame, layer: str, name: str, kind: str = "table") -> DataFrame:
     """Publish ``df`` in ``layer`` (``silver``, ``gold``, ``snapshots``...) as ``name``.

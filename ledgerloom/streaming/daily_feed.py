@@ -43,7 +43,7 @@ from ledgerloom.schemas import (
     STG_ACCOUNT_COLUMNS,
 )
 from ledgerloom.plans.kpis import monthly_totals_to_kpis
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import FileSystem, TableStore
 
 ACCOUNTS = "silver/stg_account"
 HISTORY = "snapshots/snap_account"
@@ -64,7 +64,8 @@ def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str | Non
     """The raw feed landing in ``folder`` as a stream of Parquet files.
 
     ``file_glob`` restricts the files read (for a folder shared by several feeds);
-    ``max_files_per_trigger`` bounds the files per micro-batch; ``recursive`` also
+    ``max_files_per_trigger`` bounds the files per micro-batch (a landing day must not
+    be split over batches); ``recursive`` also
     reads files landing in sub-folders (for example one folder per landing day).
     """
     reader = spark.readStream.schema(BRONZE_SCHEMAS[table])
@@ -77,6 +78,32 @@ def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str | Non
     return reader.parquet(folder)
 
 
+def read_table_feed(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """The feed stored as ``<table>.parquet`` in ``source``, a single file or a folder of files."""
+    path = f"{source}/{table}.parquet"
+    if FileSystem(spark, source).is_folder(path):
+        return read_feed(spark, path, table, recursive=True)
+    return read_feed(spark, source, table, file_glob=f"{table}.parquet")
+
+
+def require_new_days(batch: DataFrame, store: TableStore, table: str, tag: str) -> None:
+    """Fail if a landing day of ``batch`` was already applied by an earlier batch.
+
+    The watermark of such a day includes its first part, so its other rows would be
+    filtered wrongly.  The newest applied day is kept beside ``table``.
+    """
+    days = f"work/last_day/{table}"
+    if store.has_tag(days, tag):
+        return
+    first, last = batch.agg(F.min(_day()), F.max(_day())).first()
+    known = store.read_or_none(days)
+    applied = known.first()["day"] if known is not None else None
+    if first is not None and applied is not None and first <= applied:
+        raise ValueError(f"{table}: landing day {first} arrived after {applied} was applied; run a full refresh")
+    newest = max((d for d in (applied, last) if d is not None), default=None)
+    store.replace(batch.sparkSession.createDataFrame([(newest,)], "day date"), days, tag)
+
+
 def run_stream(feed: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available in ``feed`` with ``handler`` and stop."""
     q = (feed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -172,6 +199,7 @@ class AccountFeed:
         tag = f"batch:{batch_id}"
         if self.store.has_tag(ACCOUNTS, tag):
             return
+        require_new_days(batch, self.store, ACCOUNTS, tag)
         state = self.store.read_or_none(ACCOUNTS)
         changes = account_changes(batch, self.products, state)
         changes = self.store.replace(changes, "work/account_changes", tag)
@@ -216,8 +244,7 @@ def transaction_rows(batch: DataFrame) -> DataFrame:
     return silver.normalized_transactions(batch).where(F.col("tran_id").isNotNull()).withColumn("day", _day())
 
 
-def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame | None,
-                        max_rounds: int = 1000) -> DataFrame:
+def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame | None) -> DataFrame:
     """The staged transactions each landing day of ``rows`` appends, with ``day``.
 
     ``rows`` comes from ``transaction_rows`` and should be persisted: every round of
@@ -234,7 +261,7 @@ def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame |
     schema = "day date, __bound timestamp_ntz, __open boolean"
     bounds = _bounds(days, guess, start, state is None)
     previous = None
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the earliest open day
         thresholds = spark.createDataFrame(bounds, schema)
         appended = _appended(rows, thresholds, accounts, state).persist()
         got = {r["day"]: r["m"] for r in appended.groupBy("day").agg(F.max("created_date").alias("m")).collect()}
@@ -244,7 +271,6 @@ def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame |
         if new_bounds == bounds:
             return appended
         bounds, previous = new_bounds, appended
-    raise RuntimeError("lookback thresholds did not settle")
 
 
 def add_monthly_totals(current: DataFrame | None, fct: DataFrame) -> DataFrame:
@@ -282,6 +308,7 @@ class TransactionFeed:
         tag = f"batch:{batch_id}"
         if self.store.has_tag(TRANSACTIONS, tag):
             return
+        require_new_days(batch, self.store, TRANSACTIONS, tag)
         state = self.store.read_or_none(TRANSACTIONS)
         rows = transaction_rows(batch).persist()
         appended = transaction_appends(rows, self.accounts, state)

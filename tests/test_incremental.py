@@ -156,13 +156,23 @@ def test_materialize_as_view_or_table(spark, scratch):
     assert materialize(store, df, "gold", "t").count() == 1 and store.version("gold/t") == 1
 
 
-def test_appends_compact_into_a_new_version(spark, scratch):
-    store = TableStore(spark, f"{scratch}/wh", max_segments=3)
-    for i in range(7):
-        store.append(spark.createDataFrame([(i,)], "x int"), "silver/t", tag=f"batch:{i}")
-    assert sorted(r.x for r in store.read("silver/t").collect()) == list(range(7))
-    assert len(store.segments("silver/t")) <= 3
-    assert store.has_tag("silver/t", "batch:6")
+def test_appends_only_append_and_compaction_is_explicit(spark, scratch):
+    store = TableStore(spark, f"{scratch}/wh")
+    for i in range(70):
+        store.append(spark.range(i, i + 1), "silver/t", tag=f"batch:{i}")
+    assert store.version("silver/t") == 1 and len(store.segments("silver/t")) == 70
+    assert sorted(r.id for r in store.read("silver/t").collect()) == list(range(70))
+    store.compact("silver/t")
+    assert len(store.segments("silver/t")) == 1 and store.has_tag("silver/t", "batch:69")
+    assert store.read("silver/t").count() == 70
+
+
+def test_half_written_commit_does_not_stop_readers(spark, scratch):
+    store = TableStore(spark, f"{scratch}/wh")
+    store.replace(spark.range(3), "silver/t")
+    with open(f"{scratch}/wh/_commits/silver~t-v000002-s000000.json.0.tmp", "w") as f:
+        f.write('{"table": "silv')  # as a process that died while writing leaves it
+    assert TableStore(spark, f"{scratch}/wh").read("silver/t").count() == 3
 
 
 def test_store_publishes_from_many_threads(spark, scratch):
@@ -187,16 +197,6 @@ def test_store_never_reuses_a_left_over_version_folder(spark, scratch):
     assert spark.read.parquet(f"{scratch}/wh/silver/t/v000001/s000000").count() == 1
 
 
-def test_checked_broadcast_only_marks_small_frames(spark):
-    from ledgerloom.operators.relational import checked_broadcast
-
-    small, large = spark.range(5), spark.range(50)
-    assert checked_broadcast(large, max_rows=10) is large
-    marked = checked_broadcast(small, max_rows=10)
-    assert marked is not small
-    assert spark.range(100).join(marked, "id").count() == 5
-
-
 def test_full_refresh_recovers_what_the_watermarks_missed(spark, data_dir, scratch):
     import os
 

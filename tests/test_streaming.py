@@ -15,6 +15,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import jobs
 from ledgerloom.plans import silver
 from ledgerloom.plans.gold import fct_transactions
 from ledgerloom.plans.kpis import kpi_transactions
@@ -267,8 +268,6 @@ def test_history_laws(spark, small):
 
 
 def test_registered_stream_jobs_read_the_bronze_folder(spark, small):
-    from ledgerloom import jobs
-
     source = small["source"]
     assert rows(jobs.daily_stream_accounts(spark, source).select(*STG_ACCOUNT_COLUMNS).collect()) == \
         _account_rows(small["accounts"])
@@ -278,3 +277,23 @@ def test_registered_stream_jobs_read_the_bronze_folder(spark, small):
     assert rows(txns) == rows(tuple(v[c] for c in STG_TRANSACTION_COLUMNS) for v in small["transactions"].values())
     assert {r.kpi_code for r in jobs.stream_txn_kpis(spark, source).collect()} == {
         "TXN_COUNT", "TXN_VALUE", "NET_CASH_FLOW"}
+
+
+def test_stream_jobs_read_feeds_stored_as_folders(spark, data_dir, scratch):
+    """A table is a single file or, once it is large, a folder of files; the rows are the same."""
+    source = os.path.join(data_dir, "sf0.001")
+    for name in os.listdir(source):
+        if name.startswith(("bronze_", "fx_")):
+            table = spark.read.parquet(f"{source}/{name}")
+            (table.repartition(4) if name.startswith(("bronze_account", "bronze_hist")) else table).write.parquet(f"{scratch}/in/{name}")
+    one, many = (jobs.daily_stream_transactions(spark, s).collect() for s in (source, f"{scratch}/in"))
+    assert len(one) > 0 and sorted(map(str, one)) == sorted(map(str, many))
+
+
+def test_rows_of_an_applied_landing_day_are_refused(spark, data_dir, scratch):
+    day = spark.read.parquet(f"{data_dir}/sf0.001/bronze_account.parquet")
+    store = TableStore(spark, f"{scratch}/wh")
+    daily_feed.require_new_days(day, store, "t", "batch:0")
+    daily_feed.require_new_days(day, store, "t", "batch:0")  # the same batch again
+    with pytest.raises(ValueError, match="landing day"):
+        daily_feed.require_new_days(day, store, "t", "batch:1")
