@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-LONGEST = 20  # bits of the longest code, and of the decoding table's index
-STEP = 512  # ids between two checkpoints of a block
+LONGEST = 18  # bits of the longest code, and of the decoding table's index
+STEP = 256  # ids between two checkpoints of a block
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -67,7 +67,7 @@ class Codec:
         pairs = words[:-1] << np.uint64(32) | words[1:]
         at, out = checkpoints.astype(np.int64), np.empty((STEP, len(checkpoints)), np.uint32)
         for i in range(STEP):
-            shift = (64 - LONGEST - (at & 31)).astype(np.uint64)
-            out[i] = self.table[(pairs[at >> 5] >> shift & np.uint64((1 << LONGEST) - 1)).astype(np.int64)]
+            shift = (64 - LONGEST - (at & 31)).view(np.uint64)
+            out[i] = self.table[(pairs[at >> 5] >> shift & np.uint64((1 << LONGEST) - 1)).view(np.int64)]
             at = at + self.lengths[out[i]]
         return out.T.reshape(-1)[:n]

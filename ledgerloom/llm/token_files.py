@@ -4,7 +4,7 @@ File format (numbers little-endian): the 8 bytes ``TOKHUF01``; the number of dis
 (uint32) and the code length of each (uint8); the number of ids in all earlier files (uint64); then
 blocks until the end.  A block has four sizes (uint32: bytes of its index, checkpoints, 32-bit
 words, ids), then an index (an Arrow record batch stream of document id and number of ids), the bit
-offset of every 512th id (uint32) and the coded ids (uint32 words, highest bit first).  Blocks can
+offset of every 256th id (uint32) and the coded ids (uint32 words, highest bit first).  Blocks can
 be decoded alone, and from any checkpoint."""
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def write_tokens(
 
     ``tokenizer_json`` is the content of a byte-level BPE file of the ``tokenizers`` library.  Null and
     empty texts have only the end id.  Rows with a null id come first; rows that repeat an id are all
-    written.  Ids below 2**24 can be stored."""
+    written.  Vocabularies of up to 2**18 ids can be stored."""
     from tokenizers import Tokenizer
 
     vocabulary = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
