@@ -3,14 +3,15 @@
 Two texts link when they share at least ``percent`` of the union of their distinct shingles.
 All texts are compared exactly, with no cap on partners:
 
-1. Shingles stand in one order: those in many texts last, the rest by hash.  Texts that link
-   then share a shingle among the first quarter or so of each (the prefix).
+1. Shingles stand in one order: the more texts hold one, the later it comes.  Texts that link
+   then share a shingle among the first quarter or so of each (the prefix), and enough shingles
+   follow the first one they share.
 2. Texts with equal sets form one group; only groups are compared.
 3. Groups that share a prefix shingle are first compared with one leader per shingle.  Groups
    that the links of this step already join need no further comparison, so a large group of
-   near copies costs about one comparison per member.
-4. The remaining pairs are filtered by size and by a parity bitmap (both exact bounds), then
-   verified on the full sets.
+   near copies costs a few comparisons per member.
+4. The remaining pairs are filtered by size, by the shingles left after the shared one and by a
+   parity bitmap (all exact bounds), then verified on the full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from ledgerloom.llm.frames import cell_counts, components, kept, pieces
 from ledgerloom.llm.tokens import WordHasher, distinct, mix, shingles
 
 CELLS = 1 << 20
-LEADER_ROUNDS = 2
+LEVELS = 64
+LEADER_ROUNDS = 1
+LEADERS = 8  # different ones that a text of a large group meets in a round
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
@@ -40,11 +43,12 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int):
 
 
 def _order_levels(texts: DataFrame, words: int) -> np.ndarray:
-    """0 for cells of ordinary shingles, rising with the number of texts for cells that hold frequent ones."""
+    """0 to 63 for every cell, rising with the number of texts that hold its shingles.
+
+    Even a small excess over the usual count makes a shared shingle late among a text's own."""
     counts = cell_counts(texts, lambda batches: (_cells(values) for _, values, _ in _shingle_sets(batches, words)), CELLS)
-    usual = counts.mean()
-    above = (counts - usual) / (6 * np.sqrt(usual) + 4)
-    return np.where(above > 1, 1 + np.log2(np.maximum(above, 1)), 0).clip(0, 31).astype(np.uint8)
+    usual = np.median(counts)
+    return (12 + 4 * np.arcsinh((counts - usual) / np.sqrt(usual + 1))).clip(0, LEVELS - 1).astype(np.uint8)
 
 
 def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -58,7 +62,7 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
             owner = np.repeat(np.arange(len(sizes)), sizes)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ np.uint64(77)), dtype=np.uint64)])
             sets = mix(np.diff(sums[offsets]) + sizes.astype(np.uint64)).view(np.int64)
-            ordered = values[np.argsort((owner * 32 + levels[_cells(values)]).astype(np.uint16), kind="stable")]
+            ordered = values[np.argsort((owner * LEVELS + levels[_cells(values)]).astype(np.uint16), kind="stable")]
             prefixes, bitmaps = [], []
             for i, n in enumerate(sizes.tolist()):
                 if not n or int(sets[i]) in seen:
@@ -162,25 +166,30 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     in_shingle = Window.partitionBy("shingle")
     entries = kept(
-        signed.select(F.explode("prefix").alias("shingle"), "set", "n")
+        signed.select(F.posexplode("prefix").alias("at", "shingle"), "set", F.col("n").cast("int").alias("n"))
+        .withColumn("left", F.col("n") - F.col("at"))
         .withColumn("shared", F.min("set").over(in_shingle) != F.max("set").over(in_shingle))
         .filter("shared")
-        .select("shingle", "set", "n")
+        .select("shingle", "set", "n", "left")
         .distinct()
     )
-    similar_size = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+    similar_size = F.least("n", "m") * F.lit(100).cast("long") >= F.greatest("n", "m") * F.lit(percent).cast("long")
+    # Two sets that link share enough shingles from their first common one on.
+    enough_left = F.least("left", "rest") * F.lit(100 + percent).cast("long") >= (F.col("n") + F.col("m")) * F.lit(percent).cast("long")
     pair = [F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")]
 
     links = tried = None
     labelled = entries.withColumn("component", F.col("set"))
     for attempt in range(LEADER_ROUNDS + 1):
         if attempt < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("set", F.lit(attempt)).alias("h"), F.col("set").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs")))
+            leader = F.min(F.struct(F.xxhash64("set", F.pmod("shingle", F.lit(LEADERS)), F.lit(attempt)).alias("h"), F.col("set").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs")))
             found = labelled.withColumn("leader", leader.over(in_shingle)).select("set", "n", "component", "leader.*")
             found = found.filter((F.col("component") != F.col("theirs")) & similar_size)
         else:
-            others = labelled.select("shingle", F.col("set").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs"))
-            found = labelled.join(others, "shingle").filter((F.col("component") < F.col("theirs")) & similar_size)
+            others = labelled.select("shingle", F.col("set").alias("other"), F.col("n").alias("m"), F.col("left").alias("rest"), F.col("component").alias("theirs"))
+            smaller = labelled.filter(F.col("left") * F.lit(100 + percent).cast("long") >= F.col("n") * F.lit(2 * percent).cast("long"))
+            ordered = F.struct("n", "set") < F.struct("m", "other")
+            found = smaller.join(others, "shingle").filter(ordered & (F.col("component") != F.col("theirs")) & enough_left)
         found = found.select(*pair).distinct()
         if tried is not None:
             found = found.join(tried, ["a", "b"], "left_anti")
@@ -191,7 +200,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         joined = components(links)
         component = F.coalesce(F.col("component"), F.col("set")).alias("component")
         if attempt < LEADER_ROUNDS:
-            labelled = entries.join(joined.withColumnRenamed("node", "set"), "set", "left").select("shingle", "set", "n", component)
+            labelled = entries.join(joined.withColumnRenamed("node", "set"), "set", "left").select("shingle", "set", "n", "left", component)
             mixed = F.min("component").over(in_shingle) != F.max("component").over(in_shingle)
             labelled = kept(labelled.withColumn("mixed", mixed).filter("mixed").drop("mixed"))
 
