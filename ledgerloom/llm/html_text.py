@@ -1,9 +1,10 @@
 """Main text of web pages, with the article's place agreed on by all pages of a host.
 
 Each page is first read alone: of the containers (article, main, div, ...) the smallest that holds
-most of the page's text outside menus, adverts and the like gets the page's vote.  Votes are counted
-per host over generalised paths, such as ``body/div.post-#/article``.  Every page is then read again
-from the container on the winning path; a page without it keeps its own choice."""
+most of the page's text outside menus, adverts and the like, together with the title and lead around
+it, gets the page's vote.  Votes are counted per host over generalised paths, such as
+``body/div.post-#/article``.  Every page is then read again from the container on the winning path; a
+page without it keeps its own choice."""
 
 from __future__ import annotations
 
@@ -23,6 +24,8 @@ _CONTAINERS = set("body main article section div td table form nav header footer
 _LEFT_OUT = set(
     "nav header footer aside form script style noscript template head title iframe object svg canvas button select textarea dialog menu".split()
 )
+_ARTICLES = {"article", "main"}
+_PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 _RAW = set("script style textarea title template noscript iframe".split())  # contents are no markup
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -59,17 +62,29 @@ def _events(html: str) -> Iterator[tuple[str, str, str]]:
 def blocks(html: str) -> list[tuple[str, tuple[int, ...]]]:
     """The page's text without left-out parts: (text, containers around it), a new entry per block or container.
 
-    Containers are numbered in page order; ``paths`` gives their places."""
+    Containers are numbered in page order."""
     return _read(html)[0]
 
 
-def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str]]:
-    found, paths, stack, text = [], [], [], []  # stack: (tag, number, left out)
+def _sizes(found: list[tuple[str, tuple[int, ...]]]) -> dict[int, int]:
+    """Characters of text in each container."""
+    sizes: dict[int, int] = {}
+    for text, around in found:
+        for number in around:
+            sizes[number] = sizes.get(number, 0) + len(text)
+    return sizes
+
+
+def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list[str]]:
+    """``blocks``, the tag (h1, p, ...) that each stands in, and the path of each container."""
+    found, marks, paths, stack, text = [], [], [], [], []  # stack: (tag, number, left out)
+    mark = ""
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
             found.append((joined, tuple(number for _, number, _ in stack)))
+            marks.append(mark)
         text.clear()
 
     skip = 0
@@ -81,40 +96,66 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str]]:
             continue
         elif value not in _CONTAINERS and value not in _LEFT_OUT:
             flush()
+            if value in _PROSE:
+                mark = value if kind == "open" else ""
         elif kind == "open":
             flush()
+            mark = ""
             named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(attributes)} if attributes else {}
-            out = value in _LEFT_OUT or value != "body" and any(_ASIDES.search(v) for v in named.values())
-            place = value + "".join("." + re.sub(r"\d+", "#", c) for c in sorted(named.get("class", "").split()))
+            if value == "header" and any(tag == "article" for tag, _, _ in stack):
+                out = False  # an article's own header has its title
+            else:
+                out = value in _LEFT_OUT or value != "body" and any(_ASIDES.search(v) for v in named.values())
+            place = value + "".join("." + re.sub(r"\d+", "#", c).replace("/", "|") for c in sorted(named.get("class", "").split()))
             paths.append(f"{paths[stack[-1][1]]}/{place}" if stack else place)
             stack.append((value, len(paths) - 1, out))
             skip += out
         elif any(tag == value for tag, _, _ in stack):
             flush()
+            mark = ""
             while stack:
                 tag, _, out = stack.pop()
                 skip -= out
                 if tag == value:
                     break
     flush()
-    return found, paths
+    return found, marks, paths
+
+
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def own_choice(html: str) -> tuple[str, int]:
-    """(path, characters) of the smallest container that holds most of the page's text; ("", 0) without one."""
-    found, paths = _read(html)
-    sizes: dict[int, int] = {}
-    for text, around in found:
-        for number in around:
-            sizes[number] = sizes.get(number, 0) + len(text)
+    """(path, characters) of the page's article; ("", 0) without a container.
+
+    The smallest container with most of the page's text may be only the article's body.  The article or
+    main around it counts instead, or else the outermost container with paragraphs or headings of its
+    own beside it; without a title in there, the next container that has one."""
+    found, marks, paths = _read(html)
+    sizes = _sizes(found)
     total = sum(len(text) for text, _ in found)
     large = [n for n, size in sizes.items() if size >= MOST * total]
-    return (paths[max(large)], sizes[max(large)]) if large else ("", 0)
+    if not large:
+        return "", 0
+    chosen = max(large)
+    first, around = next((i, a[: a.index(chosen) + 1]) for i, (_, a) in enumerate(found) if chosen in a)
+    whole = [n for n in around if _tag(paths[n]) in _ARTICLES]
+    if whole:
+        chosen = next((n for n in reversed(whole) if _tag(paths[n]) == "article"), whole[-1])
+    outer = [n for n in whole or around if n < chosen]
+    # Loose paragraphs after everything else are the page's, not the article's.
+    beside = {a[-1] for i, ((_, a), mark) in enumerate(zip(found, marks)) if a and mark and (i < first or _tag(paths[a[-1]]) != "body")}
+    chosen = next((n for n in outer if n in beside), chosen)
+    titled = {n for (_, a), mark in zip(found, marks) if mark == "h1" for n in a}
+    if chosen not in titled:
+        chosen = next((n for n in reversed(outer) if n < chosen and n in titled), chosen)
+    return paths[chosen], sizes[chosen]
 
 
 def main_text(html: str, path: str | None = None) -> str:
     """The text inside the containers on ``path``, or on the page's own choice where it has none there."""
-    found, paths = _read(html)
+    found, _, paths = _read(html)
     chosen = {i for i, p in enumerate(paths) if p == path}
     if not any(chosen.intersection(around) for _, around in found):
         own = own_choice(html)[0]

@@ -123,6 +123,29 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in rows} == {0: text, 1: text, 2: text, 3: text, 4: "Short.", 5: "", 6: "", 7: "plain words", 8: "cut"}
 
 
+# Made-up articles whose title and lead stand outside the body.
+BODY = "<div class='entry-content'><p>" + "The body has many words. " * 9 + "</p></div>"
+HEAD = "<h1>Title</h1><p>The lead.</p>"
+WHOLE = "Title The lead. " + ("The body has many words. " * 9).strip()
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{HEAD}{BODY}</article>",
+        f"<article><header class='entry-header'>{HEAD}</header>{BODY}</article>",
+        f"<main>{HEAD}<article>{BODY}</article></main>",
+        f"<div class='post'>{HEAD}{BODY}</div>",
+        f"<div class='post'><div class='top'>{HEAD}</div>{BODY}</div>",
+        f"{HEAD}{BODY}",
+    ],
+)
+def test_title_and_lead_outside_the_body_are_kept(page):
+    html = f"<body><nav>Menu</nav>{page}<div class='site-footer'>Imprint</div></body>"
+    path, size = html_text.own_choice(html)
+    assert html_text.main_text(html) == html_text.main_text(html, path) == WHOLE and size == len(WHOLE) - 2
+
+
 @pytest.mark.parametrize("counts", [[0, 0], [0, 5], [1, 1], [2**i for i in range(30)], list(range(1, 2000)), [7] * 1500])
 def test_huffman_round_trip(counts):
     counts = np.array(counts, np.int64)
