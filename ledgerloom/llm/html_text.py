@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,17 +26,22 @@ _LEFT_OUT = set(
     "nav header footer aside form script style noscript template head title iframe object svg canvas button select textarea dialog menu".split()
 )
 _ARTICLES = {"article", "main"}
+_WHOLE = _ARTICLES | {"body"}  # never left out for a name
 _PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 _RAW = set("script style textarea title template noscript iframe".split())  # contents are no markup
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Words in class, id and role that mark what is not part of an article.
-_ASIDES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|masthead|header|cookies?|consent|gdpr|notices?|alert|"
-    r"popup|modal|newsletter|subscribe|signup|login|search|share|social|related|recommended|comments?|replies|disqus|pagination|pager|widget)(?:$|[\s_-])",
-    re.I,
+# Names in class, id and role that mark what is not part of an article.  They count whole: "no-sidebar" and "tag-social" are no such names.
+_PLACES = r"(?:(?:site|page|post|entry|article|blog|main|global|top|bottom|left|right|primary|secondary|sticky|google)[_-]+)*"
+_COMMENTS = r"comments?|replies|disqus"
+_WORDS = (
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|cookies?|consent|gdpr|notices?|alert|"
+    rf"popup|modal|newsletter|subscribe|signup|login|search|share|social|related|recommended|{_COMMENTS}|pagination|pager|widget"
 )
+_PARTS = rf"(?:[_-]+(?:{_WORDS}|header|area|bar|block|box|buttons|container|form|icons|inner|item|links|list|posts|section|thread|wrap|wrapper|\d+))*"
+_ASIDES = re.compile(rf"(?:{_PLACES}(?:{_WORDS})|(?:(?:site|main|global|top)[_-]+)*(?:header|masthead)){_PARTS}", re.I)
+_REPLIES = re.compile(rf"{_PLACES}(?:{_COMMENTS}){_PARTS}", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -79,6 +85,7 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list
     """``blocks``, the tag (h1, p, ...) that each stands in, and the path of each container."""
     found, marks, paths, stack, text = [], [], [], [], []  # stack: (tag, number, left out)
     mark = ""
+    asides: dict[int, bool] = {}  # containers with the name of an aside: whether it is one of readers' comments
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
@@ -102,12 +109,12 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list
             flush()
             mark = ""
             named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(attributes)} if attributes else {}
-            if value == "header" and any(tag == "article" for tag, _, _ in stack):
-                out = False  # an article's own header has its title
-            else:
-                out = value in _LEFT_OUT or value != "body" and any(_ASIDES.search(v) for v in named.values())
+            out = value in _LEFT_OUT and not (value == "header" and any(tag == "article" for tag, _, _ in stack))  # an article's own has its title
             place = value + "".join("." + re.sub(r"\d+", "#", c).replace("/", "|") for c in sorted(named.get("class", "").split()))
             paths.append(f"{paths[stack[-1][1]]}/{place}" if stack else place)
+            names = [name for v in named.values() for name in v.split()] if value not in _WHOLE and value != "header" else []
+            if any(map(_ASIDES.fullmatch, names)):
+                asides[len(paths) - 1] = any(map(_REPLIES.fullmatch, names))
             stack.append((value, len(paths) - 1, out))
             skip += out
         elif any(tag == value for tag, _, _ in stack):
@@ -119,6 +126,15 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list
                 if tag == value:
                     break
     flush()
+    if asides:
+        # A container with most of the page's text is no aside, whatever its name.  Comments can outgrow
+        # the article, so they must hold a large article to count as its wrapper.
+        sizes = _sizes(found)
+        most = MOST * sum(len(text) for text, _ in found)
+        wrappers = {n for _, around in found for i, m in enumerate(around) if _tag(paths[m]) in _ARTICLES and sizes[m] >= most for n in around[:i]}
+        out = {n for n, comments in asides.items() if n not in wrappers and (comments or sizes.get(n, 0) < most)}
+        stay = [out.isdisjoint(around) for _, around in found]
+        found, marks = list(compress(found, stay)), list(compress(marks, stay))
     return found, marks, paths
 
 

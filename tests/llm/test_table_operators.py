@@ -146,6 +146,26 @@ def test_title_and_lead_outside_the_body_are_kept(page):
     assert html_text.main_text(html) == html_text.main_text(html, path) == WHOLE and size == len(WHOLE) - 2
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='site no-sidebar'>{}</div>",
+        "<article class='post tag-social category-promo'>{}</article>",
+        "<article class='promo'>{}</article>",
+        "<div class='widget'>{}</div>",
+        "<div class='comments'><article>{}</article></div>",
+    ],
+)
+def test_articles_are_kept_whatever_their_names(page):
+    aside = "<div class='post-comments'><p>A reader says a lot</p></div><div class='sidebar'>Side</div><div id='cookie-notice'>Accept</div>"
+    assert html_text.main_text(f"<body>{page.format(HEAD + BODY)}{aside}</body>") == WHOLE
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = "<div id='comments'>" + "<p>A reader says a lot</p>" * 50 + "</div>"
+    assert html_text.main_text(f"<body><div class='post'>{HEAD}</div>{comments}</body>") == "Title The lead."
+
+
 @pytest.mark.parametrize("counts", [[0, 0], [0, 5], [1, 1], [2**i for i in range(30)], list(range(1, 2000)), [7] * 1500])
 def test_huffman_round_trip(counts):
     counts = np.array(counts, np.int64)
