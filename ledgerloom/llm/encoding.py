@@ -1,7 +1,8 @@
 """Token ids of whole texts, encoding every distinct piece of text once per worker.
 
 Byte-level BPE never joins a letter, digit or sign with a space that follows it, nor a letter or
-digit with a following sign other than an apostrophe.  Texts can therefore be cut there, and each
+digit with a following sign other than an apostrophe.  Texts can therefore be cut there, except in
+and beside the tokens that a tokenizer finds before all else, such as ``<|endoftext|>``, and each
 distinct piece encoded once: the ids are those of the whole text."""
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # a special token's name inside a text is ordinary text
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
         self.hasher = WordHasher(lower=False, spaces=False)
         self._forget()
 
@@ -54,6 +55,12 @@ class TextEncoder:
         # Only ASCII characters are looked at; others may be letters, signs or white space.
         cut = np.zeros(len(raw), bool)
         cut[1:] = (raw[1:] == 32) & _SIGN[raw[:-1]] | _ENDS_WORD[raw[1:]] & _LETTER[raw[:-1]]
+        data = raw.tobytes()
+        for token in self.added:
+            at = data.find(token)
+            while at >= 0:
+                cut[at : at + len(token) + 1] = False
+                at = data.find(token, at + 1)
         cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
         hashes = self.hasher.runs(raw, starts)
@@ -62,7 +69,7 @@ class TextEncoder:
             self._forget()
         new = ~np.isin(distinct, self.known, assume_unique=True)
         if new.any():
-            ends, data = np.append(starts[1:], len(raw)), raw.tobytes()
+            ends = np.append(starts[1:], len(raw))
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
             self._learn(distinct[new], [data[i:j].decode("utf-8", "replace") for i, j in spans])
         piece = self.place[np.searchsorted(self.known, distinct)][which]

@@ -182,14 +182,13 @@ def test_token_files_equal_plain_encoding(spark, scratch):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    texts = [None, "", " ", "a  b\n\n c", "it's, don't!  x'll", "é ü  漢字  b \u0085 c", "<|endoftext|> x", "word, " * 30_000, "1,2 3.4-5\tq "]
-    docs = spark.createDataFrame([(i * 7 % 11, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    texts = [None, "", " ", "a  b\n\n c", "it's, don't!  x'll", "é ü  漢字  b \u0085 c", "<|endoftext|> x", "a<|endoftext|>b, <|endoftext|><|endoftext", "|>", "word, " * 30_000, "1,2 3.4-5\tq "]
+    docs = spark.createDataFrame([(i * 7 % 13, t) for i, t in enumerate(texts)], "doc_id long, text string")
     with open(path, encoding="utf-8") as file:
         files = token_files.write_tokens(docs, scratch, file.read())
     rows = token_files.read_tokens(files).orderBy("doc_id").collect()
     start = 0
-    for row, (i, text) in zip(rows, sorted((i * 7 % 11, t) for i, t in enumerate(texts)), strict=True):
+    for row, (i, text) in zip(rows, sorted((i * 7 % 13, t) for i, t in enumerate(texts)), strict=True):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (row.doc_id, row.start, row.n_tokens, zlib.crc32(row.ids)) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
