@@ -87,19 +87,31 @@ def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "x"), (2, None, "x"), (3, "http://a/ b\r\nc", None), (4, "", ""), (5, "u", long), (6, "u", long), (None, "u", "x")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     files = warc.write_archives(df, scratch, segment_bytes=50_000)
-    records = {r.record_id: r for r in warc.reassemble(warc.read_segments(files)).collect()}
-    assert len(records) == 7
-    assert {k: (r.type, r.refers_to) for k, r in records.items() if "page" in k} == {
-        "urn:page:1": ("response", None), "urn:page:2": ("revisit", "urn:page:1"), "urn:page:3": ("response", None),
-        "urn:page:4": ("revisit", "urn:page:3"), "urn:page:5": ("response", None), "urn:page:6": ("revisit", "urn:page:5"),
+    found = warc.reassemble(warc.read_segments(files)).collect()
+    assert len(found) == len({r.record_id for r in found}) == 7 and files.agg(F.sum("records")).first()[0] == 7
+    records, page = {r.page_id: r for r in found}, {r.record_id: r.page_id for r in found}
+    assert {k: (r.type, r.refers_to and page[r.refers_to]) for k, r in records.items()} == {
+        "1": ("response", None), "2": ("revisit", "1"), "3": ("response", None), "4": ("revisit", "3"), "5": ("response", None), "6": ("revisit", "5"),
+        None: ("response", None),
     }
-    assert records["urn:page:5"].payload == long.encode() and records["urn:page:3"].payload == b""
-    assert all(r.digest == f"sha1:{warc.digest(bytes(r.payload))}" for r in records.values() if r.payload is not None)
+    assert records["5"].payload == long.encode() and records["3"].payload == b""
+    assert all(r.digest == f"sha1:{warc.digest(bytes(r.payload))}" for r in found if r.payload is not None)
     damaged = warc.reassemble(warc.read_segments(files).filter("number IS NULL OR number != 2"))
-    assert damaged.filter("record_id = 'urn:page:5'").first().payload is None
+    assert damaged.filter("page_id = '5'").first().payload is None
     assert warc.write_archives(df.limit(0), scratch).count() == 0
 
 
+def test_archived_pages_keep_rows_with_null_and_repeated_ids(spark, scratch):
+    long, other = "é<p>" * 60_000, "b<p>" * 60_000
+    pages = [(None, "x"), (None, long), (1, long), (1, long), (1, other), (2, long), (3, "x"), (4, "x")]
+    spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("u")).write.parquet(f"{scratch}/pages.parquet")
+    rows = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, scratch).collect())
+    assert rows == {
+        (None, 1, "response", None): 1, (None, 300_000, "response", None): 1, (1, 300_000, "response", None): 2, (1, 240_000, "response", None): 1,
+        (2, 300_000, "revisit", 1): 1, (3, 1, "response", None): 1, (4, 1, "revisit", 3): 1,
+    }
+
+
 def test_chunked_framing():
     assert warc.unchunked(warc.chunked(b"ab" * 20_000)) == b"ab" * 20_000
     assert warc.unchunked(b"3;x=1\r\nabc\r\n0\r\n\r\n") == b"abc"
