@@ -32,3 +32,10 @@ def open_file(address: str, mode: str):
 def one_task_each(files: DataFrame) -> DataFrame:
     """``files`` (path, ...) dealt out by path, so that they are read in parallel."""
     return files.repartition("path")
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back: later steps start from its files."""
+    folder = new_folder(df.sparkSession, kind)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
