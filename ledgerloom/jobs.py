@@ -29,7 +29,7 @@ from ledgerloom.operators.relational import (
     require_parent,
     stack_kpis,
 )
-from ledgerloom.plans import analytics, audits, checks, kpis, silver, warehouse
+from ledgerloom.plans import analytics, audits, checks, kpis, ledgers, silver, warehouse
 from ledgerloom.plans.model import Bronze, Model
 from ledgerloom.schemas import BRONZE_KEYS, BRONZE_SCHEMAS, HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.session import warehouse_root
@@ -526,6 +526,22 @@ def currency_exposure(spark: SparkSession, source: str) -> DataFrame:
     return analytics.currency_exposure(m.fct_account_balance, m.bronze.rates)
 
 
+def account_statements(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly statements of every account: its transactions in order, with a running NPR total."""
+    return ledgers.account_statements(fct_transactions(spark, source))
+
+
+def interbranch_settlement(spark: SparkSession, source: str) -> DataFrame:
+    """What branches owe one another per month for transactions served away from the home branch."""
+    return ledgers.interbranch_settlement(fct_transactions(spark, source), Bronze.read(spark, source).account)
+
+
+def balance_trend(spark: SparkSession, source: str, first: str = "2023-01", last: str = "2026-12") -> DataFrame:
+    """Open accounts, deposits and loans per branch at every month end from ``first`` to ``last``."""
+    m = _model(spark, source)
+    return ledgers.balance_trend(m.bronze.account, m.dim_product, m.bronze.rates, first, last)
+
+
 def account_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Raw account rows a full build does not stage, written to a quarantine table."""
     out = analytics.account_rejects(Bronze.read(spark, source).account)

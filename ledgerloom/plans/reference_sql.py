@@ -570,6 +570,39 @@ CURRENCY_EXPOSURE_SQL = _full(
     "AS rate_to_npr FROM fct_account_balance f LEFT JOIN fx_rates r ON f.acct_crncy_code = r.currency_code "
     "WHERE NOT f.is_closed GROUP BY f.acct_crncy_code")
 
+ACCOUNT_STATEMENTS_SQL = _full("""
+SELECT account_id, strftime(tran_date, '%Y-%m') AS statement_month,
+  row_number() OVER (PARTITION BY account_id, strftime(tran_date, '%Y-%m') ORDER BY tran_date, created_date, tran_id),
+  tran_id, tran_date, tran_particular, signed_amount_npr,
+  sum(coalesce(signed_amount_npr, 0)) OVER (PARTITION BY account_id ORDER BY tran_date, created_date, tran_id
+                                            ROWS UNBOUNDED PRECEDING)
+FROM fct_transactions""")
+
+_ACCOUNT_VERSIONS = (f"SELECT *, row_number() OVER (PARTITION BY account_id, lchg_time ORDER BY {_ACCOUNT_ORDER}) AS rk "
+                     f"FROM ({_norm_account('bronze_account')}) WHERE account_id IS NOT NULL AND lchg_time IS NOT NULL")
+INTERBRANCH_SETTLEMENT_SQL = _full(f"""
+SELECT strftime(tran_date, '%Y-%m'), home, branch_id, count(*), sum(tran_amount_npr), sum(signed_amount_npr)
+FROM (SELECT t.*, coalesce(
+        (SELECT max_by(struct_pack(b := v.branch_id), v.lchg_time) FROM versions v
+         WHERE v.account_id = t.account_id AND v.lchg_time <= t.created_date),
+        (SELECT min_by(struct_pack(b := v.branch_id), v.lchg_time) FROM versions v WHERE v.account_id = t.account_id)).b AS home
+      FROM fct_transactions t)
+WHERE home <> branch_id GROUP BY ALL""".replace("versions v", f"(SELECT * FROM ({_ACCOUNT_VERSIONS}) WHERE rk = 1) v"))
+
+BALANCE_TREND_SQL = _full(f"""
+SELECT strftime(m, '%Y-%m') AS month, branch_id, count(*) AS open_accounts,
+  coalesce(sum(balance_npr) FILTER (WHERE product_group = 'CASA'), 0),
+  coalesce(sum(balance_npr) FILTER (WHERE product_group = 'TERM_DEPOSIT'), 0),
+  coalesce(sum(abs(balance_npr)) FILTER (WHERE product_group = 'LOAN'), 0)
+FROM (SELECT m, v.*, {_npr('account_balance', 'rate_to_npr')} AS balance_npr, product_group,
+        row_number() OVER (PARTITION BY m, account_id ORDER BY {_ACCOUNT_ORDER}) AS latest
+      FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH) months(m)
+      JOIN ({_ACCOUNT_VERSIONS}) v ON v.lchg_time < m + INTERVAL 1 MONTH
+      LEFT JOIN fx_rates ON acct_crncy_code = currency_code
+      LEFT JOIN (SELECT product_id AS known_product, product_group FROM dim_product) ON product_id = known_product)
+WHERE latest = 1 AND (schm_type = 'LD' OR account_balance >= 0) AND acct_cls_flg <> 'Y'
+GROUP BY m, branch_id""")
+
 _RAW_ACCOUNT_COLS = ("account_id, customer_id, branch_id, account_balance, lien_amt, acct_cls_flg, product_id, "
                      "schm_type, schm_code, acct_crncy_code, lchg_time, ingested_at")
 _RAW_TXN_COLS = ("tran_id, account_id, branch_id, tran_amount, tran_crncy, tran_date, tran_particular, tran_remarks, "

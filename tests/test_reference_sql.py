@@ -71,6 +71,9 @@ CASES = {
     "branch_monthly_cash_flow": (jobs.branch_monthly_cash_flow, ref.BRANCH_MONTHLY_CASH_FLOW_SQL),
     "customer_portfolio": (jobs.customer_portfolio, ref.CUSTOMER_PORTFOLIO_SQL),
     "currency_exposure": (jobs.currency_exposure, ref.CURRENCY_EXPOSURE_SQL),
+    "account_statements": (jobs.account_statements, ref.ACCOUNT_STATEMENTS_SQL),
+    "interbranch_settlement": (jobs.interbranch_settlement, ref.INTERBRANCH_SETTLEMENT_SQL),
+    "balance_trend": (jobs.balance_trend, ref.BALANCE_TREND_SQL),
     "account_rejects": (jobs.account_rejects, ref.ACCOUNT_REJECTS_SQL),
     "transaction_rejects": (jobs.transaction_rejects, ref.TRANSACTION_REJECTS_SQL),
     "bronze_load": (jobs.bronze_load, ref.ROW_COUNTS_SQL),
