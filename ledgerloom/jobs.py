@@ -29,12 +29,11 @@ from ledgerloom.operators.relational import (
     require_parent,
     stack_kpis,
 )
-from ledgerloom.plans import analytics, audits, checks, kpis, ledgers, silver, warehouse
-from ledgerloom.plans.model import Bronze, Model
+from ledgerloom.plans import analytics, audits, checks, kpis, ledgers, lookback, silver, warehouse
+from ledgerloom.plans.model import STAGED_TABLES, Bronze, Model
 from ledgerloom.schemas import BRONZE_KEYS, BRONZE_SCHEMAS, HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.session import warehouse_root
-from ledgerloom.sources.bronze import load_bronze, read_seed, read_source, row_counts
-from ledgerloom.sources.bronze import file_exists
+from ledgerloom.sources.bronze import load_bronze, read_rates, read_source, row_counts
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.store import materialize as publish
 from ledgerloom.streaming import daily_feed
@@ -243,6 +242,19 @@ def incr_full_refresh(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.full_refresh(store, bronze, AS_OF).stg_transactions
 
 
+def staging_repair(spark: SparkSession, source: str) -> DataFrame:
+    """What two incremental runs missed or left outdated in the staged tables, after repairing it."""
+    store, bronze, _, _ = _second_run_staged(spark, source, "staging_repair")
+    return warehouse.repair_staging(store, bronze, AS_OF)
+
+
+def rate_restatement(spark: SparkSession, source: str, seed: str) -> DataFrame:
+    """The KPI summary of a full build after its exchange rates were replaced by those of the CSV file ``seed``."""
+    bronze, store = Bronze.read(spark, source), _store(spark, source, "rate_restatement")
+    warehouse.publish_staged(store, Model(bronze, AS_OF), STAGED_TABLES)
+    return warehouse.restate_rates(store, bronze, seed, AS_OF).kpi_summary
+
+
 def _two_snapshots(spark: SparkSession, source: str) -> DataFrame:
     bronze = Bronze.read(spark, source)
     store = _store(spark, source, "scd2_snapshot")
@@ -275,11 +287,7 @@ def bronze_ingest(spark: SparkSession, source: str, replace_existing: bool = Fal
     store = _store(spark, source, "bronze_ingest")
     landed = {}
     for name, schema in BRONZE_SCHEMAS.items():
-        seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
-        if name == "fx_rates" and file_exists(spark, seed_csv):
-            df = read_seed(spark, seed_csv, schema)
-        else:
-            df = read_source(spark, name, source)
+        df = read_rates(spark, source) if name == "fx_rates" else read_source(spark, name, source)
         landed[name] = load_bronze(df, schema, store, name, replace=replace_existing)
     return row_counts(landed)
 
@@ -542,6 +550,11 @@ def balance_trend(spark: SparkSession, source: str, first: str = "2023-01", last
     return ledgers.balance_trend(m.bronze.account, m.dim_product, m.bronze.rates, first, last)
 
 
+def lookback_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per lookback length: late transactions that daily runs would miss, and rows they would read again."""
+    return lookback.lookback_coverage(Bronze.read(spark, source).transactions)
+
+
 def account_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Raw account rows a full build does not stage, written to a quarantine table."""
     out = analytics.account_rejects(Bronze.read(spark, source).account)
@@ -618,10 +631,7 @@ def source_scan(spark: SparkSession, source: str) -> DataFrame:
 def seed_fx_rates(spark: SparkSession, source: str) -> DataFrame:
     """The exchange-rate seed with declared types: a headed ``fx_rates.csv`` when the
     folder has one (a malformed row fails the read), else the Parquet table."""
-    seed_csv = f"{source.rstrip('/')}/fx_rates.csv"
-    if file_exists(spark, seed_csv):
-        return read_seed(spark, seed_csv)
-    return read_source(spark, "fx_rates", source)
+    return read_rates(spark, source)
 
 
 def bronze_load(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import gold, kpis, silver
 from ledgerloom.session import shared_dir
-from ledgerloom.sources.bronze import read_source
+from ledgerloom.sources.bronze import read_rates, read_source
 
 DEFAULT_AS_OF = "2026-12-31"
 
@@ -32,14 +32,16 @@ class Bronze:
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> Bronze:
-        """Read the seven raw tables from a folder (or JDBC URL) with declared schemas."""
+        """Read the seven raw tables from a folder (or JDBC URL) with declared schemas.
+
+        Exchange rates come from ``fx_rates.csv`` where the folder has one."""
         def r(name: str) -> DataFrame:
             return read_source(spark, name, location)
 
         return cls(
             customer=r("bronze_customer"), branch=r("bronze_branch"), product=r("bronze_product"),
             account=r("bronze_account"), card=r("bronze_card"),
-            transactions=r("bronze_hist_transactional"), rates=r("fx_rates"),
+            transactions=r("bronze_hist_transactional"), rates=read_rates(spark, location),
         )
 
     def landed_before(self, cutoff: str) -> Bronze:
@@ -82,6 +84,10 @@ class Model:
             tables.setdefault("stored_accounts", tables["stg_account"])
         return Model(self.bronze, self.as_of, {**self._tables, **tables})
 
+    def without(self, *names: str) -> Model:
+        """A model that derives the named tables anew instead of reading given ones."""
+        return Model(self.bronze, self.as_of, {k: v for k, v in self._tables.items() if k not in names})
+
     def with_staged_accounts_materialised(self) -> Model:
         """A model whose staged accounts are computed once and checkpointed.
 

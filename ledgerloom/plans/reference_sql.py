@@ -436,6 +436,13 @@ INCR_SCHEMA_SYNC_SQL = _runs(
     "UNION ALL SELECT * FROM account_batch_wide")
 INCR_LOOKBACK_SQL = _runs("SELECT * FROM lookback")
 INCR_APPEND_SQL = _runs("SELECT * FROM stg_txn_run2")
+STAGING_REPAIR_SQL = _runs("\nUNION ALL ".join(
+    f"""SELECT '{table}', key_value, drift FROM (
+SELECT coalesce(n.{key}, o.{key}) AS key_value, CASE WHEN o.{key} IS NULL THEN 'missing' WHEN n.{key} IS NULL THEN 'extra'
+  WHEN {' OR '.join(f'n.{t} IS DISTINCT FROM o.{t}' for t in times)} THEN 'stale' END AS drift
+FROM {stored} o FULL JOIN {table} n ON o.{key} = n.{key}) WHERE drift IS NOT NULL"""
+    for table, stored, key, times in (("stg_account", "stg_account_run2", "account_id", ("lchg_time",)),
+                                      ("stg_transactions", "stg_txn_run2", "tran_id", ("modified_date", "created_date")))))
 INCR_FULL_REFRESH_SQL = STG_TRANSACTIONS_SQL
 SCD2_SNAPSHOT_SQL = _runs("SELECT * FROM scd2")
 ACCOUNT_HISTORY_SQL = _runs("SELECT * FROM scd2 WHERE account_id = 'AC00000007' ORDER BY valid_from")
@@ -603,6 +610,18 @@ FROM (SELECT m, v.*, {_npr('account_balance', 'rate_to_npr')} AS balance_npr, pr
 WHERE latest = 1 AND (schm_type = 'LD' OR account_balance >= 0) AND acct_cls_flg <> 'Y'
 GROUP BY m, branch_id""")
 
+LOOKBACK_COVERAGE_SQL = f"""
+WITH landed AS (SELECT {_id('tran_id')} AS tran_id, created_date, CAST(ingested_at AS DATE) AS day FROM bronze_hist_transactional),
+runs AS (SELECT day, max(max(created_date)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+         FROM landed GROUP BY day),
+reads AS (SELECT n, l.tran_id, count(r.day) AS times, count(r.day) FILTER (WHERE r.day > l.day) AS again
+          FROM (SELECT row_number() OVER () AS row, * FROM landed) l
+          CROSS JOIN (VALUES (0), (1), (3), (7), (14), (30), (90), (180)) lookbacks(n)
+          LEFT JOIN runs r ON r.day >= l.day AND (r.mark IS NULL OR l.created_date >= r.mark - n * INTERVAL 24 HOUR)
+          GROUP BY n, l.row, l.tran_id)
+SELECT n, count(*) FILTER (WHERE tran_id IS NOT NULL AND times = 0), sum(again)
+FROM (SELECT n, tran_id, sum(times) AS times, sum(again) AS again FROM reads GROUP BY n, tran_id) GROUP BY n"""
+
 _RAW_ACCOUNT_COLS = ("account_id, customer_id, branch_id, account_balance, lien_amt, acct_cls_flg, product_id, "
                      "schm_type, schm_code, acct_crncy_code, lchg_time, ingested_at")
 _RAW_TXN_COLS = ("tran_id, account_id, branch_id, tran_amount, tran_crncy, tran_date, tran_particular, tran_remarks, "

@@ -14,18 +14,23 @@ a merge or an append twice.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.incremental import append_new, merge_upsert, newer_than, snapshot_scd2, within_lookback
 from ledgerloom.plans import silver
 from ledgerloom.plans.checks import warehouse_report
 from ledgerloom.plans.model import DIMENSIONS, FACTS, Bronze, Model
 from ledgerloom.schemas import HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
+from ledgerloom.sources.bronze import checked_rates
 from ledgerloom.sources.store import TableStore
 
 HISTORY = "snapshots/snap_account"
 REPORT = "audit/dq_report"
+DRIFT = "audit/staging_drift"
+RATES = "bronze/fx_rates"
 
 
 def _silver(name: str) -> str:
@@ -71,12 +76,17 @@ def publish_staged(store: TableStore, m: Model, names: tuple[str, ...]) -> Model
     return m
 
 
-def publish_reporting(store: TableStore, m: Model) -> Model:
+def publish_reporting(store: TableStore, m: Model, tag: str | None = None) -> Model:
     """Write the five dimensions and two facts, then the KPI tables from the stored facts."""
-    m = _publish_layer(store, m, (*DIMENSIONS, *FACTS), _gold)
+    return publish_facts(store, m, DIMENSIONS, tag)
+
+
+def publish_facts(store: TableStore, m: Model, dimensions: tuple[str, ...] = (), tag: str | None = None) -> Model:
+    """Write the two facts, with the named ``dimensions``, then the KPI tables; ``tag`` marks the summary, written last."""
+    m = _publish_layer(store, m, (*dimensions, *FACTS), _gold)
     m = m.with_tables(balance_star=m.balance_star)
     m = _publish_layer(store, m, ("kpi_definitions", "kpi_account", "kpi_transactions"), _gold)
-    return m.with_tables(kpi_summary=store.replace(m.kpi_summary, _gold("kpi_summary")))
+    return m.with_tables(kpi_summary=store.replace(m.kpi_summary, _gold("kpi_summary"), tag))
 
 
 def publish_report(store: TableStore, m: Model, tag: str | None = None) -> DataFrame:
@@ -152,6 +162,57 @@ def incremental_run(store: TableStore, bronze: Bronze, as_of: str, run_ts: str)
     return m
 
 
+def _drift(table: str, stored: DataFrame, correct: DataFrame, key: str, times: tuple[str, ...]) -> DataFrame:
+    """Keys on which ``stored`` and ``correct`` differ: only one has the key, or their versions' ``times`` differ."""
+    old, new = (df.select(F.col(key).alias(f"{side}_key"), F.struct(*times).alias(side))
+                for side, df in (("stored", stored), ("correct", correct)))
+    both = old.join(new, F.col("stored_key") == F.col("correct_key"), "full_outer")
+    kind = (F.when(F.col("stored_key").isNull(), "missing").when(F.col("correct_key").isNull(), "extra")
+            .when(~F.col("stored").eqNullSafe(F.col("correct")), "stale"))
+    return both.select(F.lit(table).alias("table_name"), F.coalesce("correct_key", "stored_key").alias("key_value"),
+                       kind.alias("drift")).where(F.col("drift").isNotNull())
+
+
+def repair_staging(store: TableStore, bronze: Bronze, as_of: str) -> DataFrame:
+    """Bring the stored staged accounts and transactions to what all of Bronze says they should be.
+
+    Incremental runs miss what lands too late for their marks, and keep rows whose account was
+    corrected since.  Each difference is reported as one row: ``missing``, ``extra`` or ``stale``.  The
+    report is stored before anything is repaired; then the staged tables are replaced, and cards,
+    dimensions, facts and KPIs rebuilt from them.  The KPI summary, written last, is tagged with the
+    versions of the staged tables that it stands for, so a repair that stopped midway is finished by the
+    next one, and one that finds nothing to do rebuilds nothing.
+    """
+    accounts, transactions = _silver("stg_account"), _silver("stg_transactions")
+    m = publish_staged(store, Model(bronze, as_of), ("stg_product", "stg_branch", "stg_customer"))
+    # The correct tables are stored beside the current ones, so they are compared and published without staging twice.
+    m = m.with_tables(stg_account=store.replace(m.stg_account, "repair/stg_account"))
+    m = m.with_tables(stg_transactions=store.replace(m.stg_transactions, "repair/stg_transactions"))
+    found = _drift("stg_account", store.read(accounts), m.stg_account, "account_id", ("lchg_time",)).unionByName(
+        _drift("stg_transactions", store.read(transactions), m.stg_transactions, "tran_id", ("modified_date", "created_date")))
+    report = store.replace(found, DRIFT)
+    if not report.isEmpty():
+        store.replace(m.stg_account, accounts)
+        store.replace(m.stg_transactions, transactions)
+    tag = f"staged:{store.version(accounts)},{store.version(transactions)}"
+    if not store.has_tag(_gold("kpi_summary"), tag):
+        publish_reporting(store, publish_staged(store, m, ("stg_card",)), tag)
+    return report
+
+
+def restate_rates(store: TableStore, bronze: Bronze, seed: str, as_of: str) -> Model:
+    """Publish the exchange rates of the CSV file ``seed``, and both facts and all KPI tables at these rates.
+
+    The file is read and checked in full first: a malformed row, a missing or repeated currency, a
+    missing rate or one with more decimals than are stored raises an error, and no table changes.
+    The stored staged tables and dimensions are read, not written.
+    """
+    rates = checked_rates(store.spark, seed)
+    m = stored_model(store, replace(bronze, rates=store.replace(rates, RATES)), as_of)
+    m = m.without(*FACTS, "kpi_definitions", "kpi_account", "kpi_transactions", "kpi_summary")
+    return publish_facts(store, m)
+
+
 def full_refresh(store: TableStore, bronze: Bronze, as_of: str) -> Model:
     """Replace the incrementally maintained staged tables by full builds over all of
     Bronze, recovering what the watermarks missed."""

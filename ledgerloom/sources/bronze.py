@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ledgerloom.schemas import BRONZE_SCHEMAS
 
@@ -36,6 +36,31 @@ def read_seed(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 
+def read_rates(spark: SparkSession, location: str) -> DataFrame:
+    """The exchange rates of ``location``: its headed ``fx_rates.csv`` if there is one, else the raw table."""
+    seed = f"{location.rstrip('/')}/fx_rates.csv"
+    if not location.startswith("jdbc:") and file_exists(spark, seed):
+        return read_seed(spark, seed)
+    return read_source(spark, "fx_rates", location)
+
+
+def checked_rates(spark: SparkSession, path: str) -> DataFrame:
+    """The exchange rates of a headed CSV file, after all of it was read and checked.
+
+    Codes and rates come back as written.  A malformed row, a missing or repeated code, a missing
+    rate and one that does not fit the stored type each raise an error."""
+    schema = BRONZE_SCHEMAS["fx_rates"]
+    code, rate = schema.names
+    wide = StructType([schema[code], StructField(rate, DecimalType(38, 18))])
+    written = read_seed(spark, path, wide)
+    exact = F.col(rate).try_cast(schema[rate].dataType)
+    wrong = written.groupBy(code).agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(exact == F.col(rate), 1)).alias("good"))
+    wrong = wrong.where(F.col(code).isNull() | (F.col("rows") > 1) | (F.col("good") < F.col("rows"))).take(5)
+    if wrong:
+        raise ValueError(f"{path}: missing, repeated or inexact rates for {[r[code] for r in wrong]}")
+    return written.select(code, exact.alias(rate))
+
+
 def conform(df: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Cast ``df`` to ``schema``; columns it lacks take their default, else NULL."""
     defaults = defaults or {}

@@ -74,6 +74,8 @@ CASES = {
     "account_statements": (jobs.account_statements, ref.ACCOUNT_STATEMENTS_SQL),
     "interbranch_settlement": (jobs.interbranch_settlement, ref.INTERBRANCH_SETTLEMENT_SQL),
     "balance_trend": (jobs.balance_trend, ref.BALANCE_TREND_SQL),
+    "lookback_coverage": (jobs.lookback_coverage, ref.LOOKBACK_COVERAGE_SQL),
+    "staging_repair": (jobs.staging_repair, ref.STAGING_REPAIR_SQL),
     "account_rejects": (jobs.account_rejects, ref.ACCOUNT_REJECTS_SQL),
     "transaction_rejects": (jobs.transaction_rejects, ref.TRANSACTION_REJECTS_SQL),
     "bronze_load": (jobs.bronze_load, ref.ROW_COUNTS_SQL),
