@@ -110,10 +110,14 @@ class TableStore:
         """The latest committed version of ``table``, 0 if none."""
         return max((c["version"] for c in self._load_commits() if c["table"] == table), default=0)
 
-    def segments(self, table: str) -> list[str]:
-        v = self.version(table)
+    def position(self, table: str) -> tuple[int, int]:
+        """The newest commit of ``table`` as (version, segment); (0, 0) if it has none."""
+        return max(((c["version"], c["segment"]) for c in self._load_commits() if c["table"] == table), default=(0, 0))
+
+    def segments(self, table: str, at: tuple[int, int] | None = None) -> list[str]:
+        version, last = at or self.position(table)
         return [c["path"] for c in sorted(self._load_commits(), key=lambda c: c["segment"])
-                if c["table"] == table and c["version"] == v]
+                if c["table"] == table and c["version"] == version and c["segment"] <= last]
 
     def exists(self, table: str) -> bool:
         return self.version(table) > 0
@@ -126,8 +130,9 @@ class TableStore:
         v = self.version(table)
         return any(c["table"] == table and c["version"] == v and c["tag"] == tag for c in self._load_commits())
 
-    def read(self, table: str) -> DataFrame:
-        segs = self.segments(table)
+    def read(self, table: str, at: tuple[int, int] | None = None) -> DataFrame:
+        """The stored rows of ``table``, by default the current ones, else those as of the position ``at``."""
+        segs = self.segments(table, at)
         if not segs:
             raise KeyError(f"table {table!r} has no committed version in {self.root}")
         return self.spark.read.parquet(*segs)

@@ -16,14 +16,23 @@ operations rather than one Spark job per day:
   no longer change.  Day d's threshold depends only on earlier days, so the fixed
   point is unique and equals the day-by-day result.
 
-Progress is recorded twice: Spark's checkpoint tracks which input was consumed, and
-every write to the table store is tagged with the micro-batch id, so a batch that
-Spark replays after a failure is recognised and not applied again.
+A landing day may arrive in parts.  The newest day therefore stays open: its raw rows are
+kept, and so is the position of every table before it.  When more of it arrives, the whole
+day is applied anew from there, with the same result as if it had come at once.
+
+Progress is recorded twice: Spark's checkpoint tracks which input was consumed, and the
+store logs every completed micro-batch with the positions its tables then had.  A batch
+that Spark replays after a failure starts from the logged positions, whatever the failed
+attempt wrote.  Batches are told apart by an id kept in the checkpoint folder and their
+number, so a stream that continues with a new checkpoint folder, and reads the feed from its
+beginning again, skips the days already closed and misses none that are new.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,6 +59,9 @@ HISTORY = "snapshots/snap_account"
 TRANSACTIONS = "silver/stg_transactions"
 MONTHLY = "gold/monthly_transaction_totals"
 
+Positions = dict[str, tuple[int, int]]  # where tables stand in the store's commit log
+NOWHERE = (0, 0)
+
 
 def _floor() -> F.Column:
     return F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")
@@ -64,8 +76,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str | Non
     """The raw feed landing in ``folder`` as a stream of Parquet files.
 
     ``file_glob`` restricts the files read (for a folder shared by several feeds);
-    ``max_files_per_trigger`` bounds the files per micro-batch (a landing day must not
-    be split over batches); ``recursive`` also
+    ``max_files_per_trigger`` bounds the files per micro-batch; ``recursive`` also
     reads files landing in sub-folders (for example one folder per landing day).
     """
     reader = spark.readStream.schema(BRONZE_SCHEMAS[table])
@@ -86,26 +97,12 @@ def read_table_feed(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_feed(spark, source, table, file_glob=f"{table}.parquet")
 
 
-def require_new_days(batch: DataFrame, store: TableStore, table: str, tag: str) -> None:
-    """Fail if a landing day of ``batch`` was already applied by an earlier batch.
-
-    The watermark of such a day includes its first part, so its other rows would be
-    filtered wrongly.  The newest applied day is kept beside ``table``.
-    """
-    days = f"work/last_day/{table}"
-    if store.has_tag(days, tag):
-        return
-    first, last = batch.agg(F.min(_day()), F.max(_day())).first()
-    known = store.read_or_none(days)
-    applied = known.first()["day"] if known is not None else None
-    if first is not None and applied is not None and first <= applied:
-        raise ValueError(f"{table}: landing day {first} arrived after {applied} was applied; run a full refresh")
-    newest = max((d for d in (applied, last) if d is not None), default=None)
-    store.replace(batch.sparkSession.createDataFrame([(newest,)], "day date"), days, tag)
-
-
-def run_stream(feed: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(feed: DataFrame, handler: DailyFeed, checkpoint: str) -> None:
     """Process everything available in ``feed`` with ``handler`` and stop."""
+    files, name = FileSystem(feed.sparkSession, checkpoint), f"{checkpoint}/feed-id"
+    if not files.exists(name):
+        files.create(name, uuid.uuid4().hex)
+    handler.feed_id = files.read(name)
     q = (feed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -113,6 +110,60 @@ def run_stream(feed: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(f"stream failed: {q.exception()}")
 
 
+class DailyFeed:
+    """``foreachBatch`` handler that applies landing days in order and keeps the newest one open.
+
+    ``tables`` are the tables that a feed keeps; ``apply`` brings them forward from given positions.
+    """
+
+    store: TableStore
+    tables: tuple[str, ...] = ()
+    feed_id = ""
+
+    def apply(self, rows: DataFrame, at: Positions) -> None:
+        raise NotImplementedError
+
+    def before(self, table: str, at: Positions) -> DataFrame | None:
+        """The rows of ``table`` at its position in ``at``; None if it did not exist."""
+        return self.store.read(table, at[table]) if at[table] != NOWHERE else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        log, open_rows, tag = f"work/log/{self.tables[0]}", f"work/open_day/{self.tables[0]}", f"{self.feed_id}:{batch_id}"
+        if self.store.has_tag(log, tag):
+            return
+        known = json.loads(self.store.read(log).first()["state"]) if self.store.exists(log) else None
+        start: Positions = {t: NOWHERE for t in self.tables}
+        rows, replayed = batch, None
+        if known is not None:
+            newest = _dt.date.fromisoformat(known["day"])
+            # A new checkpoint reads the feed from its beginning: days closed by then come again.
+            replayed = known["replayed"] if known["feed"] == self.feed_id else known["day"]
+            late = batch.where(_day() < F.lit(newest))
+            if replayed:
+                late = late.where(_day() >= F.lit(_dt.date.fromisoformat(replayed)))
+            first_late = late.agg(F.min(_day())).first()[0]
+            if first_late is not None:
+                raise ValueError(f"{self.tables[0]}: rows of landing day {first_late} arrived after {newest} was "
+                                 "applied; run a full refresh")
+            rows = batch.where(_day() >= F.lit(newest))
+            again = not rows.where(_day() == F.lit(newest)).isEmpty()
+            start = {t: tuple(p) for t, p in known["before" if again else "after"].items()}
+            if again:
+                rows = rows.unionByName(self.store.read(open_rows, tuple(known["rows"])))
+        last = rows.agg(F.max(_day())).first()[0]
+        if last is None:
+            return
+        closed = rows.where(_day() < F.lit(last))
+        before = start
+        if not closed.isEmpty():
+            self.apply(closed, start)
+            before = {t: self.store.position(t) for t in self.tables}
+        self.apply(self.store.replace(rows.where(_day() == F.lit(last)), open_rows), before)
+        state = {"day": last.isoformat(), "feed": self.feed_id, "replayed": replayed, "before": before,
+                 "after": {t: self.store.position(t) for t in self.tables}, "rows": self.store.position(open_rows)}
+        self.store.replace(batch.sparkSession.createDataFrame([(json.dumps(state),)], "state string"), log, tag)
+
+
 # --- accounts --------------------------------------------------------------------
 
 def account_changes(batch: DataFrame, products: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -189,25 +240,19 @@ def history_versions(changes: DataFrame, history: DataFrame | None) -> DataFrame
 
 
 @dataclass
-class AccountFeed:
-    """``foreachBatch`` handler keeping staged accounts and their history current."""
+class AccountFeed(DailyFeed):
+    """Keeps staged accounts and their history current."""
 
     store: TableStore
     products: DataFrame
+    tables = (ACCOUNTS, HISTORY)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
-        if self.store.has_tag(ACCOUNTS, tag):
-            return
-        require_new_days(batch, self.store, ACCOUNTS, tag)
-        state = self.store.read_or_none(ACCOUNTS)
-        changes = account_changes(batch, self.products, state)
-        changes = self.store.replace(changes, "work/account_changes", tag)
-        if not self.store.has_tag(HISTORY, tag):
-            self.store.replace(history_versions(changes, self.store.read_or_none(HISTORY)), HISTORY, tag)
+    def apply(self, rows: DataFrame, at: Positions) -> None:
+        state = self.before(ACCOUNTS, at)
+        changes = self.store.replace(account_changes(rows, self.products, state), "work/account_changes")
+        self.store.replace(history_versions(changes, self.before(HISTORY, at)), HISTORY)
         latest = keep_first(changes, "account_id", [F.col("day").desc()]).select(*STG_ACCOUNT_COLUMNS)
-        new_state = latest if state is None else merge_upsert(state, latest, "account_id")
-        self.store.replace(new_state, ACCOUNTS, tag)
+        self.store.replace(latest if state is None else merge_upsert(state, latest, "account_id"), ACCOUNTS)
 
 
 # --- transactions ----------------------------------------------------------------
@@ -296,29 +341,28 @@ def add_monthly_totals(current: DataFrame | None, fct: DataFrame) -> DataFrame:
 
 
 @dataclass
-class TransactionFeed:
-    """``foreachBatch`` handler appending staged transactions and keeping the monthly
-    transaction totals current."""
+class TransactionFeed(DailyFeed):
+    """Appends staged transactions and keeps the monthly transaction totals current."""
 
     store: TableStore
     accounts: DataFrame
     rates: DataFrame
+    tables = (TRANSACTIONS, MONTHLY)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
-        if self.store.has_tag(TRANSACTIONS, tag):
-            return
-        require_new_days(batch, self.store, TRANSACTIONS, tag)
-        state = self.store.read_or_none(TRANSACTIONS)
-        rows = transaction_rows(batch).persist()
-        appended = transaction_appends(rows, self.accounts, state)
-        staged = self.store.replace(silver.classify_transactions(appended), "work/transaction_appends", tag)
+    def apply(self, rows: DataFrame, at: Positions) -> None:
+        state = self.before(TRANSACTIONS, at)
+        versions = transaction_rows(rows).persist()
+        appended = transaction_appends(versions, self.accounts, state)
+        staged = self.store.replace(silver.classify_transactions(appended), "work/transaction_appends")
         appended.unpersist()
-        rows.unpersist()
-        if not self.store.has_tag(MONTHLY, tag):
-            fct = fct_transactions(staged, self.accounts, self.rates)
-            self.store.replace(add_monthly_totals(self.store.read_or_none(MONTHLY), fct), MONTHLY, tag)
-        self.store.append(staged, TRANSACTIONS, tag)
+        versions.unpersist()
+        fct = fct_transactions(staged, self.accounts, self.rates)
+        self.store.replace(add_monthly_totals(self.before(MONTHLY, at), fct), MONTHLY)
+        if state is None or self.store.position(TRANSACTIONS) != at[TRANSACTIONS]:
+            # An open day is applied anew, or an attempt failed: what was appended since gives way.
+            self.store.replace(staged if state is None else state.unionByName(staged), TRANSACTIONS)
+        else:
+            self.store.append(staged, TRANSACTIONS)
 
 
 def monthly_kpis(totals: DataFrame) -> DataFrame:

@@ -203,11 +203,15 @@ def _run_streams(spark, source, folder, store_root, max_files=None):
     return _run_transactions(spark, source, folder, store_root, max_files)
 
 
-def _assert_matches(store, small):
+def _assert_accounts(store, small):
     got = rows(store.read(daily_feed.ACCOUNTS).select(*STG_ACCOUNT_COLUMNS).collect())
     assert got == _account_rows(small["accounts"])
     hist = rows(store.read(daily_feed.HISTORY).select(*HISTORY_COLUMNS, "valid_from", "valid_to").collect())
     assert hist == _history_rows(small["history"])
+
+
+def _assert_matches(store, small):
+    _assert_accounts(store, small)
     txns = rows(store.read(daily_feed.TRANSACTIONS).select(*STG_TRANSACTION_COLUMNS).collect())
     assert txns == rows(tuple(v[c] for c in STG_TRANSACTION_COLUMNS) for v in small["transactions"].values())
     # Monthly totals kept up batch by batch equal the KPIs of the final tables.
@@ -290,10 +294,74 @@ def test_stream_jobs_read_feeds_stored_as_folders(spark, data_dir, scratch):
     assert len(one) > 0 and sorted(map(str, one)) == sorted(map(str, many))
 
 
-def test_rows_of_an_applied_landing_day_are_refused(spark, data_dir, scratch):
-    day = spark.read.parquet(f"{data_dir}/sf0.001/bronze_account.parquet")
-    store = TableStore(spark, f"{scratch}/wh")
-    daily_feed.require_new_days(day, store, "t", "batch:0")
-    daily_feed.require_new_days(day, store, "t", "batch:0")  # the same batch again
+def _land(spark, source, folder, conditions):
+    """Land both feeds file by file, one per condition on their rows; yields after each."""
+    for i, condition in enumerate(conditions):
+        for table, sub in (("bronze_account", "accounts"), ("bronze_hist_transactional", "transactions")):
+            spark.read.parquet(f"{source}/{table}.parquet").where(condition).coalesce(1).write.parquet(f"{folder}/{sub}/part{i}")
+        yield i
+
+
+# Around the middle of the feeds: a day in three parts, the last together with all later days.
+OPEN_DAY = "2025-06-10"
+PARTS = [
+    f"ingested_at < '{OPEN_DAY} 08:00'",
+    f"ingested_at >= '{OPEN_DAY} 08:00' AND ingested_at < '{OPEN_DAY} 13:00'",
+    f"ingested_at >= '{OPEN_DAY} 13:00'",
+]
+
+
+def test_landing_day_in_parts_equals_the_whole_day(spark, small, scratch):
+    folder, root = f"{scratch}/landing", f"{scratch}/store"
+    for part in _land(spark, small["source"], folder, PARTS):
+        _run_accounts(spark, small["source"], folder, root)
+    _assert_accounts(TableStore(spark, root), small)
+    for i in range(len(PARTS)):  # transactions are checked against the final accounts
+        feed = spark.read.parquet(f"{folder}/transactions/part{i}")
+        feed.write.parquet(f"{scratch}/again/transactions/part{i}")
+        _run_transactions(spark, small["source"], f"{scratch}/again", root)
+    _assert_matches(TableStore(spark, root), small)
+
+
+def test_new_checkpoint_folder_loses_no_rows(spark, small, scratch):
+    folder, root = f"{scratch}/landing", f"{scratch}/store"
+    bronze, store = Bronze.read(spark, small["source"]), TableStore(spark, root)
+    for part in _land(spark, small["source"], folder, PARTS):
+        feed = daily_feed.read_feed(spark, f"{folder}/accounts", "bronze_account", max_files_per_trigger=1, recursive=True)
+        daily_feed.run_stream(feed, daily_feed.AccountFeed(store, silver.stg_product(bronze.product)), f"{scratch}/checkpoint{part}")
+    _assert_accounts(store, small)
+
+
+def test_failed_batch_is_applied_from_where_the_last_one_ended(spark, small, scratch):
+    bronze, store = Bronze.read(spark, small["source"]), TableStore(spark, f"{scratch}/store")
+    store.replace(silver.stg_account(bronze.account, silver.stg_product(bronze.product)), daily_feed.ACCOUNTS)
+    accounts = store.read(daily_feed.ACCOUNTS)
+    once, twice = (daily_feed.TransactionFeed(TableStore(spark, f"{scratch}/{name}"), accounts, bronze.rates) for name in ("once", "twice"))
+    days = [bronze.transactions.where(p) for p in ("ingested_at < '2025-06-10'", "ingested_at >= '2025-06-10'")]
+    for number, rows_of_batch in enumerate(days):
+        once(rows_of_batch, number)
+        if number:  # everything is written but the log entry
+            keep, twice.store.replace = twice.store.replace, _failing_at("work/log", twice.store.replace)
+            with pytest.raises(OSError):
+                twice(rows_of_batch, number)
+            twice.store.replace = keep
+        twice(rows_of_batch, number)
+        twice(rows_of_batch, number)
+    for table in (daily_feed.TRANSACTIONS, daily_feed.MONTHLY):
+        assert rows(once.store.read(table).collect()) == rows(twice.store.read(table).collect())
+
+
+def _failing_at(prefix, replace):
+    def write(df, table, tag=None):
+        if table.startswith(prefix):
+            raise OSError("no space left")
+        return replace(df, table, tag)
+    return write
+
+
+def test_rows_of_a_closed_landing_day_are_refused(spark, small, scratch):
+    bronze = Bronze.read(spark, small["source"])
+    feed = daily_feed.AccountFeed(TableStore(spark, f"{scratch}/wh"), silver.stg_product(bronze.product))
+    feed(bronze.account, 0)
     with pytest.raises(ValueError, match="landing day"):
-        daily_feed.require_new_days(day, store, "t", "batch:1")
+        feed(bronze.account.where("ingested_at < '2025-01-01'"), 1)
