@@ -53,7 +53,7 @@ def row_digest(values: Sequence[Column]) -> Column:
 
 
 def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """``leaves`` (tree, ...) with ``no``: each one's place in its tree by ``order``, nulls first, from 0.
+    """``leaves`` (tree, ...) with ``no``, each one's place in its tree by ``order``, nulls first, from 0, and the tree's ``size``.
 
     Leaves are range-partitioned, so a tree may span many tasks; the counts of the (partition, tree)
     pairs before a leaf's own are then added to its place in the partition."""
@@ -64,7 +64,8 @@ def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     pair = ["tree", F.shiftright("at", 33).alias("task")]
     before = Window.partitionBy("tree").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy(*pair).agg(F.min("at").alias("start"), F.count("*").alias("n"))
-    parts = parts.select("tree", "task", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("shift"))
+    size = F.sum("n").over(Window.partitionBy("tree")).alias("size")
+    parts = written(parts.select("tree", "task", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("shift"), size), "merkle-parts")
     return rows.withColumn("task", F.shiftright("at", 33)).join(parts, ["tree", "task"]).withColumn("no", F.col("at") + F.col("shift")).drop("task", "at", "shift")
 
 
@@ -73,21 +74,21 @@ def _node(level: Column, no: Column) -> Column:
 
 
 def _build(leaves: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Write the nodes above ``leaves`` (tree, no, digest) to ``folder``, one sub-folder per level.
+    """Write the nodes above ``leaves`` (tree, no, size, digest) to ``folder``, one sub-folder per level.
 
-    Returns the top of every tree (tree, levels, digest) and the number of levels."""
-    spark, tops, level = leaves.sparkSession, [], 0
+    Returns the top of every tree (tree, levels, digest) and the number of levels.  No step gathers a
+    tree: each run of neighbours is a group of its own."""
+    tops, level = [], 0
     while True:
-        sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"), F.first("digest").alias("digest"))
-        tops.append(sizes.filter("size = 1").select("tree", F.lit(level).alias("levels"), "digest"))
-        many = sizes.filter("size > 1").select("tree")
+        tops.append(leaves.filter("size = 1").select("tree", F.lit(level).alias("levels"), "digest"))
+        many = leaves.filter("size > 1")
         if many.isEmpty():
             return written(_union(tops), "merkle-tops"), level
         level += 1
-        runs = leaves.join(many, "tree", "left_semi").groupBy("tree", F.floor(F.col("no") / FAN_OUT).alias("no")).agg(F.sort_array(F.collect_list(F.struct("no", "digest"))).alias("xs"))
+        runs = many.groupBy("tree", F.floor(F.col("no") / FAN_OUT).alias("no")).agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("no", "digest"))).alias("xs"))
         text = F.array_join(F.transform("xs", lambda x: x["digest"]), "")
-        runs.select("tree", "no", F.sha2(text, 256).alias("digest"), F.unhex(text).alias("children")).write.parquet(f"{folder}/level={level}")
-        leaves = spark.read.parquet(f"{folder}/level={level}")
+        runs.select("tree", "no", F.ceil(F.col("size") / FAN_OUT).alias("size"), F.sha2(text, 256).alias("digest"), F.unhex(text).alias("children")).write.parquet(f"{folder}/level={level}")
+        leaves = leaves.sparkSession.read.parquet(f"{folder}/level={level}")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -123,9 +124,9 @@ def prove(docs: DataFrame, columns: Sequence[str], id_col: str, group_col: str,
         F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), group), F.lit("-")).alias("tree"),
         row_digest([F.col(c) for c in columns]).alias("digest"), F.unhex(row_digest(later)).alias("later")), "merkle-rows")
     leaves = written(_numbered(leaves, ["id", "digest"]), "merkle-numbered")
-    tops, levels = _build(leaves.select("tree", "no", "digest"), f"{nodes_folder}/groups")
+    tops, levels = _build(leaves.select("tree", "no", "size", "digest"), f"{nodes_folder}/groups")
     subroots = written(_numbered(tops.select(F.lit(TOP).alias("tree"), F.col("tree").alias("name"), "levels", "digest"), ["name"]), "merkle-subroots")
-    top, top_levels = _build(subroots.select("tree", "no", "digest"), f"{nodes_folder}/top")
+    top, top_levels = _build(subroots.select("tree", "no", "size", "digest"), f"{nodes_folder}/top")
     lone = F.lit(top_levels == 0)
     groups = subroots.select(F.col("name").alias("tree"), "levels", F.col("no").alias("top_no"), lone.alias("lone"), F.col("digest").alias("subroot"))
 
@@ -138,10 +139,9 @@ def prove(docs: DataFrame, columns: Sequence[str], id_col: str, group_col: str,
     linked = written(_union(nodes) if nodes else spark.createDataFrame([], schema), "merkle-linked")
 
     # Leaves of one run start together: the first fold and the first siblings are each leaf's own.
-    run = F.when(F.col("levels") > 0, _node(F.lit(1), F.floor(F.col("no") / FAN_OUT))).otherwise(_node(F.lit(0), F.col("no")))
-    placed = leaves.join(groups, "tree").withColumn("run", run)
-    runs = placed.groupBy("run", "tree", "levels", "top_no", "lone", "subroot").agg(
-        F.floor(F.first("no") / FAN_OUT).alias("no"), F.sort_array(F.collect_list(F.struct("no", "id", "digest", "later"))).alias("leaves"))
+    run = _node(F.lit(1), F.col("no"))
+    runs = leaves.groupBy("tree", F.floor(F.col("no") / FAN_OUT).alias("no")).agg(F.sort_array(F.collect_list(F.struct("no", "id", "digest", "later"))).alias("leaves"))
+    runs = runs.join(groups, "tree").withColumn("run", run)
     siblings = F.transform("leaves", lambda x: F.unhex(x["digest"]))
 
     def others(_: Column, i: Column) -> Column:
