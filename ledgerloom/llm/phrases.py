@@ -26,7 +26,8 @@ from ledgerloom.llm.tokens import WordHasher, mix
 LONGEST = 3
 SAMPLE = 0.1  # share of the texts that propose phrases
 BITS = 1 << 26  # per phrase length
-_BATCH = 4 << 20  # bytes of text counted at a time
+PARTS = 64  # of each language's phrases, ranked on their own first
+_BATCH = 2 << 20  # bytes of text counted at a time
 _COUNTS = "lang string, words int, phrase string, n long"
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -226,8 +227,11 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     longer = found.filter(F.col("words") == LONGEST).select("lang", F.col("n").alias("longer"), F.explode(F.array(piece(1, LONGEST - 1), piece(2, LONGEST - 1))).alias("phrase"))
     inside = longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     alone = best.join(inside, ["lang", "phrase"], "left").filter(F.coalesce(F.col("longer") * 100 < F.col("a") * share, F.lit(True)))
-    by = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(by)).filter(F.col("rank") <= most)
+    # The best of each part of a language come first, so that no task sees all its phrases.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    ranked = alone.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= most)
     totals = found.filter("words = 0").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
