@@ -12,6 +12,7 @@ every count is that of the phrase itself."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SAMPLE = 0.1  # share of the texts that propose phrases
 BITS = 1 << 26  # per phrase length
 PARTS = 64  # of each language's phrases, ranked on their own first
 _BATCH = 2 << 20  # bytes of text counted at a time
+_HELD = 1 << 19  # common phrases a task holds back
 _COUNTS = "lang string, words int, phrase string, n long"
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -144,11 +146,34 @@ def _rows(lang: str, length: int, phrases: pa.Array, n: np.ndarray) -> pa.Record
     return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(size, np.int64))), pa.array(np.full(size, length, np.int32)), phrases.cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "words", "phrase", "n"])
 
 
+def _combined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The rows of ``batches`` summed by phrase."""
+    sums = pa.Table.from_batches(batches).group_by(["lang", "words", "phrase"]).aggregate([("n", "sum")])
+    return sums.rename_columns(["lang", "words", "phrase", "n"]).combine_chunks().to_batches()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the counts above 1 held back and summed, so that common phrases leave a task only
+    a few times.  The others, which are most, would gain nothing from it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        common = pc.greater(batch["n"], 1)
+        yield batch.filter(pc.invert(common))
+        held.append(batch.filter(common))
+        if sum(b.num_rows for b in held) > _HELD:
+            held = _combined(held)
+            if sum(b.num_rows for b in held) > _HELD // 2:
+                yield from held
+                held = []
+    if held:
+        yield from _combined(held)
+
+
 def _counts(texts: DataFrame, now: Possible | None, before: Possible | None) -> DataFrame:
     """(lang, words, phrase, n) over all ``texts`` (lang, text), summed."""
     known = texts.sparkSession.sparkContext.broadcast((now, before))
 
-    def count(batches):
+    def phrases(batches):
         hasher = WordHasher(lower=False)
         for piece in pieces(batches, "text", _BATCH, 1 << 14):
             langs = piece["lang"].dictionary_encode()
@@ -156,7 +181,9 @@ def _counts(texts: DataFrame, now: Possible | None, before: Possible | None) ->
                 mine = piece["text"].filter(pc.equal(langs.indices, number))
                 yield from _phrases_of(lang, mine, *known.value, hasher)
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    # Tasks have summed what is common; another sum before the shuffle would only fill memory.
+    key = ["lang", "words", "phrase"]
+    return texts.mapInArrow(lambda batches: _gathered(phrases(batches)), _COUNTS).repartition(*key).groupBy(*key).agg(F.sum("n").alias("n"))
 
 
 def _fields(phrases: DataFrame, bits: int) -> Possible:
