@@ -294,41 +294,37 @@ def test_stream_jobs_read_feeds_stored_as_folders(spark, data_dir, scratch):
     assert len(one) > 0 and sorted(map(str, one)) == sorted(map(str, many))
 
 
-def _land(spark, source, folder, conditions):
-    """Land both feeds file by file, one per condition on their rows; yields after each."""
-    for i, condition in enumerate(conditions):
-        for table, sub in (("bronze_account", "accounts"), ("bronze_hist_transactional", "transactions")):
-            spark.read.parquet(f"{source}/{table}.parquet").where(condition).coalesce(1).write.parquet(f"{folder}/{sub}/part{i}")
+# A landing day of each feed that arrives in two parts, and the time between them.
+SPLIT = {"bronze_account": ("2023-12-10", "08:00"), "bronze_hist_transactional": ("2025-08-13", "12:00")}
+
+
+def _land(spark, source, folder, table):
+    """Land ``table`` in three files: up to the middle of a day, the rest of that day, all later days."""
+    day, noon = SPLIT[table]
+    feed, landed = spark.read.parquet(f"{source}/{table}.parquet"), F.col("ingested_at")
+    of_day = F.to_date(landed) == day
+    assert not feed.where(of_day & (landed < f"{day} {noon}")).isEmpty() and not feed.where(of_day & (landed >= f"{day} {noon}")).isEmpty()
+    parts = landed < f"{day} {noon}", of_day & (landed >= f"{day} {noon}"), F.to_date(landed) > day
+    for i, part in enumerate(parts):
+        feed.where(part).coalesce(1).write.parquet(f"{folder}/part{i}")
         yield i
 
 
-# Around the middle of the feeds: a day in three parts, the last together with all later days.
-OPEN_DAY = "2025-06-10"
-PARTS = [
-    f"ingested_at < '{OPEN_DAY} 08:00'",
-    f"ingested_at >= '{OPEN_DAY} 08:00' AND ingested_at < '{OPEN_DAY} 13:00'",
-    f"ingested_at >= '{OPEN_DAY} 13:00'",
-]
-
-
 def test_landing_day_in_parts_equals_the_whole_day(spark, small, scratch):
     folder, root = f"{scratch}/landing", f"{scratch}/store"
-    for part in _land(spark, small["source"], folder, PARTS):
+    for _ in _land(spark, small["source"], f"{folder}/accounts", "bronze_account"):
         _run_accounts(spark, small["source"], folder, root)
-    _assert_accounts(TableStore(spark, root), small)
-    for i in range(len(PARTS)):  # transactions are checked against the final accounts
-        feed = spark.read.parquet(f"{folder}/transactions/part{i}")
-        feed.write.parquet(f"{scratch}/again/transactions/part{i}")
-        _run_transactions(spark, small["source"], f"{scratch}/again", root)
+    for _ in _land(spark, small["source"], f"{folder}/transactions", "bronze_hist_transactional"):
+        _run_transactions(spark, small["source"], folder, root)  # checked against the final accounts
     _assert_matches(TableStore(spark, root), small)
 
 
 def test_new_checkpoint_folder_loses_no_rows(spark, small, scratch):
-    folder, root = f"{scratch}/landing", f"{scratch}/store"
-    bronze, store = Bronze.read(spark, small["source"]), TableStore(spark, root)
-    for part in _land(spark, small["source"], folder, PARTS):
-        feed = daily_feed.read_feed(spark, f"{folder}/accounts", "bronze_account", max_files_per_trigger=1, recursive=True)
-        daily_feed.run_stream(feed, daily_feed.AccountFeed(store, silver.stg_product(bronze.product)), f"{scratch}/checkpoint{part}")
+    folder, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    products = silver.stg_product(Bronze.read(spark, small["source"]).product)
+    for part in _land(spark, small["source"], folder, "bronze_account"):
+        feed = daily_feed.read_feed(spark, folder, "bronze_account", max_files_per_trigger=1, recursive=True)
+        daily_feed.run_stream(feed, daily_feed.AccountFeed(store, products), f"{scratch}/checkpoint{part}")
     _assert_accounts(store, small)
 
 
