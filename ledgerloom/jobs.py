@@ -311,6 +311,15 @@ def warehouse_incremental_run(spark: SparkSession, source: str) -> DataFrame:
     return _incremental_warehouse(spark, source, "warehouse_incremental_run")[1].kpi_summary
 
 
+def warehouse_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Which rows of the published dimensions and facts an incremental run added, changed or removed."""
+    bronze, store = Bronze.read(spark, source), _store(spark, source, "warehouse_changes")
+    warehouse.full_build(store, bronze.landed_before(FIRST_RUN_CUTOFF), AS_OF, FIRST_RUN_TS)
+    before = warehouse.published_positions(store)
+    warehouse.incremental_run(store, bronze, AS_OF, SECOND_RUN_TS)
+    return warehouse.published_changes(store, before)
+
+
 def dq_report(spark: SparkSession, source: str) -> DataFrame:
     """The 49 data tests after the incremental run, with failures per test."""
     store, _ = _incremental_warehouse(spark, source, "dq_report")

@@ -200,6 +200,40 @@ def repair_staging(store: TableStore, bronze: Bronze, as_of: str) -> DataFrame:
     return report
 
 
+PUBLISHED_KEYS = {"dim_customer": "cust_id", "dim_branch": "branch_id", "dim_product": "product_id", "dim_account": "account_id",
+                  "dim_card": "card_number", "fct_account_balance": "account_id", "fct_transactions": "tran_id"}
+
+
+def published_positions(store: TableStore) -> dict[str, tuple[int, int]]:
+    """Where the published dimensions and facts stand now; later changes are told from here."""
+    return {name: store.position(_gold(name)) for name in PUBLISHED_KEYS}
+
+
+def published_changes(store: TableStore, since: dict[str, tuple[int, int]]) -> DataFrame:
+    """The rows of the dimensions and facts that were added, changed or removed since the positions ``since``.
+
+    Each table's changes are stored under ``changes/`` for downstream readers: the key, the kind of change
+    and the row's new values, NULL for a removed one.  Applied to the earlier table they give the current
+    one.  Two NULLs are equal.
+    """
+    found = []
+    for name, key in PUBLISHED_KEYS.items():
+        old, new = store.read(_gold(name), since[name]), store.read(_gold(name))
+        both = old.select(F.col(key).alias("old_key"), F.struct(*new.columns).alias("old")).join(
+            new.select(F.col(key).alias("new_key"), F.struct(*new.columns).alias("new")),
+            F.col("old_key") == F.col("new_key"), "full_outer")
+        kind = (F.when(F.col("old_key").isNull(), "added").when(F.col("new_key").isNull(), "removed")
+                .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+        changed = both.select(F.coalesce("new_key", "old_key").alias("key_value"), kind.alias("change"), "new") \
+            .where(F.col("change").isNotNull())
+        stored = store.replace(changed, f"changes/{name}")
+        found.append(stored.select(F.lit(name).alias("table_name"), "key_value", "change"))
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def restate_rates(store: TableStore, bronze: Bronze, seed: str, as_of: str) -> Model:
     """Publish the exchange rates of the CSV file ``seed``, and both facts and all KPI tables at these rates.
 

@@ -28,6 +28,21 @@ def versions(store, *layers):
     return {n: store.version(n) for n in names if n.startswith(layers)}
 
 
+def test_changes_lead_from_the_first_tables_to_the_second(spark, built):
+    store, _ = built
+    first = {name: (1, 0) for name in warehouse.PUBLISHED_KEYS}
+    reported = {(r.table_name, r.key_value): r.change for r in warehouse.published_changes(store, first).collect()}
+    for name, key in warehouse.PUBLISHED_KEYS.items():
+        old, new = ({r[key]: r for r in store.read(f"gold/{name}", at).collect()} for at in ((1, 0), None))
+        expected = {k: "added" if k not in old else "removed" if k not in new else "changed"
+                    for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+        assert {k: c for (table, k), c in reported.items() if table == name} == expected
+        for r in store.read(f"changes/{name}").collect():
+            assert r.new == new.get(r.key_value)
+    assert {"added", "changed"} <= set(reported.values())
+    assert warehouse.published_changes(store, warehouse.published_positions(store)).collect() == []
+
+
 def test_repair_leaves_a_full_build_and_then_nothing_to_do(spark, built):
     store, bronze = built
     found = warehouse.repair_staging(store, bronze, AS_OF).collect()
