@@ -29,9 +29,11 @@ def open_file(address: str, mode: str):
     return system.open_output_stream(path)
 
 
-def one_task_each(files: DataFrame) -> DataFrame:
-    """``files`` (path, ...) dealt out by path, so that they are read in parallel."""
-    return files.repartition("path")
+def one_task_each(files: DataFrame, most: int = 10_000) -> DataFrame:
+    """``files`` (path, ...) dealt out evenly to one task per file, ``most`` tasks at most.
+
+    A list of paths is tiny, so without a given number Spark would merge it all into one task."""
+    return files.repartitionByRange(max(1, min(files.count(), most)), "path")
 
 
 def written(df: DataFrame, kind: str) -> DataFrame:

@@ -23,11 +23,12 @@ MOST = 0.6  # share of a page's text that the chosen container must hold
 
 _CONTAINERS = set("body main article section div td table form nav header footer aside ul ol dl figure fieldset dialog".split())
 _LEFT_OUT = set(
-    "nav header footer aside form script style noscript template head title iframe object svg canvas button select textarea dialog menu".split()
+    "nav header footer aside script style noscript template head title iframe object svg canvas button select textarea dialog menu".split()
 )
 _ARTICLES = {"article", "main"}
 _WHOLE = _ARTICLES | {"body"}  # never left out for a name
 _PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
+_BEFORE_BODY = set("html head base basefont bgsound link meta noscript script style template title".split())  # anything else begins the body
 _RAW = set("script style textarea title template noscript iframe".split())  # contents are no markup
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -42,7 +43,10 @@ _WORDS = (
 _PARTS = rf"(?:[_-]+(?:{_WORDS}|header|area|bar|block|box|buttons|container|form|icons|inner|item|links|list|posts|section|thread|wrap|wrapper|\d+))*"
 _ASIDES = re.compile(rf"(?:{_PLACES}(?:{_WORDS})|(?:(?:site|main|global|top)[_-]+)*(?:header|masthead)){_PARTS}", re.I)
 _REPLIES = re.compile(rf"{_PLACES}(?:{_COMMENTS}){_PARTS}", re.I)
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+# Quotes count only where they begin a value: title=it's has none.
+_TAG = re.compile(
+    r"<!---?>|<!--.*?(?:--!?>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*(?:\"|$)|=\s*'[^']*(?:'|$)|[^>])*+)(?:>|$)", re.S
+)
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -85,7 +89,7 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list
     """``blocks``, the tag (h1, p, ...) that each stands in, and the path of each container."""
     found, marks, paths, stack, text = [], [], [], [], []  # stack: (tag, number, left out)
     mark = ""
-    asides: dict[int, bool] = {}  # containers with the name of an aside: whether it is one of readers' comments
+    asides: dict[int, bool] = {}  # forms and containers with the name of an aside: whether it is one of readers' comments
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
@@ -94,8 +98,15 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list
             marks.append(mark)
         text.clear()
 
-    skip = 0
+    skip, in_body = 0, False
     for kind, value, attributes in _events(html):
+        if not in_body and (value.strip() if kind == "text" else kind == "open" and value not in _BEFORE_BODY) and (not stack or stack[-1][0] == "head"):
+            # The end tag of head and the tags of body may be left out.
+            skip -= stack.pop()[2] if stack else 0
+            in_body = True
+            if value != "body" or kind == "text":
+                paths.append("body")
+                stack.append(("body", len(paths) - 1, False))
         if kind == "text":
             if not skip:
                 text.append(value)
@@ -113,7 +124,7 @@ def _read(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[str], list
             place = value + "".join("." + re.sub(r"\d+", "#", c).replace("/", "|") for c in sorted(named.get("class", "").split()))
             paths.append(f"{paths[stack[-1][1]]}/{place}" if stack else place)
             names = [name for v in named.values() for name in v.split()] if value not in _WHOLE and value != "header" else []
-            if any(map(_ASIDES.fullmatch, names)):
+            if value == "form" or any(map(_ASIDES.fullmatch, names)):
                 asides[len(paths) - 1] = any(map(_REPLIES.fullmatch, names))
             stack.append((value, len(paths) - 1, out))
             skip += out

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.files import written
 from ledgerloom.llm.frames import cell_counts, kept, pieces
 from ledgerloom.llm.tokens import WordHasher, shingles
 from ledgerloom.llm.toxicity import cut_between, labelled_sample
@@ -95,7 +96,7 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the rows that resampling leaves out; a null id is never left out."""
     rejected = resample(docs, labels, id_col, **options).filter(~F.col("kept")).select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti")
+    return docs.join(written(rejected, "rejected"), id_col, "left_anti")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

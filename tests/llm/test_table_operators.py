@@ -206,3 +206,26 @@ def test_token_files_equal_plain_encoding(spark, scratch):
         start += len(ids)
     with open(path, encoding="utf-8") as file:
         assert token_files.write_tokens(docs.limit(0), scratch, file.read()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><meta charset=utf-8><title>T</title><body>{}</body>",
+        "<html><head><title>T</title>{}",
+        "<body><form action=/page><input type=hidden>{}</form></body>",
+        "<body><!-->{}<!-- a --!></body>",
+        "<body><a title=it's href=/>{}</a></body>",
+        "<body><p title = \"a > b\">{}</body>",
+    ],
+)
+def test_ordinary_but_untidy_markup(page):
+    assert html_text.main_text(page.format(HEAD + BODY)) == WHOLE
+
+
+def test_many_files_are_read_by_many_tasks(spark):
+    from ledgerloom.llm.files import one_task_each
+
+    files = spark.range(200).select(F.format_string("part-%05d", "id").alias("path"))
+    tasks = one_task_each(files).select("path", F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(tasks) > 150 and max(r["count"] for r in tasks) <= 3

@@ -140,3 +140,41 @@ def test_kth_largest(spark, k):
     values = [float(i * i % 97) for i in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert quality.kth_largest(df, "v", k) == sorted(values, reverse=True)[k - 1]
+
+
+def test_items_with_common_phrases_are_found_in_edited_copies_too(spark):
+    """Equal to aligning every text with every item, for texts that share a run of words with one."""
+    from ledgerloom.llm.tokens import WordHasher
+    import pyarrow as pa
+
+    rng = random.Random(7)
+    opening = sentence(rng, 8)
+    items = [opening + sentence(rng, 7), opening + sentence(rng, 20), sentence(rng, 12)]
+    texts = [opening + sentence(rng, 30) for _ in range(300)] + items
+    edited = items[0][:9] + ["new"] + items[0][10:12] + ["other"] + items[0][13:]
+    texts += [edited, sentence(rng, 40) + edited, opening + sentence(rng, 2) + items[0][8:10], list(reversed(items[0])), items[2][:6] + ["x"] + items[2][7:]]
+    docs = docs_of(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    found = decontamination.contaminated(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string"))
+    hashed = [WordHasher().words(pa.array([" ".join(t)]))[0] for t in items + texts]
+    runs = [{" ".join(t[i : i + 4]) for i in range(len(t) - 3)} for t in items + texts]
+    expected = {}
+    for i in range(len(texts)):
+        for j in range(3):
+            score = decontamination.align(hashed[3 + i], hashed[j])[0] / (2 * len(items[j]))
+            if runs[3 + i] & runs[j] and score >= 0.6:
+                expected[i, j] = pytest.approx(score)
+    assert (303, 0) in expected and (304, 0) in expected
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == expected
+
+
+def test_alignment_of_a_very_long_text_needs_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    text = np.random.default_rng(1).integers(1000, 1 << 40, 500_000)
+    text[400_000:400_100] = np.arange(100)
+    tracemalloc.start()
+    assert decontamination.align(text, np.arange(100)) == (200, 400_000, 400_100)
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    tracemalloc.stop()
