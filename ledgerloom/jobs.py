@@ -7,6 +7,8 @@ Jobs whose result is a published table write it to the warehouse (see
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from ledgerloom.operators.relational import (
     require_parent,
     stack_kpis,
 )
-from ledgerloom.plans import analytics, audits, checks, kpis, ledgers, lookback, silver, warehouse
+from ledgerloom.plans import analytics, audits, checks, closing, kpis, ledgers, lookback, silver, warehouse
 from ledgerloom.plans.model import STAGED_TABLES, Bronze, Model
 from ledgerloom.schemas import BRONZE_KEYS, BRONZE_SCHEMAS, HISTORY_CHECK_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.session import warehouse_root
@@ -559,6 +561,20 @@ def balance_trend(spark: SparkSession, source: str, first: str = "2023-01", last
     return ledgers.balance_trend(m.bronze.account, m.dim_product, m.bronze.rates, first, last)
 
 
+def split_cash_deposits(spark: SparkSession, source: str) -> DataFrame:
+    """Customers whose cash deposits each stay below the reporting limit but together reach it within a week."""
+    return ledgers.split_cash_deposits(fct_transactions(spark, source))
+
+
+def closed_month_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """Transactions booked by accounting month over two runs; what lands late adjusts the month still open."""
+    bronze, store = Bronze.read(spark, source), _store(spark, source, "closed_month_ledger")
+    full = Model(bronze, AS_OF)
+    first = replace(bronze, transactions=bronze.landed_before(FIRST_RUN_CUTOFF).transactions)
+    closing.book_landed(store, Model(first, AS_OF, {"stored_accounts": full.stored_accounts}))
+    return closing.month_totals(closing.book_landed(store, full))
+
+
 def lookback_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Per lookback length: late transactions that daily runs would miss, and rows they would read again."""
     return lookback.lookback_coverage(Bronze.read(spark, source).transactions)

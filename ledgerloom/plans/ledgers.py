@@ -99,3 +99,27 @@ def balance_trend(raw_accounts: DataFrame, products: DataFrame, rates: DataFrame
                               F.sum("open_accounts").over(so_far).cast("bigint").alias("open_accounts"),
                               *[F.sum(c).over(so_far).cast(_AMOUNT).alias(c) for c in sums[1:]])
     return totals.where(F.col("open_accounts") > 0)
+
+
+def split_cash_deposits(fct: DataFrame, limit: int = 1_000_000, days: int = 7) -> DataFrame:
+    """Groups of a customer's cash deposits that stay below ``limit`` one by one but reach it within ``days`` days.
+
+    Deposits are linked when any ``days`` consecutive dates that hold both add up to ``limit`` NPR or
+    more, over all accounts of the customer; a group holds all that are linked, also through others.
+    Deposits are summed per customer and date first, so the busiest customer is one row per date.
+    """
+    cash = fct.where((F.col("tran_particular") == "Cash Deposit") & (F.col("tran_amount_npr") < limit) & F.col("cust_id").isNotNull())
+    daily = cash.groupBy("cust_id", "tran_date").agg(F.count(F.lit(1)).alias("deposits"), F.sum("tran_amount_npr").cast(_AMOUNT).alias("npr"))
+    daily = daily.withColumn("day", F.unix_date("tran_date"))
+    in_time = Window.partitionBy("cust_id").orderBy("day")
+    reached = F.sum("npr").over(in_time.rangeBetween(1 - days, 0)) >= limit
+    # The first day from here on that ends a week with enough deposits: this day's deposits are in that
+    # week if it begins in time, and so are those of the deposit day before.
+    ends = F.min(F.when(F.col("reached"), F.col("day"))).over(in_time.rowsBetween(0, Window.unboundedFollowing))
+    found = daily.withColumn("reached", reached).withColumn("ends", ends).withColumn("before", F.lag("day").over(in_time))
+    found = found.where(F.col("ends") < F.col("day") + days)
+    begins = F.when(F.col("ends") < F.col("before") + days, 0).otherwise(1)
+    grouped = found.withColumn("group", F.sum(begins).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return grouped.groupBy("cust_id", "group").agg(
+        F.min("tran_date").alias("first_date"), F.max("tran_date").alias("last_date"),
+        F.sum("deposits").cast("bigint").alias("deposits"), F.sum("npr").cast(_AMOUNT).alias("total_npr")).drop("group")

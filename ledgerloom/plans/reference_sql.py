@@ -596,6 +596,37 @@ FROM (SELECT t.*, coalesce(
       FROM fct_transactions t)
 WHERE home <> branch_id GROUP BY ALL""".replace("versions v", f"(SELECT * FROM ({_ACCOUNT_VERSIONS}) WHERE rk = 1) v"))
 
+# A week is tried from every deposit date on; dates belong together when one such week holds both.
+SPLIT_CASH_DEPOSITS_SQL = _full("""
+SELECT cust_id, min(tran_date), max(tran_date), sum(n), sum(npr)
+FROM (SELECT *, sum(CASE WHEN joined THEN 0 ELSE 1 END) OVER (PARTITION BY cust_id ORDER BY tran_date) AS grp
+      FROM (SELECT d.*, EXISTS (SELECT 1 FROM weeks w WHERE w.cust_id = d.cust_id AND d.tran_date BETWEEN w.since AND w.since + 6) AS found,
+              EXISTS (SELECT 1 FROM weeks w WHERE w.cust_id = d.cust_id AND d.tran_date BETWEEN w.since AND w.since + 6
+                                              AND d.before BETWEEN w.since AND w.since + 6) AS joined
+            FROM (SELECT *, lag(tran_date) OVER (PARTITION BY cust_id ORDER BY tran_date) AS before FROM days) d)
+      WHERE found)
+GROUP BY cust_id, grp""".replace("weeks w", """(
+  SELECT a.cust_id, a.tran_date AS since FROM days a JOIN days b ON a.cust_id = b.cust_id AND b.tran_date BETWEEN a.tran_date AND a.tran_date + 6
+  GROUP BY ALL HAVING sum(b.npr) >= 1000000) w""").replace("days", """(
+  SELECT cust_id, tran_date, count(*) AS n, sum(tran_amount_npr) AS npr FROM fct_transactions
+  WHERE tran_particular = 'Cash Deposit' AND tran_amount_npr < 1000000 AND cust_id IS NOT NULL GROUP BY ALL)"""))
+
+# For every landing of a transaction, all its rows so far are ranked anew.
+_WORTH = f"""
+SELECT l.tran_id, l.ingested_at, r.tran_date,
+  CASE WHEN r.tran_date IS NULL OR r.tran_amount < 0 OR a.account_id IS NULL OR x.rate_to_npr IS NULL THEN 0
+       ELSE {_npr('r.tran_amount', 'x.rate_to_npr')} * CASE {_DIRECTION} WHEN 'CREDIT' THEN 1 WHEN 'DEBIT' THEN -1 ELSE 0 END END AS worth
+FROM (SELECT DISTINCT tran_id, ingested_at FROM ({_norm_txn('bronze_hist_transactional')})) l
+JOIN ({_norm_txn('bronze_hist_transactional')}) r ON r.tran_id = l.tran_id AND r.ingested_at <= l.ingested_at
+LEFT JOIN stg_account a ON a.account_id = r.account_id LEFT JOIN fx_rates x ON x.currency_code = r.tran_crncy
+QUALIFY row_number() OVER (PARTITION BY l.tran_id, l.ingested_at ORDER BY {", ".join(
+    "r." + c for c in _TXN_ORDER.split(", "))}) = 1"""
+CLOSED_MONTH_LEDGER_SQL = _full(f"""
+SELECT month, count(*), sum(booked), coalesce(sum(booked) FILTER (WHERE own IS NULL OR own < month), 0)
+FROM (SELECT strftime(tran_date, '%Y-%m') AS own, greatest(own, strftime(ingested_at - INTERVAL 5 DAY, '%Y-%m')) AS month,
+        worth - coalesce(lag(worth) OVER (PARTITION BY tran_id ORDER BY ingested_at), 0) AS booked FROM ({_WORTH}))
+WHERE booked <> 0 GROUP BY month""")
+
 BALANCE_TREND_SQL = _full(f"""
 SELECT strftime(m, '%Y-%m') AS month, branch_id, count(*) AS open_accounts,
   coalesce(sum(balance_npr) FILTER (WHERE product_group = 'CASA'), 0),

@@ -74,6 +74,8 @@ CASES = {
     "account_statements": (jobs.account_statements, ref.ACCOUNT_STATEMENTS_SQL),
     "interbranch_settlement": (jobs.interbranch_settlement, ref.INTERBRANCH_SETTLEMENT_SQL),
     "balance_trend": (jobs.balance_trend, ref.BALANCE_TREND_SQL),
+    "split_cash_deposits": (jobs.split_cash_deposits, ref.SPLIT_CASH_DEPOSITS_SQL),
+    "closed_month_ledger": (jobs.closed_month_ledger, ref.CLOSED_MONTH_LEDGER_SQL),
     "lookback_coverage": (jobs.lookback_coverage, ref.LOOKBACK_COVERAGE_SQL),
     "staging_repair": (jobs.staging_repair, ref.STAGING_REPAIR_SQL),
     "account_rejects": (jobs.account_rejects, ref.ACCOUNT_REJECTS_SQL),
