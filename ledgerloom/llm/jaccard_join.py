@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.files import written
 from ledgerloom.llm.frames import cell_counts, components, kept, pieces
 from ledgerloom.llm.tokens import WordHasher, distinct, mix, shingles
 
@@ -213,9 +214,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` without near copies: of each component the row with the smallest id stays, all columns kept."""
+    """``docs`` without near copies: of each component the row with the smallest id stays, all columns kept.
+
+    Rows that share that id all stay, and so do rows without an id."""
     copies = near_copies(docs, id_col, text_col, words, percent).filter(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti")
+    return docs.join(written(copies, "copies"), id_col, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

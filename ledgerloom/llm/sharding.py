@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.files import new_folder
 from ledgerloom.llm.frames import kept
 
 SHARD_BYTES = 128 << 20
@@ -53,7 +54,8 @@ def assign_shards(df: DataFrame, key_cols: list[str], size: Column, limit: int =
     equal in all ``key_cols``.  Null keys hash like any other value.  ``key_cols`` should tell rows
     apart: with a frequent value alone, its rows could not be parted.  Columns of ``df`` that are
     called shard or shard_bytes are replaced."""
-    hashed = df.withColumn("_hash", F.xxhash64(*key_cols)).withColumn("_bytes", F.coalesce(size, F.lit(0)).cast("long"))
+    row = F.struct(*(df[c] for c in df.columns)).alias("_row")  # apart from the columns added here, whatever its own are called
+    hashed = df.select(row, F.xxhash64(*key_cols).alias("_hash"), F.coalesce(size, F.lit(0)).cast("long").alias("_bytes"))
     sizes = kept(hashed.select(F.col("_hash").alias("hash"), F.col("_bytes").alias("bytes")))
     depth = None
     for i, (bits, cells) in enumerate(directory(sizes, limit)):
@@ -64,17 +66,21 @@ def assign_shards(df: DataFrame, key_cols: list[str], size: Column, limit: int =
     placed = hashed.withColumn("shard", shard)
     totals = placed.groupBy(F.col("shard").alias("_shard")).agg(F.sum("_bytes").alias("shard_bytes"))
     return placed.join(kept(totals), F.col("shard") == F.col("_shard")).select(
-        *[df[c] for c in df.columns if c not in ("shard", "shard_bytes")], "shard", "shard_bytes"
+        *[F.col("_row")[c].alias(c) for c in df.columns if c not in ("shard", "shard_bytes")], "shard", "shard_bytes"
     )
 
 
-def write_shards(df: DataFrame, path: str, key_cols: list[str], size: Column, limit: int = SHARD_BYTES) -> None:
-    """Write ``df`` as Parquet with one folder per shard."""
-    placed = assign_shards(df, key_cols, size, limit).drop("shard_bytes")
+def write_shards(df: DataFrame, path: str, key_cols: list[str], size: Column, limit: int = SHARD_BYTES) -> DataFrame:
+    """Write ``df`` as Parquet with one folder per shard; returns the written rows with shard and shard_bytes."""
+    placed = assign_shards(df, key_cols, size, limit)
+    placed = placed.select(*[c for c in placed.columns if c != "shard"], "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    # A single shard has an empty name, which a folder cannot have.
+    return df.sparkSession.read.schema(placed.schema).parquet(path).fillna("", ["shard"])
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every row of ``documents``, by the bytes of its text."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.octet_length("text").alias("bytes"))
-    return assign_shards(docs, ["doc_id"], F.col("bytes"))
+    """All ``documents`` written whole to shards by the bytes of their texts; returns each one's shard as read back."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    written = write_shards(docs, new_folder(spark, "shards"), ["doc_id"], F.octet_length("text"))
+    return written.select("doc_id", F.octet_length("text").alias("bytes"), "shard", "shard_bytes")

@@ -229,3 +229,15 @@ def test_many_files_are_read_by_many_tasks(spark):
     files = spark.range(200).select(F.format_string("part-%05d", "id").alias("path"))
     tasks = one_task_each(files).select("path", F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert len(tasks) > 150 and max(r["count"] for r in tasks) <= 3
+
+
+def test_written_shards_hold_every_row_once_under_the_limit(spark, scratch):
+    df = spark.range(2000).select(F.col("id").alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"), F.lit(1).alias("_hash"))
+    rows = sharding.write_shards(df, f"{scratch}/shards", ["k"], F.octet_length("text"), 6000).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += len(r.text)
+    assert sorted((r.k, len(r.text), r["_hash"]) for r in rows) == [(k, k % 50, 1) for k in range(2000)]
+    assert len(sizes) > 8 and max(sizes.values()) <= 6000 and all(r.shard_bytes == sizes[r.shard] for r in rows)
+    assert {r.shard for r in sharding.write_shards(df, f"{scratch}/one", ["k"], F.octet_length("text")).collect()} == {""}
+    assert sharding.write_shards(df.limit(0), f"{scratch}/none", ["k"], F.octet_length("text")).collect() == []

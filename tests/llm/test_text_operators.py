@@ -178,3 +178,17 @@ def test_alignment_of_a_very_long_text_needs_little_memory():
     assert decontamination.align(text, np.arange(100)) == (200, 400_000, 400_100)
     assert tracemalloc.get_traced_memory()[1] < 60 << 20
     tracemalloc.stop()
+
+
+def test_toxic_expressions_of_ordinary_words_are_flagged(spark):
+    """The made-up insult is a pair of words that ordinary texts hold as often, but never side by side."""
+    rng, rows, labels = random.Random(8), [], []
+    for i in range(900):
+        words = sentence(rng, 40, 300)
+        for _ in range(3):
+            at = rng.randrange(len(words))
+            words[at:at] = ["empty", "bucket"] if i % 3 == 0 else ["bucket", words[at], "empty"]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 3 == 0)))
+    found = toxicity.toxicity(docs_of(spark, rows), spark.createDataFrame(labels[:600], "doc_id long, toxic int"))
+    assert sum(r.predicted == (r.doc_id % 3 == 0) for r in found.filter("doc_id >= 600").collect()) >= 285
