@@ -5,7 +5,8 @@ new state of a table is therefore written to a fresh version folder, and only th
 recorded in the commit log.  Readers see the latest committed version, so the old
 state stays readable until the new one is complete, and a write interrupted midway
 leaves an unregistered folder that the next attempt overwrites.  An append adds a
-segment to the current version.  Commits may carry a tag (for example a stream's
+segment to the current version.  Stored files never change, so a table may share those of
+another.  Commits may carry a tag (for example a stream's
 batch id) so that a replayed step can tell it already ran.
 
 A commit is one small JSON file created (never overwritten) in ``_commits`` through
@@ -159,6 +160,11 @@ class TableStore:
         on_disk = self._numbers(self._fs.list_folders(f"{self.root}/{table}/v{version:06d}"), "s")
         return max([-1, *committed, *on_disk]) + 1
 
+    @staticmethod
+    def _write(df: DataFrame, path: str) -> None:
+        # Every version is kept, so tables are packed tighter than by default.
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+
     def replace(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
         """Publish ``df`` as a new version of ``table`` and return the stored rows.
 
@@ -166,7 +172,7 @@ class TableStore:
         """
         version = self._next_version(table)
         path = self._folder(table, version, 0)
-        df.write.mode("errorifexists").parquet(path)
+        self._write(df, path)
         self._commit(table, version, 0, path, "replace", tag)
         return self.read(table)
 
@@ -177,10 +183,16 @@ class TableStore:
         version = self.version(table)
         segment = self._next_segment(table, version)
         path = self._folder(table, version, segment)
-        df.write.mode("errorifexists").parquet(path)
+        self._write(df, path)
         self._commit(table, version, segment, path, "append", tag)
         return self.read(table)
 
+    def share(self, source: str, table: str, tag: str | None = None) -> DataFrame:
+        """Publish the rows last written by ``replace`` to ``source`` as a new version of ``table``, without a copy."""
+        (path,) = self.segments(source)
+        self._commit(table, self._next_version(table), 0, path, "replace", tag)
+        return self.read(table)
+
     def compact(self, table: str) -> DataFrame:
         """Rewrite the rows of ``table`` as a new version with one segment.
 

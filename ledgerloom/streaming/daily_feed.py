@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from ledgerloom.constants import LOOKBACK_DAYS, WATERMARK_FLOOR
 from ledgerloom.functions import month_label
 from ledgerloom.operators.incremental import high_water_mark, merge_upsert, ts_literal
-from ledgerloom.operators.relational import keep_first
+from ledgerloom.operators.relational import keep_first, orphan_keys, without_orphans
 from ledgerloom.plans import silver
 from ledgerloom.plans.gold import fct_transactions
 from ledgerloom.schemas import (
@@ -257,13 +257,12 @@ class AccountFeed(DailyFeed):
 
 # --- transactions ----------------------------------------------------------------
 
-def _appended(rows: DataFrame, thresholds: DataFrame, accounts: DataFrame, state: DataFrame | None) -> DataFrame:
+def _appended(rows: DataFrame, thresholds: DataFrame, orphans: DataFrame, state: DataFrame | None) -> DataFrame:
     passing = rows.join(F.broadcast(thresholds), "day").where(
         F.col("__open") | (F.col("created_date") >= F.col("__bound")))
     w = Window.partitionBy("tran_id", "day").orderBy(*silver.transaction_order())
     winners = passing.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
-    eligible = winners.where(silver.transaction_is_eligible()).join(accounts.select("account_id"), "account_id",
-                                                                    "left_semi")
+    eligible = without_orphans(winners.where(silver.transaction_is_eligible()), orphans, "account_id")
     if state is not None:
         eligible = eligible.join(state.select("tran_id"), "tran_id", "left_anti")
     return keep_first(eligible, "tran_id", [F.col("day").asc()])
@@ -285,8 +284,11 @@ def _bounds(days: list[_dt.date], appended_max: dict, start: _dt.datetime | None
 
 
 def transaction_rows(batch: DataFrame) -> DataFrame:
-    """Normalised transaction versions of a micro-batch with their landing ``day``."""
-    return silver.normalized_transactions(batch).where(F.col("tran_id").isNotNull()).withColumn("day", _day())
+    """Normalised transaction versions of a micro-batch with their landing ``day``.
+
+    They are dealt out by id once: every later step compares rows of one id."""
+    rows = silver.normalized_transactions(batch).where(F.col("tran_id").isNotNull()).withColumn("day", _day())
+    return rows.repartition("tran_id")
 
 
 def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -301,6 +303,7 @@ def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame |
     per_day = rows.groupBy("day").agg(F.max("created_date").alias("m")).orderBy("day").collect()
     days = [r["day"] for r in per_day]
     start = None if state is None else high_water_mark(state, "created_date")
+    orphans = orphan_keys(rows, accounts, "account_id")
     # First guess: each day appends its newest row.
     guess = {r["day"]: r["m"] for r in per_day}
     schema = "day date, __bound timestamp_ntz, __open boolean"
@@ -308,7 +311,7 @@ def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame |
     previous = None
     while True:  # each round settles at least the earliest open day
         thresholds = spark.createDataFrame(bounds, schema)
-        appended = _appended(rows, thresholds, accounts, state).persist()
+        appended = _appended(rows, thresholds, orphans, state).persist()
         got = {r["day"]: r["m"] for r in appended.groupBy("day").agg(F.max("created_date").alias("m")).collect()}
         if previous is not None:
             previous.unpersist()
@@ -358,9 +361,11 @@ class TransactionFeed(DailyFeed):
         versions.unpersist()
         fct = fct_transactions(staged, self.accounts, self.rates)
         self.store.replace(add_monthly_totals(self.before(MONTHLY, at), fct), MONTHLY)
-        if state is None or self.store.position(TRANSACTIONS) != at[TRANSACTIONS]:
+        if state is None:
+            self.store.share("work/transaction_appends", TRANSACTIONS)
+        elif self.store.position(TRANSACTIONS) != at[TRANSACTIONS]:
             # An open day is applied anew, or an attempt failed: what was appended since gives way.
-            self.store.replace(staged if state is None else state.unionByName(staged), TRANSACTIONS)
+            self.store.replace(state.unionByName(staged), TRANSACTIONS)
         else:
             self.store.append(staged, TRANSACTIONS)
 
