@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.constants import CARD_TYPES, CLOSURE_FLAGS, DIRECTIONS, KPI_CODES, SCHEME_TYPES
 from ledgerloom.operators import quality as q
-from ledgerloom.operators.relational import keep_first, require_parent
+from ledgerloom.operators.relational import keep_first, orphan_keys, require_parent, without_orphans
 from ledgerloom.plans import silver
 from ledgerloom.plans.model import Model
 
@@ -24,10 +24,15 @@ def missing_accounts(raw: DataFrame, staged: DataFrame) -> DataFrame:
 def missing_transactions(raw: DataFrame, accounts: DataFrame, staged: DataFrame) -> DataFrame:
     """Eligible Bronze transactions absent from the staged table, with their account and
     creation time; this exposes arrivals older than the lookback window."""
-    latest = keep_first(silver.normalized_transactions(raw), "tran_id", silver.transaction_order())
-    eligible = require_parent(latest.where(silver.transaction_is_eligible()), accounts, "account_id")
-    return eligible.join(staged.select("tran_id"), "tran_id", "left_anti") \
-        .select("tran_id", "account_id", "created_date")
+    # Versions that differ in the last two columns of the order only are alike here, so the texts stay behind.
+    order = silver.transaction_order()[:-2]
+    versions = silver.normalized_transactions(raw).drop("tran_particular", "tran_remarks")
+    orphans = orphan_keys(versions, accounts, "account_id")
+    # Few ids with a version that could be staged are not: only theirs need to be ranked.
+    good = without_orphans(versions.where(silver.transaction_is_eligible()), orphans, "account_id")
+    versions = require_parent(versions, orphan_keys(good, staged, "tran_id"), "tran_id")
+    latest = keep_first(versions, "tran_id", order).where(silver.transaction_is_eligible())
+    return without_orphans(latest, orphans, "account_id").select("tran_id", "account_id", "created_date")
 
 
 def accepted_value_violations(m: Model) -> DataFrame:
