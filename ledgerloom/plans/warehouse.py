@@ -16,7 +16,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.incremental import append_new, merge_upsert, newer_than, snapshot_scd2, within_lookback
@@ -200,6 +200,11 @@ def repair_staging(store: TableStore, bronze: Bronze, as_of: str) -> DataFrame:
     return report
 
 
+def _digest(columns: list[str]) -> Column:
+    """128 bits that stand for the exact values of ``columns``, NULLs included."""
+    return F.unhex(F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))))
+
+
 PUBLISHED_KEYS = {"dim_customer": "cust_id", "dim_branch": "branch_id", "dim_product": "product_id", "dim_account": "account_id",
                   "dim_card": "card_number", "fct_account_balance": "account_id", "fct_transactions": "tran_id"}
 
@@ -214,16 +219,17 @@ def published_changes(store: TableStore, since: dict[str, tuple[int, int]]) -> D
 
     Each table's changes are stored under ``changes/`` for downstream readers: the key, the kind of change
     and the row's new values, NULL for a removed one.  Applied to the earlier table they give the current
-    one.  Two NULLs are equal.
+    one.  Two NULLs are equal.  Of the earlier rows only keys and digests are moved to be compared.
     """
     found = []
     for name, key in PUBLISHED_KEYS.items():
         old, new = store.read(_gold(name), since[name]), store.read(_gold(name))
-        both = old.select(F.col(key).alias("old_key"), F.struct(*new.columns).alias("old")).join(
+        both = old.select(F.col(key).alias("old_key"), _digest(new.columns).alias("old")).join(
             new.select(F.col(key).alias("new_key"), F.struct(*new.columns).alias("new")),
             F.col("old_key") == F.col("new_key"), "full_outer")
+        same = F.col("old") == _digest([f"new.{c}" for c in new.columns])
         kind = (F.when(F.col("old_key").isNull(), "added").when(F.col("new_key").isNull(), "removed")
-                .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+                .when(~same, "changed"))
         changed = both.select(F.coalesce("new_key", "old_key").alias("key_value"), kind.alias("change"), "new") \
             .where(F.col("change").isNotNull())
         stored = store.replace(changed, f"changes/{name}")

@@ -3,7 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
-from ledgerloom.plans import silver
+from pyspark.sql import functions as F
+
+from ledgerloom.plans import silver, warehouse
+from ledgerloom.plans.checks import missing_transactions
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming import daily_feed
 
@@ -27,6 +30,43 @@ def accounts_of(b):
     return silver.stg_account(b.account, silver.stg_product(b.product))
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_transactions_are_staged_without_moving_them_to_their_accounts(spark):
+    b = raw(spark)
+    staged = silver.stg_transactions(b.transactions, accounts_of(b))
+    assert "hashpartitioning(account_id" not in plan(staged)
+    assert [r.tran_id for r in staged.collect()] == ["T1"]
+
+
+def test_missing_transactions_are_ranked_without_their_texts(spark):
+    b = raw(spark)
+    staged = silver.stg_transactions(b.transactions, accounts_of(b))
+    late = missing_transactions(b.transactions, accounts_of(b), staged.where("tran_id <> 'T1'"))
+    assert "lower(tran_remarks" not in plan(late) and "trim(tran_remarks" not in plan(late)
+    assert [r.tran_id for r in late.collect()] == ["T1"]
+    assert missing_transactions(b.transactions, accounts_of(b), staged).isEmpty()
+
+
+def test_a_later_version_that_cannot_be_staged_is_not_missing(spark):
+    b = raw(spark)
+    later = NOON + dt.timedelta(hours=1)
+    edits = bronze(spark, transactions=[transaction("T1", "A2", modified_date=later)]).transactions
+    both = b.transactions.unionByName(edits)
+    staged = silver.stg_transactions(both, accounts_of(b))
+    assert staged.isEmpty() and missing_transactions(both, accounts_of(b), staged).isEmpty()
+
+
+def test_digests_tell_apart_what_differs(spark):
+    rows = [(None, "a", NOON), ("a", None, NOON), ("null", "a", NOON), ("", "a", NOON), ('","', "a", NOON),
+            (None, "a", NOON + dt.timedelta(microseconds=1))]
+    df = spark.createDataFrame(rows * 2, "x string, y string, z timestamp_ntz")
+    found = df.select(warehouse._digest(df.columns).alias("d")).distinct()
+    assert [r.n for r in found.select(F.octet_length("d").alias("n")).collect()] == [16] * len(rows)
+
+
 def test_first_streamed_transactions_are_stored_once(spark, scratch):
     b, store = raw(spark), TableStore(spark, scratch)
     feed = daily_feed.TransactionFeed(store, accounts_of(b), b.rates)
