@@ -192,8 +192,8 @@ def repair_staging(store: TableStore, bronze: Bronze, as_of: str) -> DataFrame:
         _drift("stg_transactions", store.read(transactions), m.stg_transactions, "tran_id", ("modified_date", "created_date")))
     report = store.replace(found, DRIFT)
     if not report.isEmpty():
-        store.replace(m.stg_account, accounts)
-        store.replace(m.stg_transactions, transactions)
+        store.share("repair/stg_account", accounts)
+        store.share("repair/stg_transactions", transactions)
     tag = f"staged:{store.version(accounts)},{store.version(transactions)}"
     if not store.has_tag(_gold("kpi_summary"), tag):
         publish_reporting(store, publish_staged(store, m, ("stg_card",)), tag)

@@ -47,6 +47,8 @@ def test_repair_leaves_a_full_build_and_then_nothing_to_do(spark, built):
     store, bronze = built
     found = warehouse.repair_staging(store, bronze, AS_OF).collect()
     assert {r.drift for r in found} <= {"missing", "extra", "stale"} and found
+    for name in ("stg_account", "stg_transactions"):  # published as they were written for the comparison
+        assert store.segments(f"silver/{name}") == store.segments(f"repair/{name}")
     correct = Model(bronze, AS_OF)
     for name in ("stg_account", "stg_transactions", "stg_card"):
         assert_same_rows(store.read(f"silver/{name}").collect(), correct.table(name).collect())
