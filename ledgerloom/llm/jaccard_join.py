@@ -7,7 +7,8 @@ All texts are compared exactly, with no cap on partners:
    then share a shingle among the first quarter or so of each (the prefix), and enough shingles
    follow the first one they share.
 2. Texts with equal sets form one group; only groups are compared.
-3. Groups that share a prefix shingle are first compared with one leader per shingle.  Groups
+3. Groups that share a prefix shingle are first compared with one leader per shingle: the group with
+   the fewest rarer shingles, that is the least edited one, to which most near copies link.  Groups
    that the links of this step already join need no further comparison, so a large group of
    near copies costs a few comparisons per member.
 4. The remaining pairs are filtered by size, by the shingles left after the shared one and by a
@@ -30,7 +31,6 @@ from ledgerloom.llm.tokens import WordHasher, distinct, mix, shingles
 CELLS = 1 << 20
 LEVELS = 64
 LEADER_ROUNDS = 1
-LEADERS = 8  # different ones that a text of a large group meets in a round
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
@@ -174,7 +174,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select("shingle", "set", "n", "left")
         .distinct()
     )
-    similar_size = F.least("n", "m") * F.lit(100).cast("long") >= F.greatest("n", "m") * F.lit(percent).cast("long")
     # Two sets that link share enough shingles from their first common one on.
     enough_left = F.least("left", "rest") * F.lit(100 + percent).cast("long") >= (F.col("n") + F.col("m")) * F.lit(percent).cast("long")
     pair = [F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")]
@@ -183,9 +182,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     labelled = entries.withColumn("component", F.col("set"))
     for attempt in range(LEADER_ROUNDS + 1):
         if attempt < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("set", F.pmod("shingle", F.lit(LEADERS)), F.lit(attempt)).alias("h"), F.col("set").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs")))
-            found = labelled.withColumn("leader", leader.over(in_shingle)).select("set", "n", "component", "leader.*")
-            found = found.filter((F.col("component") != F.col("theirs")) & similar_size)
+            rarer = (F.col("n") - F.col("left")).alias("rarer")
+            leader = F.min(F.struct(rarer, F.col("set").alias("other"), F.col("n").alias("m"), F.col("left").alias("rest"), F.col("component").alias("theirs")))
+            found = labelled.withColumn("leader", leader.over(in_shingle)).select("set", "n", "left", "component", "leader.*")
+            found = found.filter((F.col("component") != F.col("theirs")) & enough_left)
         else:
             others = labelled.select("shingle", F.col("set").alias("other"), F.col("n").alias("m"), F.col("left").alias("rest"), F.col("component").alias("theirs"))
             smaller = labelled.filter(F.col("left") * F.lit(100 + percent).cast("long") >= F.col("n") * F.lit(2 * percent).cast("long"))

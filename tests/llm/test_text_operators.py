@@ -58,6 +58,27 @@ def test_near_copies_match_brute_force(spark):
     assert kept == {c for _, c in brute_components(texts).values()}
 
 
+def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch):
+    """Made-up copies of one text, most of them so much edited that they link with the original but not with each other."""
+    rng, compared, bound = random.Random(5), [], jaccard_join._near_enough
+
+    def counted(pairs, groups, percent):
+        compared.append(pairs.count())
+        return bound(pairs, groups, percent)
+
+    monkeypatch.setattr(jaccard_join, "_near_enough", counted)
+    original = sentence(rng, 150)
+    texts = [(0, " ".join(original))]
+    for i in range(1, 301):
+        copy = list(original)
+        for at in rng.sample(range(150), rng.randrange(1, 5)):
+            copy[at] = f"edit{i}"
+        texts.append((i, " ".join(copy)))
+    rows = jaccard_join.near_copies(docs_of(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_components(texts)
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_near_copies_of_nothing(spark):
     assert jaccard_join.near_copies(docs_of(spark, [])).collect() == []
     assert jaccard_join.near_copies(docs_of(spark, [(1, None)])).collect() == [(1, 0, 1)]
