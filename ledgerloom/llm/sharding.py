@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.files import new_folder
+from ledgerloom.llm.files import new_folder, written
 from ledgerloom.llm.frames import kept
 
 SHARD_BYTES = 128 << 20
@@ -38,7 +38,8 @@ def directory(sizes: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
         levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("depth"))
         node = Window.partitionBy("depth", F.expr(f"shiftrightunsigned(cell, {high} - depth)"))
         fits = F.when((F.sum("bytes").over(node) <= limit) | (F.col("depth") == 64), F.col("depth"))
-        depths = kept(levels.withColumn("fits", fits).groupBy("cell").agg(F.min("fits").alias("shard_depth")))
+        # Written to files, the directory has a known size: it is sent to the rows, not the rows to it.
+        depths = written(levels.withColumn("fits", fits).groupBy("cell").agg(F.min("fits").alias("shard_depth")), "directory")
         out.append((high, depths.filter("shard_depth IS NOT NULL")))
         large = depths.filter("shard_depth IS NULL").select("cell")
         if high == 64 or large.isEmpty():
@@ -65,7 +66,7 @@ def assign_shards(df: DataFrame, key_cols: list[str], size: Column, limit: int =
     shard = F.substring(F.lpad(F.bin("_hash"), 64, "0"), F.lit(1), depth.cast("int"))
     placed = hashed.withColumn("shard", shard)
     totals = placed.groupBy(F.col("shard").alias("_shard")).agg(F.sum("_bytes").alias("shard_bytes"))
-    return placed.join(kept(totals), F.col("shard") == F.col("_shard")).select(
+    return placed.join(written(totals, "shard-sizes"), F.col("shard") == F.col("_shard")).select(
         *[F.col("_row")[c].alias(c) for c in df.columns if c not in ("shard", "shard_bytes")], "shard", "shard_bytes"
     )
 

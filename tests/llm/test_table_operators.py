@@ -27,6 +27,12 @@ def test_shards_fit_and_split_only_where_needed(spark):
     assert {r.shard for r in sharding.assign_shards(df, ["k"], F.col("size")).collect()} == {""}
 
 
+def test_rows_stay_where_they_are_to_learn_their_shard(spark):
+    df = spark.range(3000).select(F.col("id").alias("k"), F.lit(10).alias("size"))
+    plan = sharding.assign_shards(df, ["k"], F.col("size"), 9000)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rows_that_cannot_be_parted_share_a_shard(spark):
     df = spark.createDataFrame([(1, 100)] * 50 + [(2, 1)], "k long, size long")
     rows = sharding.assign_shards(df, ["k"], F.col("size"), 1000).collect()
