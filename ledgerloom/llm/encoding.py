@@ -7,6 +7,7 @@ distinct piece encoded once: the ids are those of the whole text."""
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -82,5 +83,9 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """The process's encoder: tasks that run in one worker share the pieces it knows."""
+    """The process's encoder: tasks that run in one worker share the pieces it knows.
+
+    Spark already runs a task per core, so the ``tokenizers`` library is told to start no threads
+    of its own, unless the environment says otherwise: they cost processor time and memory."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(tokenizer_json)

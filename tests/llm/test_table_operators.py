@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import html_text, huffman, mixing, sharding, token_files, vector_search, warc
+from ledgerloom.llm import encoding, html_text, huffman, mixing, sharding, token_files, vector_search, warc
 
 
 def test_shards_fit_and_split_only_where_needed(spark):
@@ -229,6 +229,14 @@ def test_ordinary_but_untidy_markup(page):
     assert html_text.main_text(page.format(HEAD + BODY)) == WHOLE
 
 
+def test_encoders_start_no_threads_beside_those_of_spark(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")  # put back after the test
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoding.text_encoder.__wrapped__(file.read())
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_many_files_are_read_by_many_tasks(spark):
     from ledgerloom.llm.files import one_task_each
 
