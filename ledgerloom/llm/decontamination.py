@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerloom.llm.files import written
 from ledgerloom.llm.frames import kept, pieces
@@ -112,7 +113,8 @@ def _sharing_common(texts: DataFrame, items: DataFrame, similar: float) -> DataF
 
     An alignment that scores ``similar`` matches at least that share of the item's words, so nothing is
     lost.  Texts stay where they are; the items come to them in blocks.  None without items."""
-    out = None
+    out, item_type = None, items.schema["item"].dataType
+    sent_type = "long" if isinstance(item_type, IntegralType) else item_type.simpleString()  # Python has one kind of integer
     for block in _blocks(items):
         words, offsets = WordHasher(signs=False).words(pa.array([text for _, text, _ in block], pa.string()))
         known, places = np.unique(words, return_inverse=True)
@@ -142,8 +144,9 @@ def _sharing_common(texts: DataFrame, items: DataFrame, similar: float) -> DataF
                     yield pa.RecordBatch.from_arrays(
                         [piece["id"].take(pa.array(rows, pa.int64())), pa.array(found_items)], ["id", "item"])
 
-        types = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}"
-        new = written(texts.select("id", "text").mapInArrow(find, types), "common-seeds")
+        types = f"id {texts.schema['id'].dataType.simpleString()}, item {sent_type}"
+        found = texts.select("id", "text").mapInArrow(find, types).withColumn("item", F.col("item").cast(item_type))
+        new = written(found, "common-seeds")
         sent.unpersist()
         out = new if out is None else out.union(new)
     return out

@@ -26,7 +26,8 @@ def kept(df: DataFrame) -> DataFrame:
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20, rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in pieces of at most ``rows`` rows and about ``size`` bytes
-    of ``column``; a longer single value is a piece of its own."""
+    of ``column``; a longer single value is a piece of its own.  At the end, memory that Arrow keeps
+    for further batches is given back: workers stay alive between stages."""
     for batch in batches:
         lengths = np.asarray(pc.binary_length(batch[column]).fill_null(0), np.int64)
         ends, at = np.cumsum(lengths), 0
@@ -35,6 +36,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20,
             to = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, "right"))))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 def cell_counts(df: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], cells: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_SEGMENT = 1 << 20  # bytes hashed at a time; only a longer single word raises it
+_SEGMENT = 1 << 18  # bytes hashed at a time; only a longer single word raises it
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _LETTER_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import encoding, html_text, huffman, mixing, sharding, token_files, vector_search, warc
+from ledgerloom.llm.tokens import WordHasher
 
 
 def test_shards_fit_and_split_only_where_needed(spark):
@@ -237,6 +238,19 @@ def test_encoders_start_no_threads_beside_those_of_spark(monkeypatch):
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
 
 
+def test_hashing_words_needs_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    text = pa.array(["x" * 49 + " "] * 20_000)
+    tracemalloc.start()
+    assert len(WordHasher().words(text)[0]) == 20_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
+
+
 def test_many_files_are_read_by_many_tasks(spark):
     from ledgerloom.llm.files import one_task_each
 
