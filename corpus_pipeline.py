@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.decontamination import without_benchmark
 from ledgerloom.llm.files import new_folder
+from ledgerloom.llm.frames import small_batches
 from ledgerloom.llm.jaccard_join import one_of_each
 from ledgerloom.llm.mixing import mixed_documents
 from ledgerloom.llm.quality import good_documents
@@ -17,16 +18,19 @@ from ledgerloom.llm.token_files import default_tokenizer, encoded_documents
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that read unlike good text; ``labels`` says what good text is."""
+    small_batches(spark)
     return good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
+    small_batches(spark)
     return one_of_each(docs)
 
 
 def leave_out_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that contain an item of ``benchmark``."""
+    small_batches(spark)
     return without_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
@@ -37,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the documents' token ids to compressed files; return each document's place in them."""
+    small_batches(spark)
     return encoded_documents(docs, default_tokenizer())
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import shared_dir
@@ -24,7 +24,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def small_batches(spark: SparkSession) -> None:
+    """Have ``spark`` send rows to Python workers in batches of 2 MB, whatever the texts' lengths.
+
+    Each task holds its batch several times over, in the worker and outside the executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20, rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in pieces of at most ``rows`` rows and about ``size`` bytes
     of ``column``; a longer single value is a piece of its own.  At the end, memory that Arrow keeps
     for further batches is given back: workers stay alive between stages."""
@@ -48,7 +55,7 @@ def cell_counts(df: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], It
     def count(batches):
         total = np.zeros(cells, np.int64)
         for found in cells_of(batches):
-            total += np.bincount(found, minlength=cells)
+            np.add.at(total, found, 1)
         if total.any():
             parts = total.reshape(-1, min(_CHUNK, cells))
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["chunk", "counts"])

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, jaccard_join, quality, toxicity
+from ledgerloom.llm.frames import small_batches
 
 DOCS = "doc_id long, text string, source string, n long, component_id string"  # the last two only clash with result names
 
@@ -213,3 +215,13 @@ def test_toxic_expressions_of_ordinary_words_are_flagged(spark):
         labels.append((i, int(i % 3 == 0)))
     found = toxicity.toxicity(docs_of(spark, rows), spark.createDataFrame(labels[:600], "doc_id long, toxic int"))
     assert sum(r.predicted == (r.doc_id % 3 == 0) for r in found.filter("doc_id >= 600").collect()) >= 285
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("word "), 20_000).alias("text"))  # 20 MB
+    small_batches(spark)
+    try:
+        sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows], "size": [b.nbytes]}) for b in batches), "rows long, size long").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert sum(r.rows for r in sizes) == 200 and max(r.size for r in sizes) < 4 << 20
