@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from ledgerloom.constants import LOOKBACK_DAYS, WATERMARK_FLOOR
 from ledgerloom.functions import month_label
 from ledgerloom.operators.incremental import high_water_mark, merge_upsert, ts_literal
-from ledgerloom.operators.relational import keep_first, orphan_keys, without_orphans
+from ledgerloom.operators.relational import keep_first, orphan_keys, stored_list, without_orphans
 from ledgerloom.plans import silver
 from ledgerloom.plans.gold import fct_transactions
 from ledgerloom.schemas import (
@@ -257,14 +257,14 @@ class AccountFeed(DailyFeed):
 
 # --- transactions ----------------------------------------------------------------
 
-def _appended(rows: DataFrame, thresholds: DataFrame, orphans: DataFrame, state: DataFrame | None) -> DataFrame:
+def _appended(rows: DataFrame, thresholds: DataFrame, orphans: DataFrame, known: DataFrame | None) -> DataFrame:
     passing = rows.join(F.broadcast(thresholds), "day").where(
         F.col("__open") | (F.col("created_date") >= F.col("__bound")))
     w = Window.partitionBy("tran_id", "day").orderBy(*silver.transaction_order())
     winners = passing.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
     eligible = without_orphans(winners.where(silver.transaction_is_eligible()), orphans, "account_id")
-    if state is not None:
-        eligible = eligible.join(state.select("tran_id"), "tran_id", "left_anti")
+    if known is not None:
+        eligible = eligible.join(known, "tran_id", "left_anti")
     return keep_first(eligible, "tran_id", [F.col("day").asc()])
 
 
@@ -291,12 +291,15 @@ def transaction_rows(batch: DataFrame) -> DataFrame:
     return rows.repartition("tran_id")
 
 
-def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame | None) -> DataFrame:
+def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame | None,
+                        held: list[DataFrame]) -> DataFrame:
     """The staged transactions each landing day of ``rows`` appends, with ``day``.
 
-    ``rows`` comes from ``transaction_rows`` and should be persisted: every round of
-    the fixed-point iteration reads it.  The result of the last round is returned
-    persisted; the caller unpersists it after writing.
+    ``rows`` comes from ``transaction_rows`` and should be persisted: it is read several
+    times.  The first round takes all rows.  It starts from the latest bounds possible, so
+    rows that pass them pass in every round, and later rounds take only the ids that have an
+    older row.  What the result is read from is persisted and added to ``held``; the caller
+    unpersists it after writing.
     """
     spark = rows.sparkSession
     # One row per landing day: bounded by the calendar span of the micro-batch.
@@ -304,21 +307,39 @@ def transaction_appends(rows: DataFrame, accounts: DataFrame, state: DataFrame |
     days = [r["day"] for r in per_day]
     start = None if state is None else high_water_mark(state, "created_date")
     orphans = orphan_keys(rows, accounts, "account_id")
-    # First guess: each day appends its newest row.
-    guess = {r["day"]: r["m"] for r in per_day}
+    known = None if state is None else stored_list(
+        state.select("tran_id").join(rows.select("tran_id").distinct(), "tran_id", "left_semi"), "known")
     schema = "day date, __bound timestamp_ntz, __open boolean"
-    bounds = _bounds(days, guess, start, state is None)
-    previous = None
+
+    def append(some: DataFrame, bounds: list[tuple]) -> tuple[DataFrame, dict]:
+        appended = _appended(some, spark.createDataFrame(bounds, schema), orphans, known).persist()
+        return appended, newest(appended)
+
+    def newest(appended: DataFrame) -> dict:
+        return {r["day"]: r["m"] for r in appended.groupBy("day").agg(F.max("created_date").alias("m")).collect()}
+
+    # First guess: each day appends its newest row.
+    floor = _dt.datetime.fromisoformat(WATERMARK_FLOOR)
+    latest = _bounds(days, {r["day"]: max(r["m"] or floor, floor) for r in per_day}, start, state is None)
+    first, got = append(rows, latest)
+    held.append(first)
+    bounds = _bounds(days, got, start, state is None)
+    if bounds == latest:
+        return first
+    older = rows.join(F.broadcast(spark.createDataFrame(latest, schema)), "day").where(
+        ~F.col("__open") & (F.col("created_date") < F.col("__bound")))
+    open_ids = stored_list(older.select("tran_id").distinct(), "late")
+    settled, unsettled = first.join(open_ids, "tran_id", "left_anti"), rows.join(open_ids, "tran_id", "left_semi")
+    settled_newest = newest(settled)
     while True:  # each round settles at least the earliest open day
-        thresholds = spark.createDataFrame(bounds, schema)
-        appended = _appended(rows, thresholds, orphans, state).persist()
-        got = {r["day"]: r["m"] for r in appended.groupBy("day").agg(F.max("created_date").alias("m")).collect()}
-        if previous is not None:
-            previous.unpersist()
-        new_bounds = _bounds(days, got, start, state is None)
+        appended, got = append(unsettled, bounds)
+        new_bounds = _bounds(days, {d: max(m[d] for m in (settled_newest, got) if m.get(d) is not None)
+                                    for d in days if settled_newest.get(d) or got.get(d)}, start, state is None)
         if new_bounds == bounds:
-            return appended
-        bounds, previous = new_bounds, appended
+            held.append(appended)
+            return settled.unionByName(appended)
+        appended.unpersist()
+        bounds = new_bounds
 
 
 def add_monthly_totals(current: DataFrame | None, fct: DataFrame) -> DataFrame:
@@ -355,10 +376,11 @@ class TransactionFeed(DailyFeed):
     def apply(self, rows: DataFrame, at: Positions) -> None:
         state = self.before(TRANSACTIONS, at)
         versions = transaction_rows(rows).persist()
-        appended = transaction_appends(versions, self.accounts, state)
+        held = [versions]
+        appended = transaction_appends(versions, self.accounts, state, held)
         staged = self.store.replace(silver.classify_transactions(appended), "work/transaction_appends")
-        appended.unpersist()
-        versions.unpersist()
+        for persisted in held:
+            persisted.unpersist()
         fct = fct_transactions(staged, self.accounts, self.rates)
         self.store.replace(add_monthly_totals(self.before(MONTHLY, at), fct), MONTHLY)
         if state is None:

@@ -75,6 +75,22 @@ def test_first_streamed_transactions_are_stored_once(spark, scratch):
     assert [r.tran_id for r in store.read(daily_feed.TRANSACTIONS).collect()] == ["T1"]
 
 
+def test_later_rounds_take_only_transactions_that_can_still_change(spark, scratch, monkeypatch):
+    def landed(tran_id, account_id, day, created):
+        return transaction(tran_id, account_id, ingested_at=NOON.replace(day=day), created_date=NOON.replace(day=created))
+
+    # T2 is never staged, so its late date must not keep out T3, which a first guess does.
+    rows = [landed("T1", "A1", 1, 1), landed("T2", "A2", 2, 20), landed("T3", "A1", 3, 3), landed("T4", "A1", 3, 21)]
+    b, store = bronze(spark, account=[{"account_id": "A1", "customer_id": "C1", "lchg_time": NOON, "ingested_at": NOON}],
+                      transactions=rows), TableStore(spark, scratch)
+    taken, appended = [], daily_feed._appended
+    monkeypatch.setattr(daily_feed, "_appended", lambda some, *more: taken.append(some.count()) or appended(some, *more))
+    feed = daily_feed.TransactionFeed(store, accounts_of(b), b.rates)
+    feed.apply(b.transactions, {t: daily_feed.NOWHERE for t in feed.tables})
+    assert sorted(r.tran_id for r in store.read(daily_feed.TRANSACTIONS).collect()) == ["T1", "T3", "T4"]
+    assert taken == [4, 1]
+
+
 def test_shared_rows_can_be_appended_to(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace(spark.range(3), "work/new")
