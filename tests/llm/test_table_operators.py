@@ -238,6 +238,29 @@ def test_encoders_start_no_threads_beside_those_of_spark(monkeypatch):
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
 
 
+def test_words_are_encoded_once_whatever_stands_before_them():
+    """Equal to encoding whole texts, also with white space beyond ASCII; only new words cost time."""
+    import random
+
+    import pyarrow as pa
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = encoding.TextEncoder(file.read())
+    rng = random.Random(5)
+
+    def check(texts):
+        ids, offsets = encoder(pa.array(texts))
+        for i, text in enumerate(texts):
+            assert ids[offsets[i] : offsets[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+    # All texts are made up for the test.
+    words = ["été", "niño", "größe", "menú", "слово", "house", "tree"]
+    check([" ".join(rng.choices(words, k=400)) + ".\n" + " ".join(rng.choices(words, k=400)) for _ in range(20)])
+    assert len(encoder.known) < 5 * len(words)
+    signs = ["\n", "\r\n", " ", "  ", "\t", "\x1c", "\u0085", "\u00a0", "\u2003", "\u2028", "\u3000", "à", "中", "€", "\u0301", "a", "Be", "'s", "12", ".", ",", "<|endoftext|>"]
+    check(["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(5000)])
+
+
 def test_hashing_words_needs_little_memory():
     import tracemalloc
 
