@@ -52,8 +52,8 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
     out = np.zeros(FILTER_BITS // 8, np.uint8)
     byte = F.shiftrightunsigned("seed", 43).alias("byte")
     bit = F.pow(F.lit(2), F.shiftrightunsigned("seed", 40) % 8).cast("int")
-    for row in seeds.groupBy(byte).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
-        out[row.byte] = row.bits
+    found = seeds.groupBy(byte).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out[found["byte"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 

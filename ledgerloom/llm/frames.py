@@ -50,27 +50,29 @@ def cell_counts(df: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], It
     """How often each cell number below ``cells`` occurs over all rows of ``df``.
 
     ``cells_of`` turns batches into arrays of cell numbers.  Tasks send one array of counts each, in
-    chunks that are summed by chunk, so what arrives here has ``cells`` numbers at any input size."""
+    chunks that are summed by chunk, so what arrives here has ``cells`` numbers at any input size.
+    Counts are sent in as few bytes as a task's largest needs."""
+    chunk = min(_CHUNK, cells)
 
     def count(batches):
         total = np.zeros(cells, np.int64)
         for found in cells_of(batches):
             np.add.at(total, found, 1)
         if total.any():
-            parts = total.reshape(-1, min(_CHUNK, cells))
+            parts = total.astype(np.min_scalar_type(total.max())).reshape(-1, chunk)
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["chunk", "counts"])
 
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for chunk, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(counts, np.int64)
+            for number, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                totals[number] = totals.get(number, 0) + np.frombuffer(counts, f"u{len(counts) // chunk}").astype(np.int64)
         if totals:
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([p.tobytes() for p in totals.values()], pa.binary())], ["chunk", "counts"])
 
     schema = "chunk int, counts binary"
-    out = np.zeros((max(1, cells // _CHUNK), min(_CHUNK, cells)), np.int64)
-    for row in df.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toLocalIterator():
+    out = np.zeros((max(1, cells // _CHUNK), chunk), np.int64)
+    for row in df.mapInArrow(count, schema).repartition("chunk").coalesce(len(out)).mapInArrow(add, schema).collect():
         out[row.chunk] = np.frombuffer(row.counts, np.int64)
     return out.reshape(-1)
 

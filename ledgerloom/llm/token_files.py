@@ -70,7 +70,7 @@ def write_tokens(
     counts = cell_counts(blocks.select("n", "ids"), lambda batches: (_unpacked(i, n) for b in batches for n, i in zip(*(c.to_pylist() for c in b.columns))), cells)
     lengths = code_lengths(counts)
     before, total = {}, 0
-    for row in blocks.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").toLocalIterator():
+    for row in sorted(blocks.groupBy("part").agg(F.sum("n").alias("n")).collect()):
         before[row.part], total = total, total + row.n
     shared = docs.sparkSession.sparkContext.broadcast((lengths, before))
 

@@ -282,6 +282,30 @@ def test_many_files_are_read_by_many_tasks(spark):
     assert len(tasks) > 150 and max(r["count"] for r in tasks) <= 3
 
 
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_counts_and_filters_take_few_jobs_however_many_partitions(spark, partitions):
+    from ledgerloom.llm import decontamination, frames
+
+    changed = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    rows = spark.range(200_000).select((F.col("id") * F.col("id") % 70_001).alias("cell"), F.xxhash64("id").alias("seed")).repartition(5)
+    expected = np.bincount(np.arange(200_000) ** 2 % 70_001, minlength=1 << 17)
+    seeds = np.array([r.seed for r in rows.select("seed").limit(300).collect()], np.int64)
+    spark.sparkContext.setJobGroup(f"counts-{partitions}", "counts and filters")
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        counts = frames.cell_counts(rows.select("cell"), lambda batches: (b["cell"].to_numpy() for b in batches), 1 << 17)
+        bits = decontamination._filter_of(spark.createDataFrame([(int(s),) for s in seeds], "seed long"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (counts == expected).all()
+    assert set(np.flatnonzero(np.unpackbits(bits, bitorder="little"))) == set((seeds.view(np.uint64) >> np.uint64(40)).tolist())
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"counts-{partitions}")) < 12
+
+
 def test_written_shards_hold_every_row_once_under_the_limit(spark, scratch):
     df = spark.range(2000).select(F.col("id").alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"), F.lit(1).alias("_hash"))
     rows = sharding.write_shards(df, f"{scratch}/shards", ["k"], F.octet_length("text"), 6000).collect()
